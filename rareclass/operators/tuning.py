@@ -7,13 +7,14 @@ validation AUPR. Candidate fits are independent Spark jobs and can run concurren
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from rareclass.operators.metrics import area_values
 from rareclass.operators.models import DEFAULT_FOREST_SEED, fit_forest, score
@@ -53,32 +54,23 @@ def holdout_grid_search(train: DataFrame, grid: Sequence[int] = TREE_GRID, train
     return rows, int(grid[best_i])
 
 
-def parse_tree_count(text: str | None) -> int | None:
-    """A command-line tree count: trimmed, optionally signed whole number (any Unicode
-    decimal digits, single underscores between digits), at least 1; otherwise None."""
-    if text is None:
-        return None
-    t = text.strip()
-    if not t:
-        return None
-    body = t[1:] if t[0] in "+-" else t
-    if not body or body.startswith("_") or body.endswith("_") or "__" in body:
-        return None
-    if not all(ch == "_" or unicodedata.category(ch) == "Nd" for ch in body):
-        return None
-    try:
-        n = int(t)
-    except ValueError:
-        return None
-    return n if n >= 1 else None
-
+@lru_cache(maxsize=1)
+def _unicode_digits() -> tuple[str, str]:
+    """Every non-ASCII Unicode decimal digit and its ASCII value, from the Unicode database."""
+    src = "".join(ch for ch in map(chr, range(sys.maxunicode + 1))
+                  if unicodedata.category(ch) == "Nd" and not "0" <= ch <= "9")
+    return src, "".join(str(unicodedata.digit(ch)) for ch in src)
 
-@F.pandas_udf(IntegerType())
-def tree_count_udf(s):
-    """Vectorised ``parse_tree_count`` over a column of command-line arguments."""
-    import pandas as pd
 
-    return pd.Series([parse_tree_count(v) for v in s], dtype="Int32")
+def tree_count(arg) -> Column:
+    """A command-line tree count as int: the trimmed text must be an optionally signed whole
+    number (any Unicode decimal digits, single underscores between digits) of at least 1;
+    anything else gives null. Built-in expressions only."""
+    src, ascii_ = _unicode_digits()
+    a = F.col(arg) if isinstance(arg, str) else arg
+    t = F.translate(F.regexp_replace(a, r"^[\s\p{Z}\x1c-\x1f\x85]+|[\s\p{Z}\x1c-\x1f\x85]+$", ""), src, ascii_)
+    n = F.when(t.rlike(r"^[+-]?[0-9]+(_[0-9]+)*$"), F.regexp_replace(t, "_", "").try_cast("int"))
+    return F.when(n >= 1, n)
 
 
 def run_experiments(spark, runs: DataFrame, train: DataFrame, test: DataFrame,
@@ -90,7 +82,7 @@ def run_experiments(spark, runs: DataFrame, train: DataFrame, test: DataFrame,
     status ('ok' or 'bad_num_trees'), auroc, aupr. ``done`` maps (num_trees, seed) to
     known (auroc, aupr) so a rerun does not refit.
     """
-    parsed = runs.select("run_id", tree_count_udf(F.col("num_trees_arg")).alias("num_trees"),
+    parsed = runs.select("run_id", tree_count("num_trees_arg").alias("num_trees"),
                          F.coalesce(F.col("seed"), F.lit(default_seed)).cast("bigint").alias("seed_used"))
     # the run table is a list of requested experiments, one fit each: small by nature
     configs = sorted({(r["num_trees"], r["seed_used"]) for r in
