@@ -14,6 +14,15 @@ FEED = "feed_lines"
 REQUESTS = "score_requests"
 RUNS = "run_requests"
 
+def sql_present(x: str) -> str:
+    """SQL for "x is neither null nor NaN".
+
+    Written with isfinite/isinf because some engines prune ``NOT isnan(x)`` from a
+    Parquet scan using min/max statistics, which ignore NaN.
+    """
+    return f"(isfinite({x}) OR isinf({x}))"
+
+
 # The seeded draw behind every train/test split, as SQL over a table with txn_id.
 SPLIT_DRAW_SQL = "('0x' || substr(md5('12345:' || CAST(txn_id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0"
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareclass.operators import metrics as M
-from rareclass.plans.common import history
+from rareclass.plans.common import history, sql_present
 from rareclass.schema import KEY, LABEL
 from rareclass.sources.tables import publish_table
 from rareclass.workspace import job_dir
@@ -19,7 +19,7 @@ SCORE_FEATURE = "V14"
 THRESHOLD = 1.5
 SCORED_TABLE = "scored_fixed_score"
 
-_ROWS = "FROM card_txns WHERE Class IN (0, 1) AND V14 IS NOT NULL AND NOT isnan(V14)"
+_ROWS = f"FROM card_txns WHERE Class IN (0, 1) AND {sql_present('V14')}"
 FIXED_SCORE_ERRORS_SQL = f"""
 SELECT txn_id, Class, -V14 AS score, CASE WHEN -V14 > 1.5 THEN 1.0 ELSE 0.0 END AS prediction {_ROWS}
   AND (CASE WHEN -V14 > 1.5 THEN 1 ELSE 0 END) <> Class
@@ -34,29 +34,29 @@ FIXED_SCORE_TABLE_SQL = f"SELECT txn_id, Class, -V14 AS score, CASE WHEN -V14 >
 _POINTS = f"""
 WITH c AS (SELECT -V14 AS s, count(*) FILTER (WHERE Class = 1) AS p, count(*) FILTER (WHERE Class = 0) AS n {_ROWS} GROUP BY 1),
 t AS (SELECT s, p, n, sum(p) OVER (ORDER BY s DESC) AS tp, sum(n) OVER (ORDER BY s DESC) AS fp,
-             sum(p) OVER () AS P, sum(n) OVER () AS N FROM c)
+             sum(p) OVER () AS pos_total, sum(n) OVER () AS neg_total FROM c)
 """
 FIXED_SCORE_ROC_SQL = _POINTS + """
 SELECT CAST(NULL AS DOUBLE) AS threshold, CAST(0 AS BIGINT) AS tp, CAST(0 AS BIGINT) AS fp, 0.0::DOUBLE AS tpr, 0.0::DOUBLE AS fpr
-FROM (SELECT 1) WHERE (SELECT min(P) > 0 AND min(N) > 0 FROM t)
+FROM (SELECT 1) WHERE (SELECT min(pos_total) > 0 AND min(neg_total) > 0 FROM t)
 UNION ALL
-SELECT s, CAST(tp AS BIGINT), CAST(fp AS BIGINT), tp / P, fp / N FROM t WHERE P > 0 AND N > 0
+SELECT s, CAST(tp AS BIGINT), CAST(fp AS BIGINT), tp / pos_total, fp / neg_total FROM t WHERE pos_total > 0 AND neg_total > 0
 """
 FIXED_SCORE_PR_SQL = _POINTS + """
 SELECT CAST(NULL AS DOUBLE) AS threshold, CAST(0 AS BIGINT) AS tp, CAST(0 AS BIGINT) AS fp, 0.0::DOUBLE AS recall,
        (SELECT tp / (tp + fp) FROM t ORDER BY s DESC LIMIT 1) AS precision
-FROM (SELECT 1) WHERE (SELECT min(P) > 0 AND min(N) > 0 FROM t)
+FROM (SELECT 1) WHERE (SELECT min(pos_total) > 0 AND min(neg_total) > 0 FROM t)
 UNION ALL
-SELECT s, CAST(tp AS BIGINT), CAST(fp AS BIGINT), tp / P, tp / (tp + fp) FROM t WHERE P > 0 AND N > 0
+SELECT s, CAST(tp AS BIGINT), CAST(fp AS BIGINT), tp / pos_total, tp / (tp + fp) FROM t WHERE pos_total > 0 AND neg_total > 0
 """
 FIXED_SCORE_AUROC_SQL = _POINTS + """
-SELECT CAST(coalesce(max(P), 0) + coalesce(max(N), 0) AS BIGINT) AS n, CAST(coalesce(max(P), 0) AS BIGINT) AS positives,
-  CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum(n * (2 * tp - p)) / (2.0 * max(P) * max(N)) END AS auroc FROM t
+SELECT CAST(coalesce(max(pos_total), 0) + coalesce(max(neg_total), 0) AS BIGINT) AS n, CAST(coalesce(max(pos_total), 0) AS BIGINT) AS positives,
+  CASE WHEN max(pos_total) > 0 AND max(neg_total) > 0 THEN sum(n * (2 * tp - p)) / (2.0 * max(pos_total) * max(neg_total)) END AS auroc FROM t
 """
 FIXED_SCORE_AUPR_SQL = _POINTS + """
-SELECT CAST(coalesce(max(P), 0) + coalesce(max(N), 0) AS BIGINT) AS n, CAST(coalesce(max(P), 0) AS BIGINT) AS positives,
-  CASE WHEN max(P) > 0 AND max(N) > 0 THEN
-    sum(p / P * (tp / (tp + fp) + CASE WHEN tp - p + fp - n > 0 THEN (tp - p) / (tp - p + fp - n) ELSE tp / (tp + fp) END) / 2) END AS aupr
+SELECT CAST(coalesce(max(pos_total), 0) + coalesce(max(neg_total), 0) AS BIGINT) AS n, CAST(coalesce(max(pos_total), 0) AS BIGINT) AS positives,
+  CASE WHEN max(pos_total) > 0 AND max(neg_total) > 0 THEN
+    sum(p / pos_total * (tp / (tp + fp) + CASE WHEN tp - p + fp - n > 0 THEN (tp - p) / (tp - p + fp - n) ELSE tp / (tp + fp) END) / 2) END AS aupr
 FROM t
 """
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rareclass.operators import distribution as D
 from rareclass.operators import profile as PR
-from rareclass.plans.common import history
+from rareclass.plans.common import history, sql_present
 from rareclass.schema import PCA_FEATURES, TXN_COLUMNS
 
 _V = PCA_FEATURES
@@ -26,10 +26,10 @@ CLASS_ROLLUP_SQL = "\nUNION ALL\n".join(
 
 NULL_AUDIT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls, "
-    + (f"CAST(count(*) FILTER (WHERE isnan({c})) AS BIGINT)" if c not in ("txn_id", "merchant_id", "Class") else "CAST(0 AS BIGINT)")
+    + (f"CAST(count(*) FILTER (WHERE NOT {sql_present(c)}) AS BIGINT)" if c not in ("txn_id", "merchant_id", "Class")
+       else "CAST(0 AS BIGINT)")
     + " AS nans, CAST(count(*) FILTER (WHERE "
-    + " AND ".join(f"{x} IS NOT NULL" for x in TXN_COLUMNS) + " AND "
-    + " AND ".join(f"NOT isnan({x})" for x in TXN_COLUMNS if x not in ("txn_id", "merchant_id", "Class"))
+    + " AND ".join(f"{x} IS NOT NULL" if x in ("txn_id", "merchant_id", "Class") else sql_present(x) for x in TXN_COLUMNS)
     + ") AS BIGINT) AS complete_rows FROM card_txns"
     for c in TXN_COLUMNS)
 
@@ -41,13 +41,12 @@ SELECT Class, CAST(count(*) AS BIGINT) AS n,
   CASE WHEN count(*) >= 2 AND regr_sxx(Amount, Time) > 0 AND regr_syy(Amount, Time) > 0
        THEN regr_sxy(Amount, Time) / sqrt(regr_sxx(Amount, Time) * regr_syy(Amount, Time)) END AS r
 FROM card_txns
-WHERE Class IN (0, 1) AND Time IS NOT NULL AND NOT isnan(Time) AND Amount IS NOT NULL AND NOT isnan(Amount)
+WHERE Class IN (0, 1) AND """ + sql_present("Time") + " AND " + sql_present("Amount") + """
 GROUP BY Class
 """
 
 CLASS_SCATTER_SQL = """
-WITH r AS (SELECT * FROM card_txns WHERE Class IS NOT NULL AND Time IS NOT NULL AND NOT isnan(Time)
-             AND Amount IS NOT NULL AND NOT isnan(Amount)),
+WITH r AS (SELECT * FROM card_txns WHERE Class IS NOT NULL AND """ + sql_present("Time") + " AND " + sql_present("Amount") + """),
 l AS (SELECT min(Time) x0, max(Time) x1, min(Amount) y0, max(Amount) y1 FROM r)
 SELECT Class = 1 AS Fraud,
   CAST(CASE WHEN x1 > x0 THEN least(floor((Time - x0) / (x1 - x0) * 50), 49) ELSE 0 END AS INTEGER) AS x_cell,
@@ -61,7 +60,7 @@ WITH v AS (
   SELECT Class, f.feature, f.value FROM card_txns,
   LATERAL (SELECT unnest(['""" + "', '".join(_V) + """']) AS feature,
                   unnest([""" + ", ".join(_V) + """]) AS value) f
-  WHERE Class IN (0, 1) AND f.value IS NOT NULL AND NOT isnan(f.value)),
+  WHERE Class IN (0, 1) AND """ + sql_present("f.value") + """),
 s AS (SELECT feature, Class, count(*) AS m, min(value) AS lo, max(value) AS hi FROM v GROUP BY ALL),
 b AS (SELECT v.feature, v.Class,
         CASE WHEN s.hi > s.lo THEN least(CAST(floor((v.value - s.lo) / (s.hi - s.lo) * 50) AS INTEGER), 49) ELSE 0 END AS bin,
@@ -81,7 +80,7 @@ WITH v AS (
   SELECT Class, f.feature, f.ord, f.value FROM card_txns,
   LATERAL (SELECT unnest(['""" + "', '".join(_V) + """']) AS feature, unnest(range(0, 28)) AS ord,
                   unnest([""" + ", ".join(_V) + """]) AS value) f
-  WHERE Class IN (0, 1) AND f.value IS NOT NULL AND NOT isnan(f.value)),
+  WHERE Class IN (0, 1) AND """ + sql_present("f.value") + """),
 s AS (SELECT feature, ord,
         count(*) FILTER (WHERE Class = 0) AS n0, count(*) FILTER (WHERE Class = 1) AS n1,
         avg(value) FILTER (WHERE Class = 0) AS m0, avg(value) FILTER (WHERE Class = 1) AS m1,

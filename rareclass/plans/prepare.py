@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from rareclass.operators import prepare as P
 from rareclass.operators import split as S
 from rareclass.operators.profile import describe
-from rareclass.plans.common import history
+from rareclass.plans.common import history, sql_present
 from rareclass.schema import FLAG, KEY, LABEL, SELECTED_FEATURES, TIME, TXN_COLUMNS, TXN_DDL
 from rareclass.sources.tables import read_parquet, write_stage
 from rareclass.workspace import job_dir
 
 _SEL = ", ".join(SELECTED_FEATURES)
 _ALL = ", ".join(TXN_COLUMNS)
-_SEL_COMPLETE = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in SELECTED_FEATURES)
+_SEL_COMPLETE = " AND ".join(sql_present(c) for c in SELECTED_FEATURES)
 
 PROJECTED_COLUMNS_SQL = f"SELECT txn_id, Time, {_SEL}, Class FROM card_txns"
 FLAGGED_ROWS_SQL = f"SELECT {_ALL}, Class = 1 AS Fraud FROM card_txns"
 COMPLETE_ROWS_SQL = ("SELECT * FROM card_txns WHERE "
-                     + " AND ".join(f"{c} IS NOT NULL" for c in TXN_COLUMNS) + " AND "
-                     + " AND ".join(f"NOT isnan({c})" for c in TXN_COLUMNS if c not in ("txn_id", "merchant_id", "Class")))
+                     + " AND ".join(f"{c} IS NOT NULL" if c in ("txn_id", "merchant_id", "Class") else sql_present(c)
+                                    for c in TXN_COLUMNS))
 FRAUD_ROWS_SQL = "SELECT * FROM card_txns WHERE Class = 1"
 BOTH_CLASSES_SQL = "SELECT * FROM card_txns WHERE Class = 0 UNION ALL SELECT * FROM card_txns WHERE Class = 1"
 STORED_ROWS_SQL = "SELECT * FROM card_txns"
