@@ -53,7 +53,7 @@ def test_hand_made_requests(spark):
     rows = [(1, good), (2, good + ",junk"), (3, ",".join(["0.5"] * 12)), (4, ""), (5, None),
             (6, "nan," + ",".join(["1"] * 12)), (7, " +1 , .5 ,1e-05," + ",".join(["2"] * 10)),
             (8, "1_0," + ",".join(["1"] * 12)), (9, "1d," + ",".join(["1"] * 12)),
-            (10, "−1," + ",".join(["1"] * 12)), (11, "1e400," + ",".join(["1"] * 12))]
+            (10, "\u22121," + ",".join(["1"] * 12)), (11, "1e400," + ",".join(["1"] * 12))]
     df = spark.createDataFrame(rows, "request_id bigint, feature string")
     got = {r["request_id"]: r["error"] for r in RQ.parse_requests(df).collect()}
     assert got == {1: None, 2: None, 3: "too_few_fields", 4: "too_few_fields", 5: "null_request",
@@ -62,8 +62,8 @@ def test_hand_made_requests(spark):
 
 def test_tree_count_matches_python_int(spark):
     # made-up command-line arguments
-    args = ["5", " 20 ", "0", "-5", "ten", "", None, "10.0", "3e1", "２０", "1_0", "1__0", "_1", "+7",
-            "١٢", "99999999999", "\t8\n"]
+    args = ["5", " 20 ", "0", "-5", "ten", "", None, "10.0", "3e1", "\uff12\uff10", "1_0", "1__0", "_1", "+7",
+            "\u0661\u0662", "99999999999", "\t8\n"]
     df = spark.createDataFrame([(i, a) for i, a in enumerate(args)], "i int, a string")
     got = {r["i"]: r["n"] for r in df.select("i", tree_count("a").alias("n")).collect()}
     assert got == {i: R.tree_count(a) for i, a in enumerate(args)}
