@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rareclass.operators.profile import _values_long
 from rareclass.operators.ranking import exact_quantiles
+from rareclass.operators.small import bounded
 from rareclass.schema import AMOUNT, FLAG, LABEL, PCA_FEATURES, TIME
 
 _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
@@ -64,7 +65,7 @@ def class_histogram(df: DataFrame, features: Sequence[str] = PCA_FEATURES, label
     if shared_edges:
         w = Window.partitionBy("feature")  # over the small stats table only
         stats = stats.select("feature", label, "m", F.min("lo").over(w).alias("lo"), F.max("hi").over(w).alias("hi"))
-    stats = stats.withColumn("k", F.lit(bins))
+    stats = bounded(stats.withColumn("k", F.lit(bins)), 4 * len(features), "per-feature statistics")
     return _binned(long, stats, ["feature", label]).drop("k")
 
 
@@ -87,7 +88,7 @@ def marginal_histogram(df: DataFrame, columns: Sequence[str] = (TIME, AMOUNT), l
          .when(w == 0, F.floor(F.sqrt(F.col("m").cast("double"))))
          .otherwise(F.ceil((F.col("hi") - F.col("lo")) / w)))
     k = F.greatest(F.lit(1), F.least(k.cast("bigint"), F.lit(max_bins))).cast("int")
-    st = st.select("feature", label, "m", "lo", "hi", k.alias("k"))
+    st = bounded(st.select("feature", label, "m", "lo", "hi", k.alias("k")), 4 * len(columns), "per-column statistics")
     out = _binned(long, st, ["feature", label])
     return out.select("feature", label, F.col("k").alias("bins"), "bin", "bin_lo", "bin_hi", "n", "density")
 
@@ -111,6 +112,7 @@ def class_density(df: DataFrame, features: Sequence[str] = PCA_FEATURES, label:
     stats = stats.withColumn("h", h)
     stats = (stats.withColumn("a", F.col("vmin") - 3 * F.col("h")).withColumn("b", F.col("vmax") + 3 * F.col("h"))
              .withColumn("step", (F.col("b") - F.col("a")) / F.lit(points - 1)))
+    stats = bounded(stats, 4 * len(features), "per-feature statistics")
     st = F.broadcast(stats)
 
     fine = (long.join(st, keys)

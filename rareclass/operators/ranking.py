@@ -81,29 +81,110 @@ def number_rows(df: DataFrame, order: Sequence, name: str = "position") -> DataF
     return out.select((F.col("_off") + F.col(_IDX) + 1).cast("bigint").alias(name), *df.columns)
 
 
-def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
-    """Exact, linearly interpolated quantiles of ``value`` per group.
-
-    For quantile q of n values the position is q * (n - 1) in the sorted values
-    (counted from 0), interpolated between its neighbours. Equal values are counted
-    first, so a value held by a third of all rows is one row here; then running counts
-    locate the two order statistics around each position. ``long`` must hold no null
-    or NaN values. Output: group columns, ``q``, ``quantile``.
+def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value: str, qs: Sequence[float],
+                    accuracy: int = 10000, grid: int = 1000, final_rows: int = 100_000) -> DataFrame:
+    """Exact, linearly interpolated quantiles of ``value`` per group, by selection.
+
+    For quantile q of n values the position is q * (n - 1) in the sorted values (from 0),
+    interpolated between the two order statistics around it. Each needed order
+    statistic is narrowed to a bracket of values: every pass over the rows counts, per
+    bracket, the values below and inside a candidate sub-bracket exactly, and sketches
+    the candidate with ``percentile_approx`` on a grid of ``grid`` fractions (rank error
+    at most 1 / ``accuracy``), which gives the next, about ``grid`` times narrower,
+    candidate. Once a bracket holds at most ``final_rows`` values, its distinct values
+    are counted and ranked inside one small window partition. No pass sorts or shuffles
+    a whole column, and a value held by a third of all rows is one counted row.
+
+    ``long`` must hold no null or NaN values. Output: group columns, ``q``, ``quantile``.
     """
-    counted = long.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = running_totals(counted, [F.col(value).asc()], ["_cnt"], group_cols)
-    totals = counted.groupBy(*group_cols).agg(F.sum("_cnt").alias("_n"))
-    ranked = ranked.join(F.broadcast(totals), list(group_cols))
-    start = F.col("cum__cnt") - F.col("_cnt")  # 0-based rank of the first copy of this value
-    aggs = []
-    for i, q in enumerate(qs):
-        pos = F.lit(q) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        aggs += [F.max(F.when((start <= lo) & (lo < F.col("cum__cnt")), F.col(value))).alias(f"lo{i}"),
-                 F.max(F.when((start <= hi) & (hi < F.col("cum__cnt")), F.col(value))).alias(f"hi{i}"),
-                 F.max(pos - lo).alias(f"fr{i}")]
-    picked = ranked.groupBy(*group_cols).agg(*aggs)
-    rows = [F.struct(F.lit(q).alias("q"),
-                     (F.col(f"lo{i}") + F.col(f"fr{i}") * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias("quantile"))
-            for i, q in enumerate(qs)]
-    return picked.select(*group_cols, F.inline(F.array(*rows)))
+    import math
+
+    from pyspark.sql.types import StructField, StructType, DoubleType, IntegerType, LongType
+
+    spark = long.sparkSession
+    gcols = list(group_cols)
+    fracs = [j / grid for j in range(grid + 1)]
+    v = F.col(value)
+
+    def targets_frame(rows):
+        schema = StructType([*[long.schema[g] for g in gcols], StructField("_tid", IntegerType()),
+                             StructField("_lo", DoubleType()), StructField("_hi", DoubleType())])
+        return F.broadcast(spark.createDataFrame(rows, schema))
+
+    def in_range(lo, hi):
+        return (F.col(lo).isNull() | (v >= F.col(lo))) & (F.col(hi).isNull() | (v <= F.col(hi)))
+
+    def with_targets(rows):
+        """Rows inside each target's current bracket, tagged with the target id."""
+        t = targets_frame(rows)
+        cond = [long[g].eqNullSafe(t[g]) for g in gcols]
+        return long.join(t, cond).select(value, "_tid", "_lo", "_hi").where(in_range("_lo", "_hi"))
+
+    # one target per needed order statistic: (group, rank); brackets start unbounded
+    sizes = long.groupBy(*gcols).agg(F.count(F.lit(1)).alias("_n")).collect()  # one row per group
+    targets = []
+    for row in sizes:
+        n = int(row["_n"])
+        for q in qs:
+            pos = q * (n - 1)
+            for r in sorted({math.floor(pos), math.ceil(pos)}):
+                targets.append(dict(g=tuple(row[c] for c in gcols), n=n, r=int(r), lo=None, hi=None,
+                                    below=0, inside=n, cand=(None, None), done=None))
+
+    # refine brackets while any is too large to rank directly
+    while any(t["done"] is None and t["inside"] > final_rows for t in targets):
+        active = [t for t in targets if t["done"] is None and t["inside"] > final_rows]
+        rows = [(*t["g"], i, t["lo"], t["hi"]) for i, t in enumerate(active)]
+        j = with_targets(rows)
+        res = {r["_tid"]: r for r in j.groupBy("_tid").agg(
+            F.percentile_approx(v, fracs, accuracy).alias("_grid")).collect()}
+        for i, t in enumerate(active):
+            g = res[i]["_grid"]
+            m, rho, err = t["inside"], t["r"] - t["below"], t["inside"] / accuracy
+            j_lo = math.floor((rho - err) * grid / m) - 1
+            j_hi = math.ceil((rho + err) * grid / m) + 1
+            t["cand"] = (g[j_lo] if j_lo >= 0 else t["lo"], g[j_hi] if j_hi <= grid else t["hi"])
+        # exact counts of each candidate inside its current bracket
+        rows = [(*t["g"], i, t["lo"], t["hi"]) for i, t in enumerate(active)]
+        cand = spark.createDataFrame([(i, t["cand"][0], t["cand"][1]) for i, t in enumerate(active)],
+                                     "_tid int, _clo double, _chi double")
+        j = with_targets(rows).join(F.broadcast(cand), "_tid")
+        below = F.col("_clo").isNotNull() & (v < F.col("_clo"))
+        counts = {r["_tid"]: r for r in j.groupBy("_tid").agg(
+            F.count_if(below).alias("_b"), F.count_if(in_range("_clo", "_chi")).alias("_in")).collect()}
+        for i, t in enumerate(active):
+            c = counts[i]
+            nb, ni = t["below"] + int(c["_b"]), int(c["_in"])
+            if not (nb <= t["r"] < nb + ni) or ni >= t["inside"]:
+                t["inside"] = 0  # no progress (should not happen): rank the current bracket directly
+                t["force"] = True
+                continue
+            t["lo"], t["hi"], t["below"], t["inside"] = t["cand"][0], t["cand"][1], nb, ni
+            if t["lo"] is not None and t["lo"] == t["hi"]:
+                t["done"] = t["lo"]  # every value left in the bracket is this one
+
+    # rank the distinct values of each remaining bracket
+    rest = [t for t in targets if t["done"] is None]
+    if rest:
+        rows = [(*t["g"], i, t["lo"], t["hi"]) for i, t in enumerate(rest)]
+        want = spark.createDataFrame([(i, t["r"] - t["below"]) for i, t in enumerate(rest)], "_tid int, _rho bigint")
+        j = with_targets(rows)
+        counted = j.groupBy("_tid", value).agg(F.count(F.lit(1)).alias("_c"))
+        w = Window.partitionBy("_tid").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = counted.withColumn("_cum", F.sum("_c").over(w)).join(F.broadcast(want), "_tid")
+        picked = {r["_tid"]: r["_v"] for r in ranked.where(F.col("_cum") > F.col("_rho"))
+                  .groupBy("_tid").agg(F.min(value).alias("_v")).collect()}
+        for i, t in enumerate(rest):
+            t["done"] = picked[i]
+
+    stat = {(t["g"], t["r"]): t["done"] for t in targets}
+    out = []
+    for row in sizes:
+        g, n = tuple(row[c] for c in gcols), int(row["_n"])
+        for q in qs:
+            pos = q * (n - 1)
+            lo, hi = stat[(g, math.floor(pos))], stat[(g, math.ceil(pos))]
+            out.append((*g, float(q), lo + (pos - math.floor(pos)) * (hi - lo)))
+    schema = StructType([*[long.schema[g] for g in gcols], StructField("q", DoubleType()),
+                         StructField("quantile", DoubleType())])
+    return spark.createDataFrame(out, schema)

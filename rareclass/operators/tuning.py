@@ -27,7 +27,7 @@ HOLDOUT_SEED = 54321
 
 def holdout_grid_search(train: DataFrame, grid: Sequence[int] = TREE_GRID, train_ratio: float = 0.75,
                         seed: int = HOLDOUT_SEED, forest_seed: int = DEFAULT_FOREST_SEED,
-                        key: str = KEY, label: str = LABEL, parallelism: int = 2):
+                        key: str = KEY, label: str = LABEL, parallelism: int = 4):
     """Fit one forest per tree count on ``train_ratio`` of ``train`` and score it by exact
     AUPR on the rest. Returns (rows, best_num_trees) with rows of
     (num_trees, validation_aupr, is_best); the first maximum wins. Fails when the
@@ -75,7 +75,7 @@ def tree_count(arg) -> Column:
 
 def run_experiments(spark, runs: DataFrame, train: DataFrame, test: DataFrame,
                     default_seed: int = DEFAULT_FOREST_SEED, key: str = KEY, label: str = LABEL,
-                    parallelism: int = 2, done: dict | None = None) -> DataFrame:
+                    parallelism: int = 4, done: dict | None = None) -> DataFrame:
     """Fit and test one forest per distinct (num_trees, seed) among valid runs.
 
     ``runs`` has run_id, num_trees_arg and seed. Returns run_id, num_trees, seed_used,

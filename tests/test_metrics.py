@@ -118,3 +118,21 @@ def test_threshold_errors(spark):
     df = spark.createDataFrame([(1.0, 1), (1.0, 0), (0.0, 1), (0.0, 0)], "prediction double, Class int")
     r = M.threshold_errors(df).first()
     assert (r["n"], r["errors"], r["false_pos"], r["false_neg"]) == (4, 2, 1, 1)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_exact_quantiles_refine_narrow_brackets(spark, seed):
+    # small final bracket and coarse sketches force several refinement passes
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    vals = np.concatenate([np.round(rng.standard_t(3, 6000), 3), np.full(3000, 0.25)])
+    groups = [(int(i % 3), float(x)) for i, x in enumerate(vals)]
+    df = spark.createDataFrame(groups, "g int, value double").repartition(7)
+    qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = {(r["g"], r["q"]): r["quantile"]
+           for r in exact_quantiles(df, ["g"], "value", qs, accuracy=50, grid=8, final_rows=40).collect()}
+    for g in range(3):
+        v = np.array([x for k, x in groups if k == g])
+        for q in qs:
+            assert got[(g, q)] == pytest.approx(float(np.quantile(v, q)), abs=1e-12), (g, q)
