@@ -91,11 +91,13 @@ def score_logistic(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def fit_forest(df: DataFrame, num_trees: int = 10, seed: int = DEFAULT_FOREST_SEED,
                features: Sequence[str] = SELECTED_FEATURES, label: str = LABEL,
-               key: str | None = KEY, **params) -> PipelineModel:
+               key: str | None = KEY, repeatable: bool = False, **params) -> PipelineModel:
     """Random forest classifier (depth 5, 32 bins, Gini, bootstrap, sqrt features) with a fixed seed.
 
-    The training rows are hash-partitioned and sorted by ``key`` first, so the same
-    seed and rows give the same trees however the input was partitioned.
+    The same seed, rows and partitioning give the same trees. With ``repeatable`` the
+    rows are first hash-partitioned and sorted by ``key``, so the trees no longer depend
+    on how the input happens to be split into files and partitions, at the cost of one
+    shuffle of the training rows.
     """
     _check_classes(df, label)
     settings = dict(FOREST_PARAMS, **params)
@@ -103,8 +105,8 @@ def fit_forest(df: DataFrame, num_trees: int = 10, seed: int = DEFAULT_FOREST_SE
                                 seed=int(seed), **settings)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=FEATURES_VEC), rf])
     cols = ([key] if key and key in df.columns else []) + list(features)
-    data = _stable_input(df.select(*cols, F.col(label).cast("double").alias(label)), key)
-    return pipe.fit(data)
+    data = df.select(*cols, F.col(label).cast("double").alias(label))
+    return pipe.fit(_stable_input(data, key) if repeatable else data)
 
 
 def forest_stage(model) -> RandomForestClassificationModel:

@@ -87,38 +87,40 @@ def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value: str, qs:
 
     For quantile q of n values the position is q * (n - 1) in the sorted values (from 0),
     interpolated between the two order statistics around it. Each needed order
-    statistic is narrowed to a bracket of values: every pass over the rows counts, per
-    bracket, the values below and inside a candidate sub-bracket exactly, and sketches
-    the candidate with ``percentile_approx`` on a grid of ``grid`` fractions (rank error
-    at most 1 / ``accuracy``), which gives the next, about ``grid`` times narrower,
-    candidate. Once a bracket holds at most ``final_rows`` values, its distinct values
-    are counted and ranked inside one small window partition. No pass sorts or shuffles
-    a whole column, and a value held by a third of all rows is one counted row.
+    statistic is narrowed to a bracket of values. One pass sketches every open bracket
+    with ``percentile_approx`` on a grid of ``grid`` fractions (rank error at most
+    1 / ``accuracy``), which gives each target a candidate sub-bracket about ``grid``
+    times narrower; a second pass counts exactly how many values fall below and inside
+    each candidate. Once a bracket holds at most ``final_rows`` values, its distinct
+    values are counted and ranked in one small window partition per bracket. Targets
+    that share a bracket share the work, so no row is read more than once per pass
+    while brackets coincide; no pass sorts or shuffles a whole column, and a value held
+    by a third of all rows is one counted row.
 
     ``long`` must hold no null or NaN values. Output: group columns, ``q``, ``quantile``.
     """
     import math
 
-    from pyspark.sql.types import StructField, StructType, DoubleType, IntegerType, LongType
+    from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
     spark = long.sparkSession
     gcols = list(group_cols)
     fracs = [j / grid for j in range(grid + 1)]
     v = F.col(value)
 
-    def targets_frame(rows):
-        schema = StructType([*[long.schema[g] for g in gcols], StructField("_tid", IntegerType()),
+    def rows_in(brackets: dict) -> DataFrame:
+        """(value, _bid) for rows inside each bracket; ``brackets`` maps (group, lo, hi) to an id."""
+        schema = StructType([*[long.schema[g] for g in gcols], StructField("_bid", IntegerType()),
                              StructField("_lo", DoubleType()), StructField("_hi", DoubleType())])
-        return F.broadcast(spark.createDataFrame(rows, schema))
+        t = F.broadcast(spark.createDataFrame([(*g, b, lo, hi) for (g, lo, hi), b in brackets.items()], schema))
+        inside = ((F.col("_lo").isNull() | (v >= F.col("_lo"))) & (F.col("_hi").isNull() | (v <= F.col("_hi"))))
+        return long.join(t, [long[g].eqNullSafe(t[g]) for g in gcols]).where(inside).select(value, "_bid")
 
-    def in_range(lo, hi):
-        return (F.col(lo).isNull() | (v >= F.col(lo))) & (F.col(hi).isNull() | (v <= F.col(hi)))
-
-    def with_targets(rows):
-        """Rows inside each target's current bracket, tagged with the target id."""
-        t = targets_frame(rows)
-        cond = [long[g].eqNullSafe(t[g]) for g in gcols]
-        return long.join(t, cond).select(value, "_tid", "_lo", "_hi").where(in_range("_lo", "_hi"))
+    def bracket_ids(ts) -> dict:
+        ids: dict = {}
+        for t in ts:
+            t["bid"] = ids.setdefault((t["g"], t["lo"], t["hi"]), len(ids))
+        return ids
 
     # one target per needed order statistic: (group, rank); brackets start unbounded
     sizes = long.groupBy(*gcols).agg(F.count(F.lit(1)).alias("_n")).collect()  # one row per group
@@ -128,50 +130,61 @@ def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value: str, qs:
         for q in qs:
             pos = q * (n - 1)
             for r in sorted({math.floor(pos), math.ceil(pos)}):
-                targets.append(dict(g=tuple(row[c] for c in gcols), n=n, r=int(r), lo=None, hi=None,
-                                    below=0, inside=n, cand=(None, None), done=None))
+                targets.append(dict(g=tuple(row[c] for c in gcols), r=int(r), lo=None, hi=None,
+                                    below=0, inside=n, done=None))
 
-    # refine brackets while any is too large to rank directly
-    while any(t["done"] is None and t["inside"] > final_rows for t in targets):
+    while True:
         active = [t for t in targets if t["done"] is None and t["inside"] > final_rows]
-        rows = [(*t["g"], i, t["lo"], t["hi"]) for i, t in enumerate(active)]
-        j = with_targets(rows)
-        res = {r["_tid"]: r for r in j.groupBy("_tid").agg(
+        if not active:
+            break
+        ids = bracket_ids(active)
+        sketch = {r["_bid"]: r["_grid"] for r in rows_in(ids).groupBy("_bid").agg(
             F.percentile_approx(v, fracs, accuracy).alias("_grid")).collect()}
-        for i, t in enumerate(active):
-            g = res[i]["_grid"]
-            m, rho, err = t["inside"], t["r"] - t["below"], t["inside"] / accuracy
-            j_lo = math.floor((rho - err) * grid / m) - 1
-            j_hi = math.ceil((rho + err) * grid / m) + 1
+        for t in active:
+            g, m, rho = sketch[t["bid"]], t["inside"], t["r"] - t["below"]
+            err = m / accuracy
+            j_lo, j_hi = math.floor((rho - err) * grid / m) - 1, math.ceil((rho + err) * grid / m) + 1
             t["cand"] = (g[j_lo] if j_lo >= 0 else t["lo"], g[j_hi] if j_hi <= grid else t["hi"])
-        # exact counts of each candidate inside its current bracket
-        rows = [(*t["g"], i, t["lo"], t["hi"]) for i, t in enumerate(active)]
-        cand = spark.createDataFrame([(i, t["cand"][0], t["cand"][1]) for i, t in enumerate(active)],
-                                     "_tid int, _clo double, _chi double")
-        j = with_targets(rows).join(F.broadcast(cand), "_tid")
-        below = F.col("_clo").isNotNull() & (v < F.col("_clo"))
-        counts = {r["_tid"]: r for r in j.groupBy("_tid").agg(
-            F.count_if(below).alias("_b"), F.count_if(in_range("_clo", "_chi")).alias("_in")).collect()}
-        for i, t in enumerate(active):
-            c = counts[i]
-            nb, ni = t["below"] + int(c["_b"]), int(c["_in"])
-            if not (nb <= t["r"] < nb + ni) or ni >= t["inside"]:
-                t["inside"] = 0  # no progress (should not happen): rank the current bracket directly
-                t["force"] = True
-                continue
-            t["lo"], t["hi"], t["below"], t["inside"] = t["cand"][0], t["cand"][1], nb, ni
-            if t["lo"] is not None and t["lo"] == t["hi"]:
-                t["done"] = t["lo"]  # every value left in the bracket is this one
+        # exact counts below each candidate boundary, one aggregate per bracket
+        bounds = {}
+        for t in active:
+            bounds.setdefault(t["bid"], set()).update(x for x in t["cand"] if x is not None)
+        width = max([len(b) for b in bounds.values()] + [1])
+        bt = spark.createDataFrame([(b, sorted(bounds.get(b, ())) + [None] * (width - len(bounds.get(b, ()))))
+                                    for b in ids.values()],
+                                   StructType([StructField("_bid", IntegerType()), StructField("_bounds", ArrayType(DoubleType()))]))
+        joined = rows_in(ids).join(F.broadcast(bt), "_bid")
+        aggs = [F.count(F.lit(1)).alias("_all")]
+        for k in range(width):
+            aggs += [F.count_if(v < F.col("_bounds")[k]).alias(f"_lt{k}"), F.count_if(v <= F.col("_bounds")[k]).alias(f"_le{k}")]
+        counts = {r["_bid"]: r for r in joined.groupBy("_bid").agg(*aggs).collect()}
+        order = {b: sorted(x) for b, x in bounds.items()}
+        progressed = False
+        for t in active:
+            c, ob = counts[t["bid"]], order.get(t["bid"], [])
+            clo, chi = t["cand"]
+            lt = int(c[f"_lt{ob.index(clo)}"]) if clo is not None else 0
+            le = int(c[f"_le{ob.index(chi)}"]) if chi is not None else int(c["_all"])
+            nb, ni = t["below"] + lt, le - lt
+            if nb <= t["r"] < nb + ni and ni < t["inside"]:
+                t["lo"], t["hi"], t["below"], t["inside"] = clo, chi, nb, ni
+                progressed = True
+                if clo is not None and clo == chi:
+                    t["done"] = clo  # every value left in the bracket is this one
+            else:
+                t["inside"] = -1  # no progress: rank the current bracket directly
+        if not progressed:
+            break
 
     # rank the distinct values of each remaining bracket
     rest = [t for t in targets if t["done"] is None]
     if rest:
-        rows = [(*t["g"], i, t["lo"], t["hi"]) for i, t in enumerate(rest)]
-        want = spark.createDataFrame([(i, t["r"] - t["below"]) for i, t in enumerate(rest)], "_tid int, _rho bigint")
-        j = with_targets(rows)
-        counted = j.groupBy("_tid", value).agg(F.count(F.lit(1)).alias("_c"))
-        w = Window.partitionBy("_tid").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = counted.withColumn("_cum", F.sum("_c").over(w)).join(F.broadcast(want), "_tid")
+        ids = bracket_ids(rest)
+        want = spark.createDataFrame([(i, t["bid"], t["r"] - t["below"]) for i, t in enumerate(rest)],
+                                     "_tid int, _bid int, _rho bigint")
+        counted = rows_in(ids).groupBy("_bid", value).agg(F.count(F.lit(1)).alias("_c"))
+        w = Window.partitionBy("_bid").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = counted.withColumn("_cum", F.sum("_c").over(w)).join(F.broadcast(want), "_bid")
         picked = {r["_tid"]: r["_v"] for r in ranked.where(F.col("_cum") > F.col("_rho"))
                   .groupBy("_tid").agg(F.min(value).alias("_v")).collect()}
         for i, t in enumerate(rest):

@@ -56,8 +56,8 @@ def test_forest_laws(spark, sf001):
 
 def test_forest_fit_ignores_input_partitioning(spark, sf001):
     rows = model_input(spark, sf001)
-    a = MD.forest_trees(MD.fit_forest(rows.repartition(3), 10)).collect()
-    b = MD.forest_trees(MD.fit_forest(rows.repartition(11), 10)).collect()
+    a = MD.forest_trees(MD.fit_forest(rows.repartition(3), 10, repeatable=True)).collect()
+    b = MD.forest_trees(MD.fit_forest(rows.repartition(11), 10, repeatable=True)).collect()
     assert [tuple(t) for t in a] == [tuple(t) for t in b]
 
 
