@@ -21,7 +21,7 @@ SCORED_TABLE = "scored_fixed_score"
 
 _ROWS = f"FROM card_txns WHERE Class IN (0, 1) AND {sql_present('V14')}"
 FIXED_SCORE_ERRORS_SQL = f"""
-SELECT txn_id, Class, -V14 AS score, CASE WHEN -V14 > 1.5 THEN 1.0 ELSE 0.0 END AS prediction {_ROWS}
+SELECT txn_id, Class, -V14 AS score, CAST(CASE WHEN -V14 > 1.5 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS prediction {_ROWS}
   AND (CASE WHEN -V14 > 1.5 THEN 1 ELSE 0 END) <> Class
 """
 FIXED_SCORE_ERROR_COUNT_SQL = f"""
@@ -30,7 +30,7 @@ SELECT CAST(count(*) AS BIGINT) AS n,
   CAST(count(*) FILTER (WHERE -V14 > 1.5 AND Class = 0) AS BIGINT) AS false_pos,
   CAST(count(*) FILTER (WHERE NOT (-V14 > 1.5) AND Class = 1) AS BIGINT) AS false_neg {_ROWS}
 """
-FIXED_SCORE_TABLE_SQL = f"SELECT txn_id, Class, -V14 AS score, CASE WHEN -V14 > 1.5 THEN 1.0 ELSE 0.0 END AS prediction {_ROWS}"
+FIXED_SCORE_TABLE_SQL = f"SELECT txn_id, Class, -V14 AS score, CAST(CASE WHEN -V14 > 1.5 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS prediction {_ROWS}"
 _POINTS = f"""
 WITH c AS (SELECT -V14 AS s, count(*) FILTER (WHERE Class = 1) AS p, count(*) FILTER (WHERE Class = 0) AS n {_ROWS} GROUP BY 1),
 t AS (SELECT s, p, n, sum(p) OVER (ORDER BY s DESC) AS tp, sum(n) OVER (ORDER BY s DESC) AS fp,
