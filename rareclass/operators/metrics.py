@@ -33,60 +33,51 @@ def _score_counts(df: DataFrame, score, label: str) -> DataFrame:
 
 def threshold_counts(df: DataFrame, score="score", label: str = LABEL) -> DataFrame:
     """One row per distinct score: ``threshold``, positives ``p`` and negatives ``n`` at it,
-    and ``tp``/``fp``, the positives and negatives scoring at or above it.
+    ``tp``/``fp`` (positives and negatives scoring at or above it) and the totals
+    ``pos_total``/``neg_total``.
 
     ``df`` must hold only labels 0 and 1 and no null or NaN score.
     """
     counts = _score_counts(df, score, label)
-    ranked = running_totals(counts, [F.col("threshold").desc()], ["p", "n"])
-    return ranked.select("threshold", "p", "n", F.col("cum_p").alias("tp"), F.col("cum_n").alias("fp"))
-
-
-def _totals(df: DataFrame, label: str) -> tuple[int, int]:
-    row = df.agg(F.count_if(F.col(label) == 1).alias("P"), F.count_if(F.col(label) == 0).alias("N")).first()
-    return int(row["P"] or 0), int(row["N"] or 0)
+    ranked = running_totals(counts, [F.col("threshold").desc()], ["p", "n"], totals=True)
+    return ranked.select("threshold", "p", "n", F.col("cum_p").alias("tp"), F.col("cum_n").alias("fp"),
+                         F.col("tot_p").alias("pos_total"), F.col("tot_n").alias("neg_total"))
 
 
 def roc_curve(df: DataFrame, score="score", label: str = LABEL) -> DataFrame:
     """threshold, tp, fp, tpr, fpr per distinct score, plus the (0, 0) start with a null
     threshold. No rows when either class is absent."""
-    P, N = _totals(df, label)
-    spark = df.sparkSession
-    schema = "threshold double, tp bigint, fp bigint, tpr double, fpr double"
-    if P == 0 or N == 0:
-        return spark.createDataFrame([], schema)
-    pts = threshold_counts(df, score, label).select(
-        "threshold", "tp", "fp", (F.col("tp") / F.lit(float(P))).alias("tpr"), (F.col("fp") / F.lit(float(N))).alias("fpr"))
-    start = spark.createDataFrame([(None, 0, 0, 0.0, 0.0)], schema)
-    return start.unionByName(pts)
+    pts = threshold_counts(df, score, label).where((F.col("pos_total") > 0) & (F.col("neg_total") > 0))
+    curve = pts.select("threshold", "tp", "fp", (F.col("tp") / F.col("pos_total")).alias("tpr"),
+                       (F.col("fp") / F.col("neg_total")).alias("fpr"))
+    start = pts.limit(1).select(F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("bigint").alias("tp"),
+                                F.lit(0).cast("bigint").alias("fp"), F.lit(0.0).alias("tpr"), F.lit(0.0).alias("fpr"))
+    return start.unionByName(curve)
 
 
 def pr_curve(df: DataFrame, score="score", label: str = LABEL) -> DataFrame:
     """threshold, tp, fp, recall, precision per distinct score, plus a start at recall 0
     with the first threshold's precision. No rows when P is 0 or every row is positive."""
-    P, N = _totals(df, label)
-    spark = df.sparkSession
-    schema = "threshold double, tp bigint, fp bigint, recall double, precision double"
-    if P == 0 or N == 0:
-        return spark.createDataFrame([], schema)
-    pts = threshold_counts(df, score, label).select(
-        "threshold", "tp", "fp", (F.col("tp") / F.lit(float(P))).alias("recall"),
-        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"))
-    first = pts.orderBy(F.col("threshold").desc()).limit(1)  # top-1, no global sort
+    pts = threshold_counts(df, score, label).where((F.col("pos_total") > 0) & (F.col("neg_total") > 0))
+    curve = pts.select("threshold", "tp", "fp", (F.col("tp") / F.col("pos_total")).alias("recall"),
+                       (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"))
+    first = curve.orderBy(F.col("threshold").desc()).limit(1)  # top-1, no global sort
     start = first.select(F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("bigint").alias("tp"),
                          F.lit(0).cast("bigint").alias("fp"), F.lit(0.0).alias("recall"), "precision")
-    return start.unionByName(pts)
+    return start.unionByName(curve)
 
 
-def area_terms(points: DataFrame, P: int, N: int) -> dict[str, Column]:
+def area_terms() -> dict[str, Column]:
     """Aggregate expressions for the exact areas over ``threshold_counts`` rows."""
-    tp, fp, p, n = F.col("tp"), F.col("fp"), F.col("p"), F.col("n")
+    tp, fp, p, n = (F.col(c) for c in ("tp", "fp", "p", "n"))
+    P, N = F.col("pos_total"), F.col("neg_total")
     prec = tp / (tp + fp)
     prev_tp, prev_fp = tp - p, fp - n
     prev_prec = F.when(prev_tp + prev_fp > 0, prev_tp / (prev_tp + prev_fp)).otherwise(prec)
+    ok = (F.max(P) > 0) & (F.max(N) > 0)
     return {
-        "auroc": F.sum(n * (2 * tp - p)) / F.lit(2.0 * P * N),
-        "aupr": F.sum(p / F.lit(float(P)) * (prec + prev_prec) / 2),
+        "auroc": F.when(ok, F.try_divide(F.sum(n * (2 * tp - p)), F.lit(2.0) * F.max(P) * F.max(N))),
+        "aupr": F.when(ok, F.sum(F.try_divide(p, P) * (prec + prev_prec) / 2)),
     }
 
 
@@ -95,14 +86,11 @@ def areas(df: DataFrame, score="score", label: str = LABEL) -> DataFrame:
 
     ``df`` must hold only labels 0 and 1 and no null or NaN score.
     """
-    P, N = _totals(df, label)
-    spark = df.sparkSession
-    if P == 0 or N == 0:
-        return spark.createDataFrame([(P + N, P, None, None)], "n bigint, positives bigint, auroc double, aupr double")
-    terms = area_terms(None, P, N)
+    terms = area_terms()
     return (threshold_counts(df, score, label)
-            .agg(terms["auroc"].alias("auroc"), terms["aupr"].alias("aupr"))
-            .select(F.lit(P + N).cast("bigint").alias("n"), F.lit(P).cast("bigint").alias("positives"), "auroc", "aupr"))
+            .agg(F.coalesce(F.max(F.col("pos_total") + F.col("neg_total")), F.lit(0)).cast("bigint").alias("n"),
+                 F.coalesce(F.max("pos_total"), F.lit(0)).cast("bigint").alias("positives"),
+                 terms["auroc"].alias("auroc"), terms["aupr"].alias("aupr")))
 
 
 def area_values(df: DataFrame, score="score", label: str = LABEL) -> tuple[float | None, float | None]:
@@ -111,6 +99,11 @@ def area_values(df: DataFrame, score="score", label: str = LABEL) -> tuple[float
     return row["auroc"], row["aupr"]
 
 
+def _totals(df: DataFrame, label: str) -> tuple[int, int]:
+    row = df.agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")).first()
+    return int(row["pos"] or 0), int(row["neg"] or 0)
+
+
 def threshold_errors(df: DataFrame, prediction: str = "prediction", label: str = LABEL) -> DataFrame:
     """One row: n compared rows, errors, false_pos and false_neg of a 0/1 prediction."""
     pred, y = F.col(prediction), F.col(label)

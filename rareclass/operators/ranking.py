@@ -34,12 +34,14 @@ def _stable_sorted(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 
 def running_totals(df: DataFrame, order: Sequence, sum_cols: Sequence[str],
-                   group_cols: Sequence[str] = (), prefix: str = "cum_") -> DataFrame:
+                   group_cols: Sequence[str] = (), prefix: str = "cum_", totals: bool = False) -> DataFrame:
     """Add ``<prefix><c>``: the sum of ``c`` over rows up to and including this one.
 
     Rows are taken in ``group_cols`` (ascending) then ``order``; totals restart in each
     group. Rows that tie on the order get consecutive, arbitrary places, so callers
-    aggregate ties first when ties must share a total.
+    aggregate ties first when ties must share a total. With ``totals`` each row also
+    gets ``tot_<c>``, the sum of ``c`` over its group (or the whole table), taken from
+    the same per-partition sums at no extra pass.
     """
     groups = [F.col(g).asc_nulls_first() for g in group_cols]
     ordered = _stable_sorted(df, groups + [_as_col(o) for o in order])
@@ -49,24 +51,29 @@ def running_totals(df: DataFrame, order: Sequence, sum_cols: Sequence[str],
     # totals of each partition, and of all partitions before it (one row per partition)
     per_part = base.groupBy(_PID).agg(*[F.sum(c).alias(f"_p_{c}") for c in sum_cols])
     earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
     offsets = per_part.select(_PID, *[F.coalesce(F.sum(f"_p_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}")
-                                      for c in sum_cols])
+                                      for c in sum_cols],
+                              *[F.sum(f"_p_{c}").over(everything).alias(f"_t_{c}") for c in sum_cols])
 
     inside = Window.partitionBy(_PID).orderBy(_IDX).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = base.join(F.broadcast(offsets), _PID)
     out = out.select("*", *[(F.col(f"_o_{c}") + F.sum(c).over(inside)).alias(f"{prefix}{c}") for c in sum_cols])
+    tot = [F.col(f"_t_{c}").alias(f"tot_{c}") for c in sum_cols] if totals else []
 
     if group_cols:
-        # subtract what all earlier groups contributed (one row per group)
-        g_tot = df.groupBy(*group_cols).agg(*[F.sum(c).alias(f"_g_{c}") for c in sum_cols])
+        # subtract what all earlier groups contributed (one row per group, from the stored sort)
+        g_tot = ordered.groupBy(*group_cols).agg(*[F.sum(c).alias(f"_g_{c}") for c in sum_cols])
         g_win = Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
         g_off = g_tot.select(*[F.col(g).alias(f"_gk_{i}") for i, g in enumerate(group_cols)],
-                             *[F.coalesce(F.sum(f"_g_{c}").over(g_win), F.lit(0)).alias(f"_go_{c}") for c in sum_cols])
+                             *[F.coalesce(F.sum(f"_g_{c}").over(g_win), F.lit(0)).alias(f"_go_{c}") for c in sum_cols],
+                             *[F.col(f"_g_{c}").alias(f"_gt_{c}") for c in sum_cols])
         cond = [F.col(g).eqNullSafe(F.col(f"_gk_{i}")) for i, g in enumerate(group_cols)]
         out = out.join(F.broadcast(g_off), cond)
+        tot = [F.col(f"_gt_{c}").alias(f"tot_{c}") for c in sum_cols] if totals else []
         return out.select(*df.columns,
-                          *[(F.col(f"{prefix}{c}") - F.col(f"_go_{c}")).alias(f"{prefix}{c}") for c in sum_cols])
-    return out.select(*df.columns, *[f"{prefix}{c}" for c in sum_cols])
+                          *[(F.col(f"{prefix}{c}") - F.col(f"_go_{c}")).alias(f"{prefix}{c}") for c in sum_cols], *tot)
+    return out.select(*df.columns, *[f"{prefix}{c}" for c in sum_cols], *tot)
 
 
 def number_rows(df: DataFrame, order: Sequence, name: str = "position") -> DataFrame:

@@ -44,11 +44,9 @@ def exact_stratified_split(df: DataFrame, train: float = 0.7, seed: int = SPLIT_
     rows = df.where(F.col(label).isin(*classes))
     keys = (rows.select(label, key).distinct()
             .withColumn("_draw", seeded_hash32(key, seed)).withColumn("_one", F.lit(1)))
-    ranked = running_totals(keys, [F.col("_draw").asc(), F.col(key).asc()], ["_one"], [label])
-    sizes = keys.groupBy(label).agg(F.count(F.lit(1)).alias("_d"))
+    ranked = running_totals(keys, [F.col("_draw").asc(), F.col(key).asc()], ["_one"], [label], totals=True)
     # exact decimal arithmetic: 0.7 * 5 must round to 4, not to 3 through binary fractions
     share = F.lit(Decimal(str(train))).cast("decimal(12,10)")
-    cut = F.floor(F.col("_d").cast("decimal(20,0)") * share + F.lit(Decimal("0.5")))
-    sides = (ranked.join(F.broadcast(sizes), label)
-             .select(label, key, F.when(F.col("cum__one") <= cut, "train").otherwise("test").alias("split")))
+    cut = F.floor(F.col("tot__one").cast("decimal(20,0)") * share + F.lit(Decimal("0.5")))
+    sides = ranked.select(label, key, F.when(F.col("cum__one") <= cut, "train").otherwise("test").alias("split"))
     return rows.join(sides, [label, key])
