@@ -47,7 +47,12 @@ def threshold_counts(df: DataFrame, score="score", label: str = LABEL) -> DataFr
 def roc_curve(df: DataFrame, score="score", label: str = LABEL) -> DataFrame:
     """threshold, tp, fp, tpr, fpr per distinct score, plus the (0, 0) start with a null
     threshold. No rows when either class is absent."""
-    pts = threshold_counts(df, score, label).where((F.col("pos_total") > 0) & (F.col("neg_total") > 0))
+    return roc_from_points(threshold_counts(df, score, label))
+
+
+def roc_from_points(points: DataFrame) -> DataFrame:
+    """The ROC curve from ``threshold_counts`` rows."""
+    pts = points.where((F.col("pos_total") > 0) & (F.col("neg_total") > 0))
     curve = pts.select("threshold", "tp", "fp", (F.col("tp") / F.col("pos_total")).alias("tpr"),
                        (F.col("fp") / F.col("neg_total")).alias("fpr"))
     start = pts.limit(1).select(F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("bigint").alias("tp"),
@@ -86,8 +91,13 @@ def areas(df: DataFrame, score="score", label: str = LABEL) -> DataFrame:
 
     ``df`` must hold only labels 0 and 1 and no null or NaN score.
     """
+    return areas_from_points(threshold_counts(df, score, label))
+
+
+def areas_from_points(points: DataFrame) -> DataFrame:
+    """n, positives, auroc and aupr from ``threshold_counts`` rows."""
     terms = area_terms()
-    return (threshold_counts(df, score, label)
+    return (points
             .agg(F.coalesce(F.max(F.col("pos_total") + F.col("neg_total")), F.lit(0)).cast("bigint").alias("n"),
                  F.coalesce(F.max("pos_total"), F.lit(0)).cast("bigint").alias("positives"),
                  terms["auroc"].alias("auroc"), terms["aupr"].alias("aupr")))

@@ -16,12 +16,20 @@ from rareclass.sources.tables import write_stage
 from rareclass.workspace import job_dir
 
 
-def evaluate_scored(scored: DataFrame, label: str = LABEL, score: str = "probability") -> dict:
-    """n, positives, exact auroc and aupr of ``score``, and threshold errors of ``prediction``."""
+def evaluate_scored(scored: DataFrame, label: str = LABEL, score: str = "probability",
+                    roc_path: str | None = None) -> dict:
+    """n, positives, exact auroc and aupr of ``score``, and threshold errors of ``prediction``.
+
+    The per-threshold counts are computed once and checkpointed; with ``roc_path`` the
+    ROC curve is written from them too.
+    """
     scored = scored.select(score, "prediction", label).cache()
     try:
         errs = M.threshold_errors(scored, "prediction", label).first()
-        area = M.areas(scored, score, label).first()
+        points = M.threshold_counts(scored, score, label).checkpoint(eager=True)
+        area = M.areas_from_points(points).first()
+        if roc_path:
+            write_stage(M.roc_from_points(points), roc_path)
     finally:
         scored.unpersist()
     return dict(n=int(area["n"]), positives=int(area["positives"]), auroc=area["auroc"], aupr=area["aupr"],
@@ -77,10 +85,9 @@ def logistic_train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame
     rows = []
     for side, data in (("train", train), ("test", test)):
         scored = MD.score(model, data.select(KEY, LABEL, *SELECTED_FEATURES))
-        write_stage(M.roc_curve(scored, "probability"), f"{out}/roc_{side}")
         if side == "test":
             write_stage(M.misclassified(scored), f"{out}/misclassified_test")
-        m = evaluate_scored(scored)
+        m = evaluate_scored(scored, roc_path=f"{out}/roc_{side}")
         rows.append((side, m["n"], m["positives"], m["auroc"], m["aupr"], m["false_pos"], m["false_neg"]))
     return spark.createDataFrame(rows, "split string, n bigint, positives bigint, auroc double, aupr double, "
                                        "false_pos bigint, false_neg bigint")
