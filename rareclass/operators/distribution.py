@@ -197,19 +197,18 @@ def feature_separation(df: DataFrame, features: Sequence[str] = PCA_FEATURES, la
 
     Means and sample variances per class skip null and NaN; the score is null when a
     class has fewer than 2 values or both variances are 0. Nulls rank last; ties go to
-    the feature listed first. One aggregate computes every feature.
+    the feature listed first. The features are unpivoted in the stream and aggregated
+    per feature in one pass.
     """
+    stack = F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.lit(i).alias("ord"),
+                                        F.col(c).cast("double").alias("value")) for i, c in enumerate(features)]))
+    rows = df.where(F.col(label).isin(0, 1)).select(label, stack)
+    v = F.when(~F.isnan("value"), F.col("value"))
     aggs = []
-    for i, c in enumerate(features):
-        v = F.when(~F.isnan(c), F.col(c))
-        for k in (0, 1):
-            vk = F.when(F.col(label) == k, v)
-            aggs += [F.count(vk).alias(f"n{k}__{i}"), F.avg(vk).alias(f"m{k}__{i}"), F.var_samp(vk).alias(f"v{k}__{i}")]
-    wide = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("feature"), F.lit(i).alias("ord"),
-                        *[F.col(f"{s}{k}__{i}").alias(f"{s}{k}") for s in ("n", "m", "v") for k in (0, 1)])
-               for i, c in enumerate(features)]
-    long = wide.select(F.inline(F.array(*structs)))
+    for k in (0, 1):
+        vk = F.when(F.col(label) == k, v)
+        aggs += [F.count(vk).alias(f"n{k}"), F.avg(vk).alias(f"m{k}"), F.var_samp(vk).alias(f"v{k}")]
+    long = rows.groupBy("feature", "ord").agg(*aggs)
     sep = F.when((F.col("n0") >= 2) & (F.col("n1") >= 2) & ((F.col("v0") + F.col("v1")) > 0),
                  F.abs(F.col("m1") - F.col("m0")) / F.sqrt((F.col("v1") + F.col("v0")) / 2))
     long = long.select("feature", "ord", sep.alias("separation"))

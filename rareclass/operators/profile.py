@@ -27,20 +27,15 @@ def describe(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS, by: Sequen
 
     Columns are taken as double. ``n`` counts non-null values (NaN included); NaN ranks
     above every number, so it makes mean, stddev and max NaN, while min skips it unless
-    every value is NaN. One aggregate computes every column.
+    every value is NaN. The table is unpivoted in the stream and aggregated per column:
+    one pass, a handful of aggregates that stay in whole-stage code generation, and a
+    shuffle of one partial row per column and task.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n__{i}"),
-            F.avg(x).alias(f"mean__{i}"),
-            F.stddev_samp(x).alias(f"stddev__{i}"),
-            F.min(x).alias(f"min__{i}"),
-            F.max(x).alias(f"max__{i}"),
-        ]
-    wide = df.groupBy(*by).agg(*aggs)
-    out = _long(wide, columns, ["n", "mean", "stddev", "min", "max"], "column")
+    stack = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+                               for c in columns]))
+    out = df.select(*by, stack).groupBy(*by, "column").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
     return out.select(*by, "column", "n", "mean", "stddev", "min", "max")
 
 

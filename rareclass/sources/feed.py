@@ -92,28 +92,27 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
     A column's type is the narrowest of int (whole numbers within 32 bits), bigint
     (within 64 bits), double (decimal numbers, exponent allowed) and string, over every
-    non-empty value of every data line. One aggregate pass over all lines.
+    non-empty value of every data line. One pass over all lines, aggregated per column
+    position after unpivoting the fields.
     """
     first = (headers(lines).orderBy("file_name").limit(1).select("header_names").first())
     if first is None:
         return lines.sparkSession.createDataFrame([], "position int, name string, type string")
     names = [n.strip('"') for n in first["header_names"]]
-    data = data_lines(lines)
-    aggs = []
-    for i in range(len(names)):
-        v = F.get(F.col("fields"), i)
-        present = v.isNotNull() & (v != "")
-        whole = v.rlike(WHOLE_PATTERN)
-        as_long = v.try_cast("bigint")
-        is_int = whole & as_long.between(INT32_MIN, INT32_MAX)
-        is_big = whole & as_long.isNotNull()
-        is_dbl = v.rlike(DECIMAL_PATTERN)
-        aggs += [F.count_if(present & ~is_int).alias(f"ni{i}"), F.count_if(present & ~is_big).alias(f"nb{i}"),
-                 F.count_if(present & ~is_dbl).alias(f"nd{i}")]
-    row = data.agg(*aggs).first()
+    data = data_lines(lines).select(F.posexplode(F.slice("fields", 1, len(names))).alias("pos", "v"))
+    v = F.col("v")
+    whole = v.rlike(WHOLE_PATTERN)
+    as_long = v.try_cast("bigint")
+    present = v != ""
+    counts = {r["pos"]: r for r in data.where(present).groupBy("pos").agg(
+        F.count_if(~F.coalesce(whole & as_long.between(INT32_MIN, INT32_MAX), F.lit(False))).alias("not_int"),
+        F.count_if(~(whole & as_long.isNotNull())).alias("not_bigint"),
+        F.count_if(~v.rlike(DECIMAL_PATTERN)).alias("not_double")).collect()}  # one row per column
     out = []
     for i, n in enumerate(names):
-        t = "int" if row[f"ni{i}"] == 0 else "bigint" if row[f"nb{i}"] == 0 else "double" if row[f"nd{i}"] == 0 else "string"
+        c = counts.get(i)
+        t = ("int" if c is None or c["not_int"] == 0 else "bigint" if c["not_bigint"] == 0
+             else "double" if c["not_double"] == 0 else "string")
         out.append((i + 1, n, t))
     return lines.sparkSession.createDataFrame(out, "position int, name string, type string")
 
