@@ -28,12 +28,16 @@ def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder for one input folder's job outputs, below the shared folder.
 
     Different input folders get different subfolders, so runs over different data
-    never overwrite each other's models or tables.
+    never overwrite each other's models or tables; the library version is part of the
+    path, so state written by another version (models, logs, stream progress) is not
+    picked up.
     """
+    from rareclass import __version__
+
     src = data_dir.rstrip("/")
     tag = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(src)) or "data"
     digest = hashlib.sha1(src.encode()).hexdigest()[:10]
-    return "/".join([shared_dir(spark), "rareclass", f"{tag}-{digest}", *parts])
+    return "/".join([shared_dir(spark), "rareclass", f"v{__version__}", f"{tag}-{digest}", *parts])
 
 
 def table_path(data_dir: str, name: str) -> str:
