@@ -60,10 +60,9 @@ def logistic_stage(model: PipelineModel) -> LogisticRegressionModel:
 
 def logistic_terms(model: PipelineModel) -> DataFrame:
     """position, term, coefficient: 0 is the intercept, then the features in vector order."""
-    spark = model.stages[0].sparkSession if hasattr(model.stages[0], "sparkSession") else None
     from pyspark.sql import SparkSession
 
-    spark = spark or SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession()
     lr = logistic_stage(model)
     names = model.stages[0].getInputCols()
     rows = [(0, "intercept", float(lr.intercept))] + [

@@ -21,10 +21,20 @@ from rareclass.schema import KEY, LABEL
 SPLIT_SEED = 12345
 
 
-def random_split(df: DataFrame, train: float = 0.7, seed: int = SPLIT_SEED, key: str = KEY,
+def row_key(df: DataFrame):
+    """A key for tables without one: a digest of all the row's values, so exact copies of a
+    row share it (and therefore share a side of any split)."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
+def random_split(df: DataFrame, train: float = 0.7, seed: int = SPLIT_SEED, key: str | None = KEY,
                  name: str = "split", sides: Sequence[str] = ("train", "test")) -> DataFrame:
-    """Add ``split``: the first side when the seeded draw of ``key`` is below ``train``."""
-    return df.withColumn(name, F.when(seeded_unit(key, seed) < F.lit(train), sides[0]).otherwise(sides[1]))
+    """Add ``split``: the first side when the seeded draw of ``key`` is below ``train``.
+
+    With ``key=None`` the draw uses a digest of the whole row (``row_key``).
+    """
+    k = row_key(df) if key is None else F.col(key)
+    return df.withColumn(name, F.when(seeded_unit(k, seed) < F.lit(train), sides[0]).otherwise(sides[1]))
 
 
 def stratified_split(df: DataFrame, train: float = 0.7, seed: int = SPLIT_SEED, key: str = KEY,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareclass.operators import metrics as M
 from rareclass.operators import models as MD
 from rareclass.operators import tuning as T
 from rareclass.operators.prepare import drop_incomplete

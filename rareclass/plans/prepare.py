@@ -9,7 +9,7 @@ from rareclass.operators import prepare as P
 from rareclass.operators import split as S
 from rareclass.operators.profile import describe
 from rareclass.plans.common import history, sql_present
-from rareclass.schema import FLAG, KEY, LABEL, SELECTED_FEATURES, TIME, TXN_COLUMNS, TXN_DDL
+from rareclass.schema import KEY, LABEL, SELECTED_FEATURES, TIME, TXN_COLUMNS, TXN_DDL
 from rareclass.sources.tables import read_parquet, write_stage
 from rareclass.workspace import job_dir
 

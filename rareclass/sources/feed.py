@@ -22,7 +22,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rareclass.functions.numbers import DECIMAL_PATTERN, WHOLE_PATTERN, is_finite, parse_decimal, parse_whole, strip_field
+from rareclass.functions.numbers import DECIMAL_PATTERN, WHOLE_PATTERN, parse_decimal, parse_whole, strip_field
 from rareclass.schema import TXN_COLUMNS, TXN_TYPES
 
 _BOM = "\ufeff"  # byte-order mark

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from rareclass.operators import models as MD
-from rareclass.operators.prepare import model_rows
 from rareclass.operators.tuning import holdout_grid_search
 from rareclass.plans import evaluate, forest, logistic
 from rareclass.plans.common import model_input, train_test

@@ -12,7 +12,7 @@ import pytest
 from rareclass.operators import distribution as D
 from rareclass.operators import profile as PR
 from rareclass.plans import explore, prepare
-from rareclass.schema import PCA_FEATURES, PROFILE_COLUMNS
+from rareclass.schema import PROFILE_COLUMNS
 from tests.helpers import assert_same_rows, close
 
 FOLDERS = ["sf001", "odd"]
@@ -30,11 +30,8 @@ def _present(s: pd.Series) -> np.ndarray:
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_describe_columns(spark, request, folder):
     d = request.getfixturevalue(folder)
-    pdf = _pdf(d)
     want = []
     for c in PROFILE_COLUMNS:
-        s = pdf[c].astype("float64")
-        nonnull = s[pdf[c].notna().to_numpy()] if pdf[c].dtype != "float64" else s
         vals = pq_values(d, c)
         n = len(vals)
         has_nan = any(math.isnan(v) for v in vals)
