@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rareclass.functions.draws import seeded_hash32, seeded_unit
 from rareclass.operators.ranking import running_totals
+from rareclass.operators.small import bounded
 from rareclass.schema import KEY, LABEL
 
 SPLIT_SEED = 12345
@@ -48,8 +49,9 @@ def exact_stratified_split(df: DataFrame, train: float = 0.7, seed: int = SPLIT_
     """Exactly round(train * d) of each class's d distinct keys go to train (halves round up).
 
     Keys are ordered by their seeded draw, ties by key; a distributed running count
-    gives each key its place in its class. Rows then join back to their key's side, so
-    copies share a side.
+    finds, per class, the last key that goes to train. Every row is then compared with
+    its class's boundary key (a table of one row per class), so rows never join back to
+    a per-key table and copies of a key, however many, share a side.
     """
     rows = df.where(F.col(label).isin(*classes))
     keys = (rows.select(label, key).distinct()
@@ -58,5 +60,10 @@ def exact_stratified_split(df: DataFrame, train: float = 0.7, seed: int = SPLIT_
     # exact decimal arithmetic: 0.7 * 5 must round to 4, not to 3 through binary fractions
     share = F.lit(Decimal(str(train))).cast("decimal(12,10)")
     cut = F.floor(F.col("tot__one").cast("decimal(20,0)") * share + F.lit(Decimal("0.5")))
-    sides = ranked.select(label, key, F.when(F.col("cum__one") <= cut, "train").otherwise("test").alias("split"))
-    return rows.join(sides, [label, key])
+    bounds = ranked.where(F.col("cum__one") == cut).select(
+        F.col(label).alias("_bl"), F.struct(F.col("_draw"), F.col(key)).alias("_last"))
+    bounds = bounded(bounds, len(classes), "per-class split boundaries")
+    place = F.struct(seeded_hash32(key, seed).alias("_draw"), F.col(key).alias(key))
+    joined = rows.join(F.broadcast(bounds), rows[label] == bounds["_bl"], "left")
+    side = F.when(F.col("_last").isNotNull() & (place <= F.col("_last")), "train").otherwise("test")
+    return joined.select(*rows.columns, side.alias("split"))

@@ -77,7 +77,9 @@ def merge_feed(spark: SparkSession, base: DataFrame, lines: DataFrame, store_roo
     first = (valid.groupBy(KEY)
              .agg(F.min(F.struct("file_name", "line_no", *[c for c in TXN_COLUMNS if c != KEY])).alias("r"))
              .select(KEY, *[F.col(f"r.{c}").alias(c) for c in TXN_COLUMNS if c != KEY]))
-    new = first.join(hist.select(KEY), KEY, "left_anti").select(*TXN_COLUMNS).cache()
+    # distinct first: copies of a key collapse map-side, so a key repeated across a third of
+    # the history never lands whole on one task of the anti-join
+    new = first.join(hist.select(KEY).distinct(), KEY, "left_anti").select(*TXN_COLUMNS).cache()
     try:
         if current is None or new.limit(1).count() > 0:
             store.commit_new_version(spark, store_root, hist.unionByName(new))
