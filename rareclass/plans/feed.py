@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareclass.operators import profile as PR
-from rareclass.operators.prepare import drop_incomplete, with_flag
+from rareclass.operators.prepare import complete_condition, drop_incomplete, with_flag
 from rareclass.plans.common import FEED, history
 from rareclass.schema import KEY, TXN_COLUMNS
 from rareclass.sources import feed as FD
@@ -45,6 +45,9 @@ def explore_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = drop_incomplete(stored.drop("Fraud"))
     write_stage(PR.describe(stored.drop("Fraud")).withColumn("rows", F.lit("all"))
                 .unionByName(PR.describe(complete).withColumn("rows", F.lit("complete"))), f"{out}/profile")
+    write_stage(stored.agg(F.count(F.lit(1)).alias("rows"),
+                           F.count_if(complete_condition(stored.drop("Fraud"))).alias("complete_rows")),
+                f"{out}/row_counts")
     write_stage(PR.class_rollup(stored), f"{out}/class_rollup")
     return stored
 
