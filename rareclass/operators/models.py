@@ -7,14 +7,17 @@ votes, probability, prediction) rather than vectors.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
+import numpy as np
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rareclass.schema import KEY, LABEL, SELECTED_FEATURES
@@ -42,35 +45,102 @@ def _stable_input(df: DataFrame, key: str | None) -> DataFrame:
     return df.repartition(n, key).sortWithinPartitions(key, *[c for c in df.columns if c != key])
 
 
+class LogisticFit:
+    """A fitted logistic regression: the MLlib pipeline (with its training summary) and
+    the intercept and coefficients after Newton polishing, on the features' own scale."""
+
+    def __init__(self, pipeline: PipelineModel, features: Sequence[str], intercept: float, coefficients: list[float]):
+        self.pipeline = pipeline
+        self.features = list(features)
+        self.intercept = float(intercept)
+        self.coefficients = [float(c) for c in coefficients]
+
+    def margin(self) -> Column:
+        """intercept + sum(coefficient * feature) as a column expression."""
+        terms = [F.lit(c) * F.col(f) for c, f in zip(self.coefficients, self.features)]
+        return reduce(lambda a, b: a + b, terms, F.lit(self.intercept))
+
+
+def _newton_pass(df: DataFrame, features: Sequence[str], label: str, beta: np.ndarray):
+    """Mean loss, gradient and Hessian of the logistic log-likelihood at ``beta``, in one aggregate."""
+    x = [F.lit(1.0)] + [F.col(f) for f in features]
+    m = reduce(lambda a, b: a + b, [F.lit(float(b_)) * xi for b_, xi in zip(beta, x)])
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
+    w = p * (F.lit(1.0) - p)
+    y = F.col(label).cast("double")
+    loss = F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m))) - y * m  # stable log(1 + e^m) - y m
+    k = len(x)
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(loss).alias("loss")]
+    aggs += [F.sum((y - p) * x[i]).alias(f"g{i}") for i in range(k)]
+    aggs += [F.sum(w * x[i] * x[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
+    r = df.agg(*aggs).first()
+    g = np.array([r[f"g{i}"] for i in range(k)])
+    h = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            h[i, j] = h[j, i] = r[f"h{i}_{j}"]
+    return r["loss"] / r["n"], g, h
+
+
+def polish_logistic(df: DataFrame, features: Sequence[str], label: str, beta: np.ndarray, steps: int = 2) -> np.ndarray:
+    """Newton steps from ``beta`` towards the exact unpenalised optimum.
+
+    Each step is one distributed aggregate of the gradient and Hessian (a (k+1)^2 table,
+    small whatever the row count); a step that does not lower the loss is discarded.
+    """
+    data = df.select(*features, label)
+    loss, g, h = _newton_pass(data, features, label, beta)
+    for _ in range(steps):
+        try:
+            step = np.linalg.solve(h, g)
+        except np.linalg.LinAlgError:
+            step = np.linalg.lstsq(h, g, rcond=None)[0]
+        cand = beta + step
+        c_loss, c_g, c_h = _newton_pass(data, features, label, cand)
+        if not np.isfinite(c_loss) or c_loss > loss:
+            break
+        beta, loss, g, h = cand, c_loss, c_g, c_h
+    return beta
+
+
 def fit_logistic(df: DataFrame, features: Sequence[str] = SELECTED_FEATURES, label: str = LABEL,
-                 max_iter: int = 100, tol: float = 1e-6, reg_param: float = 0.0) -> PipelineModel:
+                 max_iter: int = 100, tol: float = 1e-6, reg_param: float = 0.0, polish: bool = True) -> LogisticFit:
     """Binomial logistic regression with MLlib's defaults: no penalty, intercept,
-    standardised optimisation, coefficients on the features' own scale."""
+    standardised optimisation, coefficients on the features' own scale.
+
+    MLlib stops when the loss changes by less than ``tol``; on badly conditioned data
+    that can leave coefficients short of the optimum, so unpenalised fits are polished
+    with Newton steps (``polish_logistic``) unless ``polish`` is off.
+    """
     _check_classes(df, label)
     lr = LogisticRegression(featuresCol=FEATURES_VEC, labelCol=label, family="binomial",
                             maxIter=max_iter, tol=tol, regParam=reg_param, elasticNetParam=0.0,
                             fitIntercept=True, standardization=True, threshold=0.5)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=FEATURES_VEC), lr])
-    return pipe.fit(df.select(*features, F.col(label).cast("double").alias(label)))
+    data = df.select(*features, F.col(label).cast("double").alias(label))
+    model = pipe.fit(data)
+    stage = model.stages[-1]
+    beta = np.r_[stage.intercept, stage.coefficients.toArray()]
+    if polish and reg_param == 0.0:
+        beta = polish_logistic(data, features, label, beta)
+    return LogisticFit(model, features, beta[0], beta[1:].tolist())
 
 
-def logistic_stage(model: PipelineModel) -> LogisticRegressionModel:
-    return model.stages[-1]
+def logistic_stage(model) -> LogisticRegressionModel:
+    pipe = model.pipeline if isinstance(model, LogisticFit) else model
+    return pipe.stages[-1]
 
 
-def logistic_terms(model: PipelineModel) -> DataFrame:
+def logistic_terms(model: LogisticFit) -> DataFrame:
     """position, term, coefficient: 0 is the intercept, then the features in vector order."""
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.getActiveSession()
-    lr = logistic_stage(model)
-    names = model.stages[0].getInputCols()
-    rows = [(0, "intercept", float(lr.intercept))] + [
-        (i + 1, n, float(c)) for i, (n, c) in enumerate(zip(names, lr.coefficients.toArray()))]
-    return spark.createDataFrame(rows, "position int, term string, coefficient double")
+    rows = [(0, "intercept", model.intercept)] + [
+        (i + 1, n, c) for i, (n, c) in enumerate(zip(model.features, model.coefficients))]
+    return SparkSession.getActiveSession().createDataFrame(rows, "position int, term string, coefficient double")
 
 
-def logistic_history(model: PipelineModel) -> DataFrame:
+def logistic_history(model) -> DataFrame:
     """iteration (0 is the starting point) and objective, the mean negative log-likelihood."""
     from pyspark.sql import SparkSession
 
@@ -79,13 +149,12 @@ def logistic_history(model: PipelineModel) -> DataFrame:
         [(i, float(v)) for i, v in enumerate(hist)], "iteration int, objective double")
 
 
-def score_logistic(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Input columns plus margin, probability (of class 1) and prediction (1.0 above 0.5)."""
-    out = model.transform(df)
-    raw = vector_to_array(F.col("rawPrediction"))
-    prob = vector_to_array(F.col("probability"))
-    return out.select(*df.columns, raw[1].alias("margin"), prob[1].alias("probability"),
-                      F.col("prediction").alias("prediction"))
+def score_logistic(model: LogisticFit, df: DataFrame) -> DataFrame:
+    """Input columns plus margin, probability (of class 1) and prediction (1.0 above 0.5),
+    computed with built-in expressions from the polished coefficients."""
+    scored = df.select("*", model.margin().alias("margin"))
+    scored = scored.select("*", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))).alias("probability"))
+    return scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
 
 
 def fit_forest(df: DataFrame, num_trees: int = 10, seed: int = DEFAULT_FOREST_SEED,
@@ -140,8 +209,10 @@ def score_forest(model, df: DataFrame, features: Sequence[str] | None = None) ->
                       prob[1].alias("probability"), F.col("prediction").alias("prediction"))
 
 
-def score(model: PipelineModel, df: DataFrame) -> DataFrame:
+def score(model, df: DataFrame) -> DataFrame:
     """Input columns plus probability and prediction, for either model type."""
+    if isinstance(model, LogisticFit):
+        return score_logistic(model, df).drop("margin")
     out = model.transform(df)
     return out.select(*df.columns, vector_to_array(F.col("probability"))[1].alias("probability"),
                       F.col("prediction").alias("prediction"))

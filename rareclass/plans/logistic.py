@@ -107,6 +107,6 @@ def feature_selection_then_fit(spark: SparkSession, data_dir: str, top: int = 13
         model = MD.fit_logistic(drop_incomplete(train, feats), feats)
     finally:
         train.unpersist()
-    coef = dict(zip(feats, MD.logistic_stage(model).coefficients.toArray().tolist()))
+    coef = dict(zip(model.features, model.coefficients))
     return spark.createDataFrame([(int(r["rank"]), r["feature"], r["separation"], float(coef[r["feature"]])) for r in chosen],
                                  "rank int, feature string, separation double, coefficient double")

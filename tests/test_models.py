@@ -33,6 +33,18 @@ def test_logistic_fit_is_the_exact_optimum(spark, sf001):
         assert abs(g - w) <= max(1e-4 * abs(w), 1e-6)
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0001"])
+def test_polished_fit_on_train_sides(spark, request, folder):
+    # the train side of the odd tables is where the optimiser's own stopping rule falls short
+    d = request.getfixturevalue(folder)
+    train, _ = train_test(spark, d)
+    rows = train.select(*SELECTED_FEATURES, "Class").toPandas()
+    want = _newton(rows[SELECTED_FEATURES].to_numpy(), rows["Class"].to_numpy().astype(float))
+    fit = MD.fit_logistic(train)
+    for g, w in zip([fit.intercept, *fit.coefficients], want):
+        assert abs(g - w) <= max(1e-6 * abs(w), 1e-8)
+
+
 def test_logistic_history_laws(spark, sf001):
     h = [r["objective"] for r in logistic.logistic_history(spark, sf001).orderBy("iteration").collect()]
     assert 2 <= len(h) <= 101
