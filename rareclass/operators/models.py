@@ -16,7 +16,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,24 +63,36 @@ class LogisticFit:
 
 
 def _newton_pass(df: DataFrame, features: Sequence[str], label: str, beta: np.ndarray):
-    """Mean loss, gradient and Hessian of the logistic log-likelihood at ``beta``, in one aggregate."""
-    x = [F.lit(1.0)] + [F.col(f) for f in features]
-    m = reduce(lambda a, b: a + b, [F.lit(float(b_)) * xi for b_, xi in zip(beta, x)])
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-    w = p * (F.lit(1.0) - p)
-    y = F.col(label).cast("double")
-    loss = F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m))) - y * m  # stable log(1 + e^m) - y m
-    k = len(x)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(loss).alias("loss")]
-    aggs += [F.sum((y - p) * x[i]).alias(f"g{i}") for i in range(k)]
-    aggs += [F.sum(w * x[i] * x[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
-    r = df.agg(*aggs).first()
-    g = np.array([r[f"g{i}"] for i in range(k)])
-    h = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            h[i, j] = h[j, i] = r[f"h{i}_{j}"]
-    return r["loss"] / r["n"], g, h
+    """Mean loss, gradient and Hessian of the logistic log-likelihood at ``beta``.
+
+    Each task reduces its rows with numpy to one vector (count, loss, gradient, Hessian;
+    (k+1)^2 + k + 3 numbers) and Spark sums the per-task vectors. The coefficients travel
+    with the function, so repeated passes reuse the same plan instead of generating and
+    compiling new code for every new set of coefficients.
+    """
+    cols, y_col, b = list(features), label, np.asarray(beta, dtype=float).copy()
+    k = len(cols) + 1
+
+    def reduce_part(batches):
+        import numpy as np_
+        import pandas as pd_
+
+        tot = np_.zeros(2 + k + k * k)
+        for pdf in batches:
+            x = np_.c_[np_.ones(len(pdf)), pdf[cols].to_numpy(dtype=float)]
+            y = pdf[y_col].to_numpy(dtype=float)
+            m = x @ b
+            p = 1.0 / (1.0 + np_.exp(-m))
+            loss = np_.sum(np_.maximum(m, 0.0) + np_.log1p(np_.exp(-np_.abs(m))) - y * m)
+            hess = (x * (p * (1.0 - p))[:, None]).T @ x
+            tot += np_.r_[len(pdf), loss, x.T @ (y - p), hess.ravel()]
+        yield pd_.DataFrame({"v": [tot.tolist()]})
+
+    parts = df.select(*cols, F.col(label).cast("double").alias(label)).mapInPandas(reduce_part, "v array<double>")
+    total = parts.select(array_to_vector("v").alias("v")).agg(Summarizer.sum(F.col("v")).alias("s")).first()["s"]
+    t = total.toArray()
+    n, loss, g, h = t[0], t[1], t[2:2 + k], t[2 + k:].reshape(k, k)
+    return loss / n, g, h
 
 
 def polish_logistic(df: DataFrame, features: Sequence[str], label: str, beta: np.ndarray, steps: int = 2) -> np.ndarray:
