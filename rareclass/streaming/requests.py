@@ -60,7 +60,7 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = ensure_tuned_model(spark, data_dir)
     base = job_dir(spark, data_dir, "stream")
     # the table may be one Parquet file or a folder of them; a glob names either as a stream source
-    source = table_path(data_dir, "score_requests").replace(".parquet", "[.]parquet")
+    source = table_path(data_dir, "score_requests")[: -len(".parquet")] + "[.]parquet"
     q = start_request_scoring(spark, source, model_path,
                               f"{base}/answers", f"{base}/checkpoint", files_per_batch=1)
     q.awaitTermination()
