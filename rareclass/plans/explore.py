@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rareclass.operators import distribution as D
 from rareclass.operators import profile as PR
 from rareclass.plans.common import history, sql_present
-from rareclass.schema import PCA_FEATURES, TXN_COLUMNS
+from rareclass.schema import PCA_FEATURES, PROFILE_COLUMNS, TXN_COLUMNS
 
 _V = PCA_FEATURES
 
@@ -93,6 +93,34 @@ FROM a
 """
 
 
+COLUMN_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column, CAST(count(x) AS BIGINT) AS n, avg(x) AS mean, stddev_samp(x) AS stddev, "
+    f"min(x) AS min, max(x) AS max FROM (SELECT CAST({c} AS DOUBLE) AS x FROM card_txns)"
+    for c in PROFILE_COLUMNS)
+
+QUARTILES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column, CAST(count(x) AS BIGINT) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min, "
+    f"quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max "
+    f"FROM (SELECT CAST({c} AS DOUBLE) AS x FROM card_txns) WHERE {sql_present('x')}"
+    for c in PROFILE_COLUMNS)
+
+TREND_BAND_SQL = """
+WITH s AS (
+  SELECT Class, count(*) AS n, avg(Time) AS xbar, min(Time) AS xmin, max(Time) AS xmax,
+         regr_sxx(Amount, Time) AS sxx, regr_syy(Amount, Time) AS syy, regr_sxy(Amount, Time) AS sxy, avg(Amount) AS ybar
+  FROM card_txns WHERE Class IN (0, 1) AND """ + sql_present("Time") + " AND " + sql_present("Amount") + """
+  GROUP BY Class),
+f AS (SELECT *, sxy / sxx AS slope, ybar - sxy / sxx * xbar AS icpt,
+             sqrt(greatest(0.0, (syy - sxy * sxy / sxx) / (n - 2))) AS sd
+      FROM s WHERE n >= 3 AND sxx > 0),
+g AS (SELECT f.*, CAST(j AS INTEGER) AS point, xmin + j * (xmax - xmin) / 99 AS x FROM f, range(0, 100) t(j))
+SELECT Class, point, x, icpt + slope * x AS fit,
+       icpt + slope * x - 1.96 * sd * sqrt(1.0 / n + (x - xbar) * (x - xbar) / sxx) AS lower,
+       icpt + slope * x + 1.96 * sd * sqrt(1.0 / n + (x - xbar) * (x - xbar) / sxx) AS upper
+FROM g
+"""
+
+
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min and max of the 31 transaction columns."""
     return PR.describe(history(spark, data_dir))

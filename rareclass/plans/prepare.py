@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rareclass.operators import prepare as P
 from rareclass.operators import split as S
 from rareclass.operators.profile import describe
-from rareclass.plans.common import history, sql_present
+from rareclass.plans.common import SPLIT_DRAW_SQL, history, sql_present
 from rareclass.schema import KEY, LABEL, SELECTED_FEATURES, TIME, TXN_COLUMNS, TXN_DDL
 from rareclass.sources.tables import read_parquet, write_stage
 from rareclass.workspace import job_dir
@@ -44,6 +44,11 @@ SPLIT_BALANCE_SQL = f"""
 SELECT split, Class, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT txn_id) AS BIGINT) AS txns
 FROM ({STRATIFIED_SIDES_SQL}) s GROUP BY split, Class
 """
+SPLIT_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT split, '{c}' AS column, CAST(count(x) AS BIGINT) AS n, avg(x) AS mean, stddev_samp(x) AS stddev, "
+    f"min(x) AS min, max(x) AS max FROM (SELECT CASE WHEN {SPLIT_DRAW_SQL} < 0.7 THEN 'train' ELSE 'test' END AS split, "
+    f"CAST({c} AS DOUBLE) AS x FROM card_txns WHERE Class IN (0, 1)) GROUP BY split"
+    for c in ("V1", "Class"))
 COMPLETE_FEATURE_ROWS_SQL = (f"SELECT txn_id, Class, [{_SEL}]::DOUBLE[] AS features FROM card_txns WHERE {_SEL_COMPLETE}")
 FEATURE_TABLE_SQL = (f"SELECT txn_id, Time, {_SEL}, Class, [{_SEL}]::DOUBLE[] AS Features FROM card_txns "
                      f"WHERE {_SEL_COMPLETE}")

@@ -37,10 +37,15 @@ CASES = [
     (explore.class_scatter_grid, explore.CLASS_SCATTER_SQL),
     (explore.class_histogram, explore.CLASS_HISTOGRAM_SQL),
     (explore.feature_separation, explore.FEATURE_SEPARATION_SQL),
+    (explore.describe_columns, explore.COLUMN_SUMMARY_SQL),
+    (explore.quartile_summary, explore.QUARTILES_SQL),
+    (explore.trend_band, explore.TREND_BAND_SQL),
+    (prepare.split_describe, prepare.SPLIT_SUMMARY_SQL),
 ]
 
 # order-dependent sums (trend moments, areas) agree to rounding, not bit for bit
-LOOSE = {"class_trend": 1e-7, "area_under_roc": 1e-9, "area_under_pr": 1e-9, "feature_separation": 1e-9,
+LOOSE = {"class_trend": 1e-7, "trend_band": 1e-7, "describe_columns": 1e-9, "quartile_summary": 1e-9,
+         "split_describe": 1e-9, "area_under_roc": 1e-9, "area_under_pr": 1e-9, "feature_separation": 1e-9,
          "class_rollup": 1e-9, "class_histogram": 1e-9, "pr_curve": 1e-9, "roc_curve": 1e-9}
 
 
