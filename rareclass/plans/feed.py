@@ -16,6 +16,32 @@ from rareclass.sources.tables import read_table, write_stage
 from rareclass.workspace import job_dir
 
 
+# Quarantine rules in SQL: fields are split on commas after dropping a trailing carriage
+# return, then stripped of spaces and one pair of double quotes.
+_STRIP_SQL = "trim(regexp_replace(trim(x), '^\"(.*)\"$', '\\1'))"
+_WHOLE_SQL = "regexp_full_match({v}, '[+-]?[0-9]+') AND TRY_CAST({v} AS BIGINT) IS NOT NULL"
+_DEC_SQL = ("regexp_full_match({v}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            "AND isfinite(TRY_CAST({v} AS DOUBLE))")
+QUARANTINE_SQL = f"""
+WITH l AS (SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM feed_lines),
+h AS (SELECT file_name, regexp_replace(text, '^' || chr(65279), '') AS header FROM l WHERE line_no = 1),
+d AS (SELECT l.file_name, l.line_no, l.line,
+             list_transform(string_split(l.text, ','), lambda x: {_STRIP_SQL}) AS f
+      FROM l LEFT JOIN h ON l.file_name = h.file_name
+      WHERE l.line_no <> 1 AND trim(l.text) <> ''
+        AND NOT coalesce(regexp_replace(l.text, '^' || chr(65279), '') = h.header, false)),
+r AS (SELECT file_name, line_no, line,
+        CASE WHEN len(f) <> 33 THEN 'field_count'
+             WHEN f[1] = '' THEN 'missing_txn_id'
+             WHEN NOT coalesce({_WHOLE_SQL.format(v="f[1]")}, false)
+               OR NOT (f[2] = '' OR coalesce({_WHOLE_SQL.format(v="f[2]")}, false))
+               OR NOT list_bool_and(list_transform(f[3:32], lambda x: x = '' OR coalesce({_DEC_SQL.format(v="x")}, false)))
+               OR f[33] NOT IN ('', '0', '1') THEN 'bad_value' END AS reason
+      FROM d)
+SELECT file_name, line_no, reason, line FROM r WHERE reason IS NOT NULL
+"""
+
+
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED)
 

@@ -10,6 +10,22 @@ from rareclass.plans.common import REQUESTS
 from rareclass.sources.tables import read_table
 
 
+# A request field is valid when, trimmed, it is a finite plain decimal number.
+_FIELD_OK_SQL = ("coalesce(regexp_full_match(trim(x), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                 "AND isfinite(TRY_CAST(trim(x) AS DOUBLE)), false)")
+REQUEST_OUTCOMES_SQL = f"""
+WITH d AS (SELECT DISTINCT request_id, feature FROM score_requests),
+e AS (SELECT request_id,
+        CASE WHEN feature IS NULL THEN 'null_request'
+             WHEN len(string_split(feature, ',')) < 13 THEN 'too_few_fields'
+             WHEN NOT list_bool_and(list_transform(string_split(feature, ',')[1:13], lambda x: {_FIELD_OK_SQL})) THEN 'bad_number'
+             ELSE 'ok' END AS outcome
+      FROM d)
+SELECT outcome, CAST(count(*) AS BIGINT) AS requests, count(*) / (SELECT count(*) FROM e) AS share
+FROM e GROUP BY outcome
+"""
+
+
 def requests_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REQUESTS)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rareclass.plans import evaluate, explore, prepare
+from rareclass.plans import evaluate, explore, feed, prepare, requests
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -41,6 +41,8 @@ CASES = [
     (explore.quartile_summary, explore.QUARTILES_SQL),
     (explore.trend_band, explore.TREND_BAND_SQL),
     (prepare.split_describe, prepare.SPLIT_SUMMARY_SQL),
+    (requests.request_error_summary, requests.REQUEST_OUTCOMES_SQL),
+    (feed.feed_validate_quarantine, feed.QUARANTINE_SQL),
 ]
 
 # order-dependent sums (trend moments, areas) agree to rounding, not bit for bit
