@@ -42,7 +42,8 @@ def _stable_input(df: DataFrame, key: str | None) -> DataFrame:
     how the input happened to be partitioned."""
     if key is None or key not in df.columns:
         return df
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+            df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(n, key).sortWithinPartitions(key, *[c for c in df.columns if c != key])
 
 
@@ -187,7 +188,11 @@ def fit_forest(df: DataFrame, num_trees: int = 10, seed: int = DEFAULT_FOREST_SE
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=FEATURES_VEC), rf])
     cols = ([key] if key and key in df.columns else []) + list(features)
     data = df.select(*cols, F.col(label).cast("double").alias(label))
-    return pipe.fit(_stable_input(data, key) if repeatable else data)
+    # a small input read from few files would leave most cores idle in every tree-level
+    # pass; spread it out (deterministically, by key) when it has fewer partitions than
+    # the cluster runs at once. Large inputs already have many partitions and are not moved.
+    few = data.rdd.getNumPartitions() < data.sparkSession.sparkContext.defaultParallelism
+    return pipe.fit(_stable_input(data, key) if repeatable or few else data)
 
 
 def forest_stage(model) -> RandomForestClassificationModel:
