@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rareclass.operators import profile as PR
 from rareclass.operators.prepare import complete_condition, drop_incomplete, with_flag
 from rareclass.plans.common import FEED, history
-from rareclass.schema import KEY, TXN_COLUMNS
+from rareclass.schema import KEY, TXN_COLUMNS, TXN_TYPES
 from rareclass.sources import feed as FD
 from rareclass.sources import store
 from rareclass.sources.tables import read_table, write_stage
@@ -42,6 +42,30 @@ SELECT file_name, line_no, reason, line FROM r WHERE reason IS NOT NULL
 """
 
 
+_DATA_LINES_SQL = f"""
+WITH l AS (SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM feed_lines),
+h AS (SELECT file_name, regexp_replace(text, '^' || chr(65279), '') AS header FROM l WHERE line_no = 1),
+d AS (SELECT list_transform(string_split(l.text, ','), lambda x: {_STRIP_SQL}) AS f
+      FROM l LEFT JOIN h ON l.file_name = h.file_name
+      WHERE l.line_no <> 1 AND trim(l.text) <> ''
+        AND NOT coalesce(regexp_replace(l.text, '^' || chr(65279), '') = h.header, false))
+"""
+
+
+def _typed_sql(i: int, name: str, type_: str) -> str:
+    v = f"f[{i + 1}]"
+    if type_ == "double":
+        pattern, cast = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?", "DOUBLE"
+    else:
+        pattern, cast = "[+-]?[0-9]+", "INTEGER" if type_ == "int" else "BIGINT"
+    return f"CASE WHEN regexp_full_match({v}, '{pattern}') THEN TRY_CAST({v} AS {cast}) END AS {name}"
+
+
+DECLARED_ROWS_SQL = (_DATA_LINES_SQL + "SELECT "
+                     + ", ".join(_typed_sql(i, c, t) for i, (c, t) in enumerate(TXN_TYPES)) + " FROM d")
+LABELLED_ROWS_SQL = f"SELECT *, Class = 1 AS Fraud FROM ({DECLARED_ROWS_SQL})"
+
+
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED)
 

@@ -43,6 +43,8 @@ CASES = [
     (prepare.split_describe, prepare.SPLIT_SUMMARY_SQL),
     (requests.request_error_summary, requests.REQUEST_OUTCOMES_SQL),
     (feed.feed_validate_quarantine, feed.QUARANTINE_SQL),
+    (feed.csv_scan_declared, feed.DECLARED_ROWS_SQL),
+    (feed.explore_and_label, feed.LABELLED_ROWS_SQL),
 ]
 
 # order-dependent sums (trend moments, areas) agree to rounding, not bit for bit
