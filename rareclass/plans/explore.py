@@ -75,6 +75,30 @@ SELECT g.feature, g.Class, CAST(g.bin AS INTEGER) AS bin,
 FROM g LEFT JOIN b ON g.feature = b.feature AND g.Class = b.Class AND g.bin = b.bin
 """
 
+MARGINAL_HISTOGRAM_SQL = """
+WITH v AS (
+  SELECT Class, f.feature, f.value FROM card_txns,
+  LATERAL (SELECT unnest(['Time', 'Amount']) AS feature, unnest([Time, Amount]) AS value) f
+  WHERE Class IN (0, 1) AND """ + sql_present("f.value") + """),
+s AS (SELECT feature, Class, count(*) AS m, min(value) AS lo, max(value) AS hi,
+             quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr FROM v GROUP BY ALL),
+k AS (SELECT *, CAST(greatest(1, least(50,
+        CASE WHEN m < 2 THEN 1
+             WHEN 2 * iqr * pow(m, -1.0 / 3) = 0 THEN floor(sqrt(m))
+             ELSE ceil((hi - lo) / (2 * iqr * pow(m, -1.0 / 3))) END)) AS INTEGER) AS k FROM s),
+b AS (SELECT v.feature, v.Class,
+        CASE WHEN k.hi > k.lo THEN least(CAST(floor((v.value - k.lo) / (k.hi - k.lo) * k.k) AS INTEGER), k.k - 1) ELSE 0 END AS bin,
+        count(*) AS n
+      FROM v JOIN k USING (feature, Class) GROUP BY ALL),
+g AS (SELECT feature, Class, m, lo, hi, k, unnest(range(0, CASE WHEN hi > lo THEN k ELSE 1 END)) AS bin FROM k)
+SELECT g.feature, g.Class, g.k AS bins, CAST(g.bin AS INTEGER) AS bin,
+  g.lo + g.bin * (g.hi - g.lo) / g.k AS bin_lo, g.lo + (g.bin + 1) * (g.hi - g.lo) / g.k AS bin_hi,
+  CAST(coalesce(b.n, 0) AS BIGINT) AS n,
+  CASE WHEN (g.lo + (g.bin + 1) * (g.hi - g.lo) / g.k) - (g.lo + g.bin * (g.hi - g.lo) / g.k) > 0
+       THEN coalesce(b.n, 0) / (g.m * ((g.lo + (g.bin + 1) * (g.hi - g.lo) / g.k) - (g.lo + g.bin * (g.hi - g.lo) / g.k))) END AS density
+FROM g LEFT JOIN b ON g.feature = b.feature AND g.Class = b.Class AND g.bin = b.bin
+"""
+
 FEATURE_SEPARATION_SQL = """
 WITH v AS (
   SELECT Class, f.feature, f.ord, f.value FROM card_txns,

@@ -40,6 +40,7 @@ CASES = [
     (explore.describe_columns, explore.COLUMN_SUMMARY_SQL),
     (explore.quartile_summary, explore.QUARTILES_SQL),
     (explore.trend_band, explore.TREND_BAND_SQL),
+    (explore.marginal_histogram, explore.MARGINAL_HISTOGRAM_SQL),
     (prepare.split_describe, prepare.SPLIT_SUMMARY_SQL),
     (requests.request_error_summary, requests.REQUEST_OUTCOMES_SQL),
     (feed.feed_validate_quarantine, feed.QUARANTINE_SQL),
@@ -48,7 +49,7 @@ CASES = [
 ]
 
 # order-dependent sums (trend moments, areas) agree to rounding, not bit for bit
-LOOSE = {"class_trend": 1e-7, "trend_band": 1e-7, "describe_columns": 1e-9, "quartile_summary": 1e-9,
+LOOSE = {"class_trend": 1e-7, "trend_band": 1e-7, "marginal_histogram": 1e-9, "describe_columns": 1e-9, "quartile_summary": 1e-9,
          "split_describe": 1e-9, "area_under_roc": 1e-9, "area_under_pr": 1e-9, "feature_separation": 1e-9,
          "class_rollup": 1e-9, "class_histogram": 1e-9, "pr_curve": 1e-9, "roc_curve": 1e-9}
 
