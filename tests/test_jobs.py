@@ -93,3 +93,17 @@ def test_exact_split_counts(spark, sf001):
     d = h.where(F.col("Class").isin(0, 1)).groupBy("Class").agg(F.count_distinct("txn_id").alias("d"))
     for r in got.join(d, "Class").collect():
         assert r["t"] == int(r["d"] * 7 // 10 + (1 if (r["d"] * 7) % 10 >= 5 else 0))
+
+
+def test_keyless_split_keeps_copies_together(spark):
+    from rareclass.operators.split import random_split
+
+    rows = [(float(i % 17), i % 2) for i in range(400)] * 2  # every row delivered twice
+    df = spark.createDataFrame(rows, "x double, Class int")
+    a = random_split(df.repartition(3), key=None).collect()
+    b = random_split(df.repartition(9), key=None).collect()
+    sides = {}
+    for r in a:
+        sides.setdefault((r["x"], r["Class"]), set()).add(r["split"])
+    assert all(len(s) == 1 for s in sides.values())
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
