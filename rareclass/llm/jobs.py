@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareclass.llm import bpe, simhash, toxicity
+from rareclass.llm import bpe, packing, pages, simhash, toxicity
 from rareclass.workspace import table_path
 
 
@@ -46,6 +46,16 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_text(_table(spark, data_dir, "pages"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token pieces, packed into sequences of 1024 tokens."""
+    return pack(spark, _table(spark, data_dir, "documents"), data_dir)
+
+
 def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't predict to be toxic."""
     return docs.where(toxicity_model(spark, data_dir).score("text") < 0.5)
@@ -56,3 +66,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
     others = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti")
+
+
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Pack documents into sequences of 1024 tokens; each document ends with token 2."""
+    return packing.pack_documents(docs, vocabulary(), end_id=2, capacity=1024)
