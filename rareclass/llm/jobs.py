@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareclass.llm import bpe, packing, pages, simhash, toxicity
+from rareclass.llm import bpe, packing, pages, simhash, substrings, suffixes, toxicity
 from rareclass.workspace import table_path
 
 
@@ -31,6 +31,20 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, how many stand in passages of earlier documents, and a digest of the others."""
+    kept = substrings.remove_passages(_table(spark, data_dir, "documents"), width=13)
+    return kept.select("doc_id", F.col("kept.units").alias("n_words"), F.col("kept.removed").alias("n_removed"),
+                       F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document, how many stand in strings that occur earlier, and a digest of the others."""
+    kept = suffixes.remove_repeated_bytes(_table(spark, data_dir, "documents"), width=100)
+    return kept.select("doc_id", F.col("kept.units").alias("n_bytes"), F.col("kept.removed").alias("n_removed"),
+                       F.col("kept.spans").alias("n_spans"), F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model learnt from the labels that aren't held out."""
     labels = _table(spark, data_dir, "labels").where(~toxicity.held_out("doc_id"))
@@ -68,6 +82,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     return docs.join(others, "doc_id", "left_anti")
 
 
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without the passages that documents with smaller ids hold.
+
+    A text that loses nothing stays as it is; documents of which nothing is left go.
+    """
+    kept = substrings.remove_passages(docs, width=13)
+    changed = F.col("kept.removed") > 0
+    text = F.when(changed, F.decode("kept.text", F.lit("UTF-8"))).otherwise(F.col("text"))
+    rest = kept.where(~changed | (F.col("kept.removed") < F.col("kept.units"))).withColumn("text", text)
+    if "n_chars" in docs.columns:
+        length = F.when(changed, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+        rest = rest.withColumn("n_chars", length)
+    return rest.select(*docs.columns)
+
+
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack documents into sequences of 1024 tokens; each document ends with token 2."""
     return packing.pack_documents(docs, vocabulary(), end_id=2, capacity=1024)
