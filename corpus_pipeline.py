@@ -17,6 +17,7 @@ from rareclass.workspace import shared_dir, table_path
 STAGES = [
     ("toxicity", jobs.keep_civil),
     ("simhash", jobs.keep_one_of_each_group),
+    ("passages", jobs.drop_repeated_passages),
 ]
 
 
