@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareclass.llm import bpe, packing, pages, simhash, substrings, suffixes, toxicity
+from rareclass.llm import benchmarks, bpe, packing, pages, quality, simhash, substrings, suffixes, toxicity
 from rareclass.workspace import table_path
 
 
@@ -38,6 +38,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.sha2("kept.text", 256).alias("kept_sha256"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score and class of every document; ``held_out`` marks those whose labels weren't learnt from."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").where(~toxicity.held_out("doc_id"))
+    model = quality.fit_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    return (docs.select("doc_id", toxicity.held_out("doc_id").alias("held_out"), model.score(docs).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents contain, with the share of each item's shingles found there."""
+    return benchmarks.leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), size=5, least=0.8)
+
+
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document, how many stand in strings that occur earlier, and a digest of the others."""
     kept = suffixes.remove_repeated_bytes(_table(spark, data_dir, "documents"), width=100)
@@ -97,6 +111,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     return rest.select(*docs.columns)
 
 
+def keep_free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that contain no benchmark item."""
+    return benchmarks.without_leaks(docs, _table(spark, data_dir, "benchmark"), size=5, least=0.8)
+
+
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack documents into sequences of 1024 tokens; each document ends with token 2."""
     return packing.pack_documents(docs, vocabulary(), end_id=2, capacity=1024)
