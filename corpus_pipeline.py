@@ -18,6 +18,8 @@ STAGES = [
     ("toxicity", jobs.keep_civil),
     ("simhash", jobs.keep_one_of_each_group),
     ("passages", jobs.drop_repeated_passages),
+    ("benchmarks", jobs.keep_free_of_benchmarks),
+    ("packing", jobs.pack),
 ]
 
 
