@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareclass.llm import benchmarks, bpe, packing, pages, quality, simhash, substrings, suffixes, toxicity
+from rareclass.llm import benchmarks, bpe, packing, pages, quality, simhash, substrings, suffixes, toxicity, vectors
 from rareclass.workspace import table_path
 
 
@@ -26,6 +26,11 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.count_tokens(_table(spark, data_dir, "documents"), vocabulary(), limit=1024)
 
 
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, near-duplicate group and survival of every embedding."""
+    return vectors.near_vectors(_table(spark, data_dir, "embeddings"), least=0.9)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
@@ -103,7 +108,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     """
     kept = substrings.remove_passages(docs, width=13)
     changed = F.col("kept.removed") > 0
-    text = F.when(changed, F.decode("kept.text", F.lit("UTF-8"))).otherwise(F.col("text"))
+    text = F.when(changed, F.decode("kept.text", "UTF-8")).otherwise(F.col("text"))
     rest = kept.where(~changed | (F.col("kept.removed") < F.col("kept.units"))).withColumn("text", text)
     if "n_chars" in docs.columns:
         length = F.when(changed, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
