@@ -78,7 +78,7 @@ def test_vector_links_match_brute_force(spark):
     got = vectors.near_vectors(table).toPandas().set_index("vec_id")
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     near = (unit @ unit.T >= 0.9).sum(axis=1) - 1
-    found = got["n_links"].loc[:299].reindex(range(300)).to_numpy()
+    found = got["n_links"].reindex(range(300)).to_numpy()
     assert (found <= near).all() and found.sum() >= 0.9 * near.sum()
     assert (got["component_id"].loc[range(200, 220)] == 1).all() and got["component_id"].loc[range(100, 160)].eq(0).all()
     assert (got["n_links"].loc[range(1000, 1006)] == 0).all() and got["kept"].loc[range(1000, 1006)].all()
