@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optionally signed ASCII digits.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 # Optionally signed decimal with optional fraction and exponent: 1, -1.5, .5, 1., 1e-05, +2.0E3.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -23,7 +23,7 @@ def _col(c) -> Column:
 def strip_field(c) -> Column:
     """Trim surrounding spaces and one pair of surrounding double quotes, then spaces again."""
     trimmed = F.trim(_col(c))
-    unquoted = F.regexp_replace(trimmed, r'^"(.*)"$', "$1")
+    unquoted = F.regexp_replace(trimmed, r'^"(.*)"\z', "$1")
     return F.trim(unquoted)
 
 

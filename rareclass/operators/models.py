@@ -31,20 +31,28 @@ DEFAULT_FOREST_SEED = 42
 FOREST_PARAMS = dict(maxDepth=5, maxBins=32, impurity="gini", bootstrap=True, featureSubsetStrategy="sqrt")
 
 
-def _check_classes(df: DataFrame, label: str) -> None:
+def _check_classes(df: DataFrame, label: str) -> int:
+    """Number of training rows; raises ValueError unless both classes are among them."""
     row = df.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).first()
     if not row["p"] or not row["n"]:
         raise ValueError(f"training rows need both classes; got {row['p'] or 0} positives and {row['n'] or 0} negatives")
+    return row["p"] + row["n"]
 
 
-def _stable_input(df: DataFrame, key: str | None) -> DataFrame:
-    """Hash-partition by key and sort within partitions, so a seeded fit does not depend on
-    how the input happened to be partitioned."""
-    if key is None or key not in df.columns:
-        return df
-    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-            df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(n, key).sortWithinPartitions(key, *[c for c in df.columns if c != key])
+def _fixed_layout(df: DataFrame, rows: int, rows_per_partition: int) -> DataFrame:
+    """``df`` in partitions and an order that depend on its rows alone.
+
+    Seeded sampling goes by partition and position, so this makes a fit repeatable on any
+    cluster. Equal rows are counted first and dealt out again in chunks, which spreads the
+    copies of one row over several partitions.
+    """
+    cols, chunk = df.columns, 1000
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    chunks = counted.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk))))
+    left = F.least(F.lit(chunk), F.col("_copies") - F.col("_chunk") * chunk)
+    return (chunks.repartition(max(8, -(-rows // rows_per_partition)), *cols, "_chunk")
+            .sortWithinPartitions(*cols, "_chunk")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), left))).select(*cols))
 
 
 class LogisticFit:
@@ -173,26 +181,21 @@ def score_logistic(model: LogisticFit, df: DataFrame) -> DataFrame:
 
 def fit_forest(df: DataFrame, num_trees: int = 10, seed: int = DEFAULT_FOREST_SEED,
                features: Sequence[str] = SELECTED_FEATURES, label: str = LABEL,
-               key: str | None = KEY, repeatable: bool = False, **params) -> PipelineModel:
+               key: str | None = KEY, rows_per_partition: int = 50_000, **params) -> PipelineModel:
     """Random forest classifier (depth 5, 32 bins, Gini, bootstrap, sqrt features) with a fixed seed.
 
-    The same seed, rows and partitioning give the same trees. With ``repeatable`` the
-    rows are first hash-partitioned and sorted by ``key``, so the trees no longer depend
-    on how the input happens to be split into files and partitions, at the cost of one
-    shuffle of the training rows.
+    The same seed and rows give the same trees, whatever the input's files, the cluster's
+    size and the session's settings: the rows are first laid out in a fixed way, in
+    partitions of about ``rows_per_partition``.
     """
-    _check_classes(df, label)
+    rows = _check_classes(df, label)
     settings = dict(FOREST_PARAMS, **params)
     rf = RandomForestClassifier(featuresCol=FEATURES_VEC, labelCol=label, numTrees=int(num_trees),
                                 seed=int(seed), **settings)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=FEATURES_VEC), rf])
     cols = ([key] if key and key in df.columns else []) + list(features)
     data = df.select(*cols, F.col(label).cast("double").alias(label))
-    # a small input read from few files would leave most cores idle in every tree-level
-    # pass; spread it out (deterministically, by key) when it has fewer partitions than
-    # the cluster runs at once. Large inputs already have many partitions and are not moved.
-    few = data.rdd.getNumPartitions() < data.sparkSession.sparkContext.defaultParallelism
-    return pipe.fit(_stable_input(data, key) if repeatable or few else data)
+    return pipe.fit(_fixed_layout(data, rows, rows_per_partition))
 
 
 def forest_stage(model) -> RandomForestClassificationModel:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rareclass.operators import profile as PR
 from rareclass.operators.prepare import complete_condition, drop_incomplete, with_flag
 from rareclass.plans.common import FEED, history
-from rareclass.schema import KEY, TXN_COLUMNS, TXN_TYPES
+from rareclass.schema import KEY, TXN_COLUMNS, TXN_DDL, TXN_TYPES
 from rareclass.sources import feed as FD
 from rareclass.sources import store
 from rareclass.sources.tables import read_table, write_stage
@@ -113,15 +113,14 @@ def feed_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_feed(spark: SparkSession, base: DataFrame, lines: DataFrame, store_root: str,
                quarantine_path: str | None = None) -> DataFrame:
-    """Add valid feed rows whose txn_id is new to the history; return the current history.
+    """Add valid feed rows whose txn_id is new to the history ``base``; return the merged history.
 
-    The history lives in a versioned store: the first merge starts from ``base``, later
-    merges from the newest committed version. Of several valid lines with one txn_id,
-    the smallest (file_name, line_no) wins. Nothing is written when no txn_id is new,
-    so a rerun with the same files changes nothing; readers never see a partial version.
+    The store keeps only what deliveries added, one part for each, so no merge writes old
+    rows again. Of several valid lines with one txn_id, the smallest (file_name, line_no)
+    wins. Nothing is written when no txn_id is new, so a rerun with the same files changes
+    nothing. An added row gives way once ``base`` itself holds its txn_id.
     """
-    current = store.read_current(spark, store_root)
-    hist = current if current is not None else base.select(*TXN_COLUMNS)
+    hist = base.select(*TXN_COLUMNS)
     checked = FD.validated(lines)
     if quarantine_path:
         write_stage(checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line"),
@@ -130,19 +129,23 @@ def merge_feed(spark: SparkSession, base: DataFrame, lines: DataFrame, store_roo
     first = (valid.groupBy(KEY)
              .agg(F.min(F.struct("file_name", "line_no", *[c for c in TXN_COLUMNS if c != KEY])).alias("r"))
              .select(KEY, *[F.col(f"r.{c}").alias(c) for c in TXN_COLUMNS if c != KEY]))
-    # distinct first: copies of a key collapse map-side, so a key repeated across a third of
-    # the history never lands whole on one task of the anti-join
-    new = first.join(hist.select(KEY).distinct(), KEY, "left_anti").select(*TXN_COLUMNS).cache()
+
+    def unknown(rows: DataFrame, known: DataFrame) -> DataFrame:
+        # only the few ids that both sides hold leave the large one
+        shared = known.select(KEY).join(rows.select(KEY), KEY, "left_semi").distinct()
+        return rows.join(shared, KEY, "left_anti").select(*TXN_COLUMNS)
+
+    new = unknown(unknown(first, store.read_parts(spark, store_root, TXN_DDL)), hist).cache()
     try:
-        if current is None or new.limit(1).count() > 0:
-            store.commit_new_version(spark, store_root, hist.unionByName(new))
+        if new.count():
+            store.commit_part(spark, store_root, new)
     finally:
         new.unpersist()
-    return store.read_current(spark, store_root)
+    return hist.unionByName(unknown(store.read_parts(spark, store_root, TXN_DDL), hist))
 
 
 def feed_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled history after merging the delivered files' valid, new transactions."""
-    root = job_dir(spark, data_dir, "feed", "history")
+    root = job_dir(spark, data_dir, "feed", "added")
     return merge_feed(spark, history(spark, data_dir), feed_lines(spark, data_dir), root,
                       job_dir(spark, data_dir, "feed", "quarantine"))

@@ -11,6 +11,7 @@ from rareclass.operators.prepare import drop_incomplete
 from rareclass.plans.common import RUNS, history, model_input, train_test
 from rareclass.plans.logistic import evaluate_scored
 from rareclass.schema import KEY, LABEL, SELECTED_FEATURES
+from rareclass.sources.store import path_exists
 from rareclass.sources.tables import publish_table, read_table, write_stage
 from rareclass.workspace import job_dir
 
@@ -101,45 +102,32 @@ def forest_hypertune_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensure_tuned_model(spark: SparkSession, data_dir: str) -> str:
     """Path of the tuned forest, tuning and saving it first when none is stored."""
-    from pyspark.ml import PipelineModel
-
     path = model_path(spark, data_dir)
-    try:
-        PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, path):
         forest_hypertune_and_save(spark, data_dir)
     return path
 
 
-def _same_scores(before: DataFrame, after: DataFrame) -> dict:
-    """rows scored, and how many got the same probability and prediction both times.
-
-    Scores depend on the features only, so rows are matched as a multiset of
-    (features, probability, prediction): no row order or key is needed.
-    """
-    cols = [*SELECTED_FEATURES, "probability", "prediction"]
-    b = before.groupBy(*cols).agg(F.count(F.lit(1)).alias("nb"))
-    a = after.groupBy(*cols).agg(F.count(F.lit(1)).alias("na"))
-    j = b.join(a, [b[c].eqNullSafe(a[c]) for c in cols], "full")
-    r = j.agg(F.sum(F.coalesce("nb", F.lit(0))).alias("rows"),
-              F.sum(F.least(F.coalesce("nb", F.lit(0)), F.coalesce("na", F.lit(0)))).alias("equal")).first()
-    return {"rows": int(r["rows"] or 0), "equal": int(r["equal"] or 0)}
+def _same_scores(one, other, rows: DataFrame) -> dict:
+    """Rows scored, and how many get the same probability and prediction from both models."""
+    first = MD.score(one, rows).withColumnsRenamed({"probability": "first_probability", "prediction": "first_prediction"})
+    same = (F.col("probability").eqNullSafe(F.col("first_probability"))
+            & F.col("prediction").eqNullSafe(F.col("first_prediction")))
+    r = MD.score(other, first).agg(F.count(F.lit(1)).alias("rows"), F.count_if(same).alias("equal")).first()
+    return {"rows": r["rows"], "equal": r["equal"]}
 
 
 def _reload_check(spark: SparkSession, model, path: str, rows: DataFrame) -> dict:
-    return _same_scores(MD.score(model, rows), MD.score(MD.load_model(path), rows))
+    return _same_scores(model, MD.load_model(path), rows)
 
 
 def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the forest with its assembler (replacing the folder), reload it in a new session
+    """Save the forest with its assembler (replacing the folder), reload it
     and count complete rows that score identically before and after."""
     model = MD.fit_forest(model_input(spark, data_dir), NUM_TREES)
     path = job_dir(spark, data_dir, "models", "forest_saved")
     MD.save_model(model, path)
-    before = MD.score(model, _complete_rows(spark, data_dir))
-    fresh = spark.newSession()
-    after = MD.score(MD.load_model(path), _complete_rows(fresh, data_dir))
-    r = _same_scores(before, after)
+    r = _reload_check(spark, model, path, _complete_rows(spark, data_dir))
     return spark.createDataFrame([(r["rows"], r["equal"])], "rows bigint, equal bigint")
 
 
@@ -169,27 +157,36 @@ def _log_path(spark: SparkSession, data_dir: str) -> str:
     return job_dir(spark, data_dir, "tables", "experiment_log")
 
 
-LOG_SCHEMA = "run_id bigint, num_trees int, seed_used bigint, metric string, value double"
+LOG_SCHEMA = "run_id bigint, num_trees int, seed_used bigint, metric string, value double, data string"
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(path)
-    except Exception:
+    """Metrics logged so far; ``data`` tells which rows they were measured on."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
+
+
+def _data_mark(spark: SparkSession, data_dir: str) -> str:
+    """A fingerprint of the rows that experiments use, whatever their order."""
+    rows = model_input(spark, data_dir)
+    mark = F.xxhash64(*rows.columns)
+    total = rows.agg(F.count(F.lit(1)), F.sum(mark.cast("decimal(38,0)")), F.sum(F.abs(mark % 1_000_003))).first()
+    return "-".join(str(v) for v in total)
 
 
 def _experiment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every requested experiment once and append new runs' metrics to the log."""
+    """Run every requested experiment once for the current data and append new runs' metrics to the log."""
     runs = read_table(spark, data_dir, RUNS)
     path = _log_path(spark, data_dir)
-    log = _read_log(spark, path)
+    mark = _data_mark(spark, data_dir)
+    log = _read_log(spark, path).where(F.col("data") == mark)
     known = {(r["num_trees"], r["seed_used"]): (r["auroc"], r["aupr"]) for r in
              log.groupBy("num_trees", "seed_used").agg(
                  F.max(F.when(F.col("metric") == "auroc", F.col("value"))).alias("auroc"),
                  F.max(F.when(F.col("metric") == "aupr", F.col("value"))).alias("aupr")).collect()}
     train, test = train_test(spark, data_dir)
-    train = train.cache()
+    train = train.select(KEY, LABEL, *SELECTED_FEATURES).cache()
     try:
         result = T.run_experiments(spark, runs, train, test.select(KEY, LABEL, *SELECTED_FEATURES), done=known)
         result = result.checkpoint(eager=True)  # fits ran once; later steps reuse the rows
@@ -199,7 +196,8 @@ def _experiment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     new = (result.where(F.col("status") == "ok").join(logged, "run_id", "left_anti")
            .select("run_id", "num_trees", "seed_used",
                    F.inline(F.array(F.struct(F.lit("auroc").alias("metric"), F.col("auroc").alias("value")),
-                                    F.struct(F.lit("aupr").alias("metric"), F.col("aupr").alias("value"))))))
+                                    F.struct(F.lit("aupr").alias("metric"), F.col("aupr").alias("value")))))
+           .withColumn("data", F.lit(mark)))
     new = new.cache()
     if new.count():
         new.write.mode("append").parquet(path)
@@ -213,6 +211,7 @@ def forest_experiment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The experiment log after running the requests: one row per valid run and metric."""
+    """The log of the current data's experiments after running the requests: one row per valid run and metric."""
     _experiment_runs(spark, data_dir)
-    return _read_log(spark, _log_path(spark, data_dir)).select("run_id", "num_trees", "metric", "value")
+    log = _read_log(spark, _log_path(spark, data_dir)).where(F.col("data") == _data_mark(spark, data_dir))
+    return log.select("run_id", "num_trees", "metric", "value")

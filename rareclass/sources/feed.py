@@ -31,7 +31,7 @@ INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
 def _text(line: Column) -> Column:
     """The line without a trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _fields(text: Column) -> Column:
@@ -48,15 +48,14 @@ def headers(lines: DataFrame) -> DataFrame:
 def data_lines(lines: DataFrame) -> DataFrame:
     """The data lines: file_name, line_no, line, text (no CR) and fields (stripped).
 
-    Lines are joined to their file's header (one row per file) to drop repeated header
-    lines; the join is on the file name, which spreads evenly.
+    Repeated header lines are those that equal their file's header; the join is on file
+    name and text together, so the lines of a large file spread over many tasks.
     """
     hdr = headers(lines).select("file_name", "header_text")
     text = _text(F.col("line"))
     cmp = F.regexp_replace(text, f"^{_BOM}", "")
-    return (lines.join(hdr, "file_name", "left")
-            .where((F.col("line_no") != 1) & (F.trim(text) != "")
-                   & ~F.coalesce(cmp == F.col("header_text"), F.lit(False)))
+    return (lines.where((F.col("line_no") != 1) & (F.trim(text) != ""))
+            .withColumn("header_text", cmp).join(hdr, ["file_name", "header_text"], "left_anti")
             .select("file_name", "line_no", "line", text.alias("text"), _fields(text).alias("fields")))
 
 

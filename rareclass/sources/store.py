@@ -1,8 +1,8 @@
-"""A versioned Parquet store whose readers see one complete version or another.
+"""A Parquet store that grows by whole parts.
 
-Each write goes to a new version folder; only after Spark has committed it is a
-commit marker created. Readers take the newest committed version, so a reader never
-sees a half-written table, and an interrupted write is simply ignored. Paths go through
+Each write goes to a new part's folder; only after Spark has committed it is a
+commit marker created. Readers take all committed parts, so a reader never sees a
+half-written one, an interrupted write is simply ignored, and no part is written twice. Paths go through
 Hadoop's file system API, so the store works on any file system Spark can write to.
 """
 
@@ -19,38 +19,31 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root``, oldest first."""
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(st.getPath().suffix("/" + _MARKER)):
-                out.append(int(name[1:]))
-    return sorted(out)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``; storage errors are raised."""
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v{version:08d}"
+def committed_parts(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the committed parts under ``root``, oldest first."""
+    if not path_exists(spark, root):
+        return []
+    p, fs = _fs(spark, root)
+    parts = [st.getPath() for st in fs.listStatus(p) if st.isDirectory() and st.getPath().getName().startswith("part-")]
+    return sorted(str(part) for part in parts if fs.exists(part.suffix("/" + _MARKER)))
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version, or None when nothing was committed yet."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(version_path(root, versions[-1]))
+def read_parts(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of all committed parts, none if nothing was committed yet."""
+    parts = committed_parts(spark, root)
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
 
 
-def commit_new_version(spark: SparkSession, root: str, df: DataFrame) -> int:
-    """Write ``df`` as the next version and mark it committed; returns its number."""
-    versions = committed_versions(spark, root)
-    nxt = (versions[-1] + 1) if versions else 1
-    path = version_path(root, nxt)
+def commit_part(spark: SparkSession, root: str, df: DataFrame) -> str:
+    """Write ``df`` as the next part and mark it committed; returns its folder."""
+    path = f"{root.rstrip('/')}/part-{len(committed_parts(spark, root)) + 1:08d}"
     df.write.mode("overwrite").parquet(path)
     marker, fs = _fs(spark, path + "/" + _MARKER)
     fs.create(marker, True).close()
-    return nxt
+    return path

@@ -7,6 +7,7 @@ carry plain arrays so that any Parquet reader sees numbers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rareclass.schema import TXN_DDL
 from rareclass.workspace import table_path
@@ -18,11 +19,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a Parquet stage; with ``schema`` the stored schema must agree with it."""
-    reader = spark.read
+    """Read a Parquet stage by its stored schema; raises ValueError if that isn't ``schema``."""
+    df = spark.read.parquet(path)
     if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+        stored = [(f.name, f.dataType.simpleString()) for f in df.schema]
+        wanted = [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(schema)]
+        if stored != wanted:
+            odd = sorted(set(stored) ^ set(wanted)) or "their order"
+            raise ValueError(f"the columns stored in {path} are not the expected ones: {odd}")
+    return df
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -86,9 +86,34 @@ def test_merge_adds_each_new_transaction_once_and_reruns_add_nothing(spark, sf00
     assert_same_rows([tuple(r) for r in first], want, rel=0)
     again = feed.merge_feed(spark, hist, lines, root).collect()
     assert len(again) == len(first)
-    from rareclass.sources.store import committed_versions
-
-    assert committed_versions(spark, root) == [1]
+    from rareclass.sources.store import committed_parts
+
+    parts = committed_parts(spark, root)
+    assert len(parts) == 1 and spark.read.parquet(*parts).count() == len(best)
+    # the history gets a new row, and one that a delivery had added before
+    late = spark.createDataFrame([(-5, *list(best.values())[0][1:]), list(best.values())[1]], hist.schema)
+    grown = feed.merge_feed(spark, hist.union(late), lines, root).collect()
+    assert len(grown) == len(first) + 1 and -5 in {r["txn_id"] for r in grown}
+    assert committed_parts(spark, root) == parts
+
+
+def test_only_one_carriage_return_ends_a_line(spark):
+    # made-up lines: a carriage return inside a line, and two at its end
+    names = ",".join(f'"{c}"' for c, _ in R.TXN_TYPES)
+    good = ["1", "2", *["0.5"] * 30, "0"]
+    inside = [*good[:5], "0.5\r", *good[6:]]
+    rows = [("a.csv", 1, names), ("a.csv", 2, ",".join(good) + "\r"), ("a.csv", 3, ",".join(inside)),
+            ("a.csv", 4, ",".join(good) + "\r\r")]
+    checked = FD.validated(spark.createDataFrame(rows, "file_name string, line_no int, line string")).collect()
+    assert {r["line_no"]: r["reason"] is None for r in checked} == {2: True, 3: False, 4: False}
+
+
+def test_parquet_with_other_columns_is_refused(spark, sf0001, scratch_dir):
+    from rareclass.plans.prepare import parquet_scan
+
+    spark.read.parquet(os.path.join(sf0001, "card_txns.parquet")).drop("V5").write.parquet(f"{scratch_dir}/card_txns.parquet")
+    with pytest.raises(ValueError, match="V5"):
+        parquet_scan(spark, scratch_dir)
 
 
 def test_header_mismatch_fails(spark):

@@ -65,11 +65,28 @@ def test_forest_laws(spark, sf001):
     assert [tuple(t) for t in trees] == [tuple(t) for t in again]
 
 
-def test_forest_fit_ignores_input_partitioning(spark, sf001):
+def test_forest_fit_depends_on_seed_and_rows_only(spark, sf001):
     rows = model_input(spark, sf001)
-    a = MD.forest_trees(MD.fit_forest(rows.repartition(3), 10, repeatable=True)).collect()
-    b = MD.forest_trees(MD.fit_forest(rows.repartition(11), 10, repeatable=True)).collect()
-    assert [tuple(t) for t in a] == [tuple(t) for t in b]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    scores = []
+    for partitions, setting in ((3, "4"), (11, "7")):
+        spark.conf.set("spark.sql.shuffle.partitions", setting)
+        model = MD.fit_forest(rows.repartition(partitions), 10)
+        scores.append(sorted(MD.score(model, rows).select("txn_id", "probability").collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert scores[0] == scores[1]
+
+
+def test_experiments_follow_their_data_and_are_logged_once(spark, sf0001, sf001, scratch_dir):
+    runs = spark.read.parquet(os.path.join(sf0001, "run_requests.parquet")).where("num_trees_arg in ('5', '10')")
+    runs.write.parquet(f"{scratch_dir}/run_requests.parquet")
+    found = []
+    for folder in (sf0001, sf0001, sf001):
+        spark.read.parquet(os.path.join(folder, "card_txns.parquet")).write.mode("overwrite").parquet(f"{scratch_dir}/card_txns.parquet")
+        log = forest.experiment_log(spark, scratch_dir).collect()
+        assert len({(r["run_id"], r["metric"]) for r in log}) == len(log) > 0
+        found.append(sorted(tuple(r) for r in log))
+    assert found[0] == found[1] != found[2]
 
 
 def test_forest_scores(spark, sf001):
