@@ -54,11 +54,14 @@ class Units:
         """The text of some units."""
         return b" ".join(units) if self.words else bytes(units)
 
-    def codes(self, units: Sequence) -> np.ndarray:
-        """A hash of each unit."""
-        if self.words:
-            return np.array([xxhash.xxh64_intdigest(w) for w in units], dtype=np.uint64)
-        return _mixed(np.frombuffer(units, dtype=np.uint8).astype(np.uint64) + np.uint64(1))
+    def codes(self, text: str | None) -> np.ndarray:
+        """A hash of each unit of the text."""
+        raw = np.frombuffer((text or "").encode("utf-8"), dtype=np.uint8)
+        codes = BYTE_CODES[raw]
+        if not self.words:
+            return codes
+        edges = np.flatnonzero(np.diff(np.concatenate([[True], BLANKS[raw], [True]])))
+        return run_hashes(codes, edges[::2], edges[1::2])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -67,6 +70,25 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+BYTE_CODES = _mixed(np.arange(1, 257, dtype=np.uint64))
+BLANKS = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+# An odd number and its inverse modulo 2^64.
+STEP = 0x9E3779B97F4A7C15
+STEP_BACK = pow(STEP, -1, 1 << 64)
+
+
+def run_hashes(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each run ``codes[start:stop]`` that doesn't depend on where it stands.
+
+    Codes are summed up with the powers of an odd number, so that a run's hash is a
+    difference of two sums, taken back to the first power.
+    """
+    powers = np.multiply.accumulate(np.full(len(codes), STEP, dtype=np.uint64))
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(codes * powers, dtype=np.uint64)])
+    back = np.multiply.accumulate(np.full(len(codes) + 1, STEP_BACK, dtype=np.uint64))
+    return _mixed((sums[stops] - sums[starts]) * back[starts])
+
+
 def _over(x: np.ndarray, width: int, both: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
     """Combine each ``width`` neighbours by doubling the reach; ``both`` also gets the distance of its sides."""
     reach = 1
@@ -77,26 +99,23 @@ def _over(x: np.ndarray, width: int, both: Callable[[np.ndarray, np.ndarray, int
     return x
 
 
-def segments(units: Sequence, kind: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def segments(text: str | None, kind: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, digest, start and number of windows of each segment of a text."""
-    if len(units) < kind.width:
+    codes = kind.codes(text)
+    if len(codes) < kind.width:
         none = np.zeros(0, dtype=np.int64)
         return none, none, none, none
 
     def chain(a, b, step):
         return _mixed(a * np.uint64(2 * step + 1) + np.uint64(step) + (b << np.uint64(1)) + (b >> np.uint64(63)))
 
-    codes = kind.codes(units)
-    lowest = _over(_over(codes, kind.gram, chain), kind.width - kind.gram + 1, lambda a, b, _: np.minimum(a, b))
-    starts = np.concatenate([[0], np.flatnonzero(np.diff(lowest)) + 1])
-    counts = np.diff(np.concatenate([starts, [len(lowest)]]))
-    if kind.words:
-        digests = [xxhash.xxh64_intdigest(codes[s:s + n + kind.width - 1].tobytes())
-                   for s, n in zip(starts.tolist(), counts.tolist(), strict=True)]
-    else:
-        digests = [xxhash.xxh64_intdigest(units[s:s + n + kind.width - 1])
-                   for s, n in zip(starts.tolist(), counts.tolist(), strict=True)]
-    return lowest[starts].view(np.int64), np.array(digests, dtype=np.uint64).view(np.int64), starts, counts
+    grams = _over(codes, kind.gram, chain)
+    more = kind.width - kind.gram
+    lowest = _over(grams, more + 1, lambda a, b, _: np.minimum(a, b))
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(lowest)) + 1, [len(lowest)]])
+    starts, stops = edges[:-1], edges[1:]
+    digests = run_hashes(grams, starts, stops + more)
+    return lowest[starts].view(np.int64), digests.view(np.int64), starts, stops - starts
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -110,14 +129,29 @@ def identified(docs: DataFrame) -> DataFrame:
         F.hash(F.coalesce("text", F.lit(""))).alias("version"))
 
 
+def _gathered(parts: Iterator[dict[str, np.ndarray]], rows: int = 100_000) -> Iterator[pd.DataFrame]:
+    """Many small sets of columns as tables of about ``rows`` rows."""
+    held, n = [], 0
+    for part in parts:
+        held.append(part)
+        n += len(part["start"])
+        if n >= rows:
+            yield pd.DataFrame({c: np.concatenate([h[c] for h in held]) for c in held[0]})
+            held, n = [], 0
+    if held:
+        yield pd.DataFrame({c: np.concatenate([h[c] for h in held]) for c in held[0]})
+
+
 def _all_segments(texts: DataFrame, kind: Units) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for text, doc, version in zip(rows["text"], rows["doc"], rows["version"], strict=True):
-                anchor, digest, start, windows = segments(kind.split(text), kind)
-                if len(anchor):
-                    yield pd.DataFrame({"anchor": anchor, "digest": digest, "doc": doc, "version": version,
-                                        "start": start, "windows": windows})
+        def parts():
+            for rows in batches:
+                for text, doc, version in zip(rows["text"], rows["doc"], rows["version"], strict=True):
+                    anchor, digest, start, windows = segments(text, kind)
+                    yield {"anchor": anchor, "digest": digest, "doc": np.full(len(start), doc),
+                           "version": np.full(len(start), version), "start": start, "windows": windows}
+
+        return _gathered(parts())
 
     return texts.mapInPandas(cut, SEGMENT)
 
@@ -132,28 +166,29 @@ def _split_repeats(rows: DataFrame, key: list[str], kind: Units) -> DataFrame:
     return rows.join(first, key).withColumn("repeat", _order(kind) > F.col("first")).drop("first")
 
 
-def _with_text(texts: DataFrame, rows: DataFrame, kind: Units, single: bool) -> DataFrame:
-    """The text of each segment, or of each of its windows with ``single``."""
-    wanted = rows.groupBy("doc", "version").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("wanted"))
+def _with_text(texts: DataFrame, rows: DataFrame, kind: Units) -> DataFrame:
+    """The text of each segment in ``piece``; those that are ``crowded`` as single windows with their digest instead."""
+    wanted = rows.groupBy("doc", "version").agg(*[F.collect_list(c).alias(c) for c in ("anchor", "start", "windows", "crowded")])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text, doc, version, found in zip(batch["text"], batch["doc"], batch["version"], batch["wanted"], strict=True):
-                units = kind.split(text)
-                if single:
-                    places = [(w["anchor"], i, 1) for w in found for i in range(w["start"], w["start"] + w["windows"])]
-                else:
-                    places = [(w["anchor"], w["start"], w["windows"]) for w in found]
-                made = pd.DataFrame(places, columns=["anchor", "start", "windows"])
-                pieces = [kind.join(units[s:s + n + kind.width - 1]) for _, s, n in places]
-                if single:
-                    made["digest"] = np.array([xxhash.xxh64_intdigest(p) for p in pieces], dtype=np.uint64).view(np.int64)
-                else:
-                    made["piece"] = pieces
-                yield made.assign(doc=doc, version=version)
-
-    return texts.join(wanted, ["doc", "version"]).mapInPandas(
-        cut, SEGMENT if single else SEGMENT.replace("digest long", "piece binary"))
+        def parts():
+            for batch in batches:
+                for row in batch.itertuples(index=False):
+                    units = kind.split(row.text)
+                    places = [(a, i, k, c) for a, s, n, c in zip(row.anchor, row.start, row.windows, row.crowded, strict=True)
+                              for i, k in (((i, 1) for i in range(s, s + n)) if c else ((s, n),))]
+                    pieces = [kind.join(units[s:s + n + kind.width - 1]) for _, s, n, _ in places]
+                    made = np.empty(len(places), dtype=object)
+                    made[:] = [None if c else p for p, (_, _, _, c) in zip(pieces, places, strict=True)]
+                    digests = [xxhash.xxh64_intdigest(p) if c else 0 for p, (_, _, _, c) in zip(pieces, places, strict=True)]
+                    anchor, start, windows, _ = (np.array(x) for x in zip(*places, strict=True))
+                    yield {"anchor": anchor, "digest": np.array(digests, dtype=np.uint64).view(np.int64), "piece": made,
+                           "doc": np.full(len(places), row.doc), "version": np.full(len(places), row.version),
+                           "start": start, "windows": windows}
+
+        return _gathered(parts(), BUCKET_ROWS)
+
+    return texts.join(wanted, ["doc", "version"]).mapInPandas(cut, f"{SEGMENT}, piece binary")
 
 
 def repeated_spans(docs: DataFrame, kind: Units, compare: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
@@ -171,19 +206,18 @@ def repeated_spans(docs: DataFrame, kind: Units, compare: Callable[[pd.DataFrame
 
     left = known.where("not repeat")
     sizes = left.groupBy("anchor").count().where("count > 1")
-    left = left.join(sizes, "anchor").checkpoint()
-    crowded = left.where(F.col("count") > CROWDED)
-    single = _split_repeats(_with_text(texts, crowded, kind, single=True), ["anchor", "digest"], kind).where("repeat")
+    left = left.join(sizes, "anchor").withColumn("crowded", F.col("count") > CROWDED)
+    left = _with_text(texts, left.distinct(), kind).checkpoint()
+    single = _split_repeats(left.where("piece is null").drop("piece"), ["anchor", "digest"], kind).where("repeat")
 
-    calm = left.where(F.col("count") <= CROWDED)
+    calm = left.where("piece is not null")
     buckets = max(1, -(-calm.count() // BUCKET_ROWS))
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(buckets))
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["doc", "version", "start"]).sort_values(PLACE, ignore_index=True)
-        return compare(rows)
+        return compare(rows.drop_duplicates(PLACE).sort_values(PLACE, ignore_index=True))
 
-    parts = _with_text(texts, calm, kind, single=False).groupBy(bucket).applyInPandas(compared, SPAN)
+    parts = calm.groupBy(bucket).applyInPandas(compared, SPAN)
     return (whole.select(*PLACE, last.alias("stop")).union(single.select(*PLACE, last.alias("stop"))).union(parts))
 
 
@@ -220,5 +254,5 @@ def without_repeats(docs: DataFrame, kind: Units, compare: Callable[[pd.DataFram
             rows.append((kind.join(rest), len(units), len(units) - len(rest), len(runs)))
         return pd.DataFrame(rows, columns=["text", "units", "removed", "spans"])
 
-    return (named.join(spans, ["doc", "version"], "left")
-            .select("row.*", keep("text", "spans").alias("kept")))
+    return (named.drop("text").join(spans, ["doc", "version"], "left")
+            .select("row.*", keep("row.text", "spans").alias("kept")))

@@ -8,10 +8,13 @@ looked up again, as they may stand elsewhere in the block.
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from rareclass.llm.passages import Units, without_repeats
+from rareclass.llm.passages import PLACE, Units, without_repeats
 
 
 def factors(words: list[bytes], index: dict[tuple[bytes, ...], tuple[list[bytes], int]], width: int) -> list[tuple[int, int]]:
@@ -35,13 +38,15 @@ def _parse(width: int):
     def parse(rows: pd.DataFrame) -> pd.DataFrame:
         """Factor the segments of each block in document order against those of smaller ids."""
         spans = []
-        for _, block in rows.groupby("anchor", sort=False):
+        rows = rows.sort_values(["anchor", *PLACE])
+        order = zip(rows["anchor"], rows["doc"], rows["version"], rows["start"], rows["piece"], strict=True)
+        for _, block in groupby(order, itemgetter(0)):
             index: dict = {}
-            for doc, own in block.groupby("doc", sort=True):
-                texts = [p.split() for p in own["piece"]]
-                for words, version, start in zip(texts, own["version"], own["start"], strict=True):
+            for doc, own in groupby(block, itemgetter(1)):
+                texts = [(piece.split(), version, start) for _, _, version, start, piece in own]
+                for words, version, start in texts:
                     spans += [(doc, version, start + a, start + b) for a, b in factors(words, index, width)]
-                for words in texts:
+                for words, _, _ in texts:
                     for i in range(len(words) - width + 1):
                         index.setdefault(tuple(words[i:i + width]), (words, i))
         return pd.DataFrame(spans, columns=["doc", "version", "start", "stop"])

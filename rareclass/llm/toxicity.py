@@ -95,10 +95,12 @@ def _ratios(n_toxic: int, n_clean: int):
 def _features(slots: np.ndarray, ratios: np.ndarray) -> Column:
     order = np.argsort(slots)
     known, values = slots[order], ratios[order]
+    used = np.zeros(1 << SLOT_BITS, dtype=bool)
+    used[known] = True
 
     @F.udf(VectorUDT())
     def features(text):
-        found = np.unique(np.concatenate([np.zeros(0, np.int64), *(s[np.isin(s, known)] for s in ngram_slots(text))]))
+        found = np.unique(np.concatenate([np.zeros(0, np.int64), *(s[used[s]] for s in ngram_slots(text))]))
         at = np.searchsorted(known, found)
         return SparseVector(len(known), at, values[at])
 
