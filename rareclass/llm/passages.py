@@ -156,14 +156,15 @@ def _all_segments(texts: DataFrame, kind: Units) -> DataFrame:
     return texts.mapInPandas(cut, SEGMENT)
 
 
-def _order(kind: Units) -> Column:
-    return F.struct(*PLACE) if kind.inside else F.struct("doc")
-
-
 def _split_repeats(rows: DataFrame, key: list[str], kind: Units) -> DataFrame:
-    """``rows`` with ``repeat``: whether an equal ``key`` stands earlier."""
-    first = rows.groupBy(*key).agg(F.min(_order(kind)).alias("first"))
-    return rows.join(first, key).withColumn("repeat", _order(kind) > F.col("first")).drop("first")
+    """``rows`` with ``repeat``: whether an equal ``key`` stands earlier.
+
+    The first place keeps all columns, so that both sides of the join read the same shuffled rows.
+    """
+    first = rows.groupBy(*key).agg(F.min(F.struct(*PLACE, "windows")).alias("first"))
+    place = PLACE if kind.inside else ["doc"]
+    later = F.struct(*place) > F.struct(*[F.col(f"first.{c}") for c in place])
+    return rows.join(first, key).withColumn("repeat", later).drop("first")
 
 
 def _with_text(texts: DataFrame, rows: DataFrame, kind: Units) -> DataFrame:
