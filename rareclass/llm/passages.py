@@ -5,7 +5,8 @@ its smallest hash of ``gram`` neighbouring units, its anchor: equal windows have
 anchors, wherever they stand. Neighbouring windows with one anchor form a segment, and
 every window lies in exactly one.
 
-1. Only segments whose anchor occurs again can hold repeated windows.
+1. Only segments whose anchor occurs again, in another segment or, where repeats inside one
+   document count, in the same one, can hold repeated windows.
 2. Equal segments are counted first; all but the earliest are repeats as a whole.
 3. What is left of an anchor's segments is compared by text, in buckets of bounded size. The
    caller gives the comparison.
@@ -29,6 +30,7 @@ CROWDED = 500
 # Segments that are compared in one piece of work.
 BUCKET_ROWS = 10_000
 SEGMENT = "anchor long, digest long, doc long, version int, start int, windows int"
+ALL_SEGMENTS = f"{SEGMENT}, periodic boolean"
 SPAN = "doc long, version int, start int, stop int"
 PLACE = ["doc", "version", "start"]
 
@@ -99,12 +101,28 @@ def _over(x: np.ndarray, width: int, both: Callable[[np.ndarray, np.ndarray, int
     return x
 
 
-def segments(text: str | None, kind: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, digest, start and number of windows of each segment of a text."""
+def _periodic(grams: np.ndarray, lowest: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Whether each segment holds its anchor at several places, as it does if two of its windows are equal."""
+    more = len(grams) - len(lowest)
+    edge = np.zeros(more, dtype=np.uint64)
+    highest = _over(np.concatenate([edge, lowest, edge]), more + 1, lambda a, b, _: np.maximum(a, b))
+    places = np.flatnonzero(grams == highest)  # the lowest gram of some window
+    first = np.searchsorted(places, starts)
+    counts = np.searchsorted(places, stops + more) - first
+    row = np.repeat(np.arange(len(starts)), counts)
+    at = places[np.arange(len(row)) + np.repeat(first - np.cumsum(counts) + counts, counts)]
+    return np.bincount(row[grams[at] == lowest[starts][row]], minlength=len(starts)) > 1
+
+
+def segments(text: str | None, kind: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, digest, start and number of windows of each segment of a text, and whether its own windows may repeat.
+
+    The last is only looked for where repeats inside one document count.
+    """
     codes = kind.codes(text)
     if len(codes) < kind.width:
         none = np.zeros(0, dtype=np.int64)
-        return none, none, none, none
+        return none, none, none, none, none.astype(bool)
 
     def chain(a, b, step):
         return _mixed(a * np.uint64(2 * step + 1) + np.uint64(step) + (b << np.uint64(1)) + (b >> np.uint64(63)))
@@ -115,7 +133,8 @@ def segments(text: str | None, kind: Units) -> tuple[np.ndarray, np.ndarray, np.
     edges = np.concatenate([[0], np.flatnonzero(np.diff(lowest)) + 1, [len(lowest)]])
     starts, stops = edges[:-1], edges[1:]
     digests = run_hashes(grams, starts, stops + more)
-    return lowest[starts].view(np.int64), digests.view(np.int64), starts, stops - starts
+    periodic = _periodic(grams, lowest, starts, stops) if kind.inside else np.zeros(len(starts), dtype=bool)
+    return lowest[starts].view(np.int64), digests.view(np.int64), starts, stops - starts, periodic
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -147,13 +166,14 @@ def _all_segments(texts: DataFrame, kind: Units) -> DataFrame:
         def parts():
             for rows in batches:
                 for text, doc, version in zip(rows["text"], rows["doc"], rows["version"], strict=True):
-                    anchor, digest, start, windows = segments(text, kind)
+                    anchor, digest, start, windows, periodic = segments(text, kind)
                     yield {"anchor": anchor, "digest": digest, "doc": np.full(len(start), doc),
-                           "version": np.full(len(start), version), "start": start, "windows": windows}
+                           "version": np.full(len(start), version), "start": start, "windows": windows,
+                           "periodic": periodic}
 
         return _gathered(parts())
 
-    return texts.mapInPandas(cut, SEGMENT)
+    return texts.mapInPandas(cut, ALL_SEGMENTS)
 
 
 def _split_repeats(rows: DataFrame, key: list[str], kind: Units) -> DataFrame:
@@ -161,7 +181,8 @@ def _split_repeats(rows: DataFrame, key: list[str], kind: Units) -> DataFrame:
 
     The first place keeps all columns, so that both sides of the join read the same shuffled rows.
     """
-    first = rows.groupBy(*key).agg(F.min(F.struct(*PLACE, "windows")).alias("first"))
+    others = [c for c in rows.columns if c not in (*key, *PLACE)]
+    first = rows.groupBy(*key).agg(F.min(F.struct(*PLACE, *others)).alias("first"))
     place = PLACE if kind.inside else ["doc"]
     later = F.struct(*place) > F.struct(*[F.col(f"first.{c}") for c in place])
     return rows.join(first, key).withColumn("repeat", later).drop("first")
@@ -200,14 +221,15 @@ def repeated_spans(docs: DataFrame, kind: Units, compare: Callable[[pd.DataFrame
     """
     texts = docs.select("doc", "version", "text")
     cut = _all_segments(texts, kind)
-    again = cut.groupBy("anchor").count().where("count > 1").select("anchor")
+    sizes = [F.count("*").alias("count"), F.max("periodic").alias("inner")]
+    again = cut.groupBy("anchor").agg(*sizes).where("count > 1 or inner").select("anchor")
     known = _split_repeats(cut.join(again, "anchor"), ["anchor", "digest"], kind).checkpoint()
     last = F.col("start") + F.col("windows") + (kind.width - 1)
     whole = known.where("repeat")
 
     left = known.where("not repeat")
-    sizes = left.groupBy("anchor").count().where("count > 1")
-    left = left.join(sizes, "anchor").withColumn("crowded", F.col("count") > CROWDED)
+    shared = left.groupBy("anchor").agg(*sizes).where("count > 1 or inner")
+    left = left.join(shared, "anchor").withColumn("crowded", F.col("count") > CROWDED)
     left = _with_text(texts, left.distinct(), kind).checkpoint()
     single = _split_repeats(left.where("piece is null").drop("piece"), ["anchor", "digest"], kind).where("repeat")
 

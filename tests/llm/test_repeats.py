@@ -66,6 +66,17 @@ def test_strings_match_brute_force(spark, monkeypatch, crowded):
     assert result(got) == expected(rows, bytes, 40, inside=True)
 
 
+@pytest.mark.parametrize("crowded", [1, 500])
+def test_runs_with_a_short_period_match_brute_force(spark, monkeypatch, crowded):
+    monkeypatch.setattr(passages, "CROWDED", crowded)
+    # Made-up texts: each run stands in one document only, but for the last, which two equal documents hold.
+    texts = ["begin " + " Onou" * 30 + " end", "-" * 41, "=" * 40, "x" + "0123456789abc" * 4, "~+" * 60, "~+" * 60]
+    rows = [(i, t, "x", 1, 2, 3) for i, t in enumerate(texts)]
+    wanted = expected(rows, bytes, 40, inside=True)
+    got = suffixes.remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA).repartition(3), width=40)
+    assert result(got) == wanted
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert substrings.remove_passages(none).count() == suffixes.remove_repeated_bytes(none).count() == 0
