@@ -24,16 +24,29 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SKIPPED = frozenset("""aside audio button canvas datalist dialog footer form frame frameset head iframe input menu meter
     nav noframes noscript object option optgroup output progress script select style svg template textarea title video
     """.split())
+# Elements whose content is plain text up to their own end tag.
+RAW = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
+# Start tags that may stand in a page's head; all others end it.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noscript script style template title".split())
 # Elements that stand in a line of text; all others begin and end a block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp
     rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
 # Start tags that end an open paragraph.
-ENDS_PARAGRAPH = frozenset("""address article aside blockquote center details dialog dir div dl fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section table ul""".split())
+ENDS_PARAGRAPH = frozenset("""address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption
+    figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section table ul""".split())
+# Elements whose paragraphs are apart from those around them.
+APART = frozenset("audio button canvas caption marquee object table td template th video".split())
+# Elements that go on in the next block if a block around them ends first.
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+# Parts of a table whose end tags may be missing.
+ROW_PARTS = {"tr", "td", "th", "caption", "colgroup"}
+TABLE_PARTS = ROW_PARTS | {"thead", "tbody", "tfoot"}
 # Start tags that end an open element of their kind, and the elements that keep them apart.
 ENDS_SIBLING = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-                "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}),
-                "th": ({"td", "th"}, {"table", "tr"}), "option": ({"option"}, {"select"})}
+                "tr": (ROW_PARTS, {"table"}), "thead": (TABLE_PARTS, {"table"}), "tbody": (TABLE_PARTS, {"table"}),
+                "tfoot": (TABLE_PARTS, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
+                "rt": ({"rt", "rp"}, {"ruby"}), "rp": ({"rt", "rp"}, {"ruby"}), "option": ({"option"}, {"select"}),
+                "a": ({"a"}, APART), "button": ({"button"}, APART - {"button"})}
 # Words in a class, id or role that mark what surrounds an article.
 BESIDE = re.compile(r"""(?x)(?<![a-z0-9])(?:
     ad|ads|adv|advert|adverts|advertisement|advertising|adsense|adslot|banner|sponsor|sponsored|promo|promotion|promoted|
@@ -47,12 +60,12 @@ HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Element:
-    """A page element with its text pieces and child elements in page order."""
+    """A page element with its text pieces and child elements in page order; a ``skipped`` one keeps no content."""
 
-    __slots__ = ("chars", "content", "density", "link_chars", "link_tags", "parent", "sum", "tag", "tags")
+    __slots__ = ("chars", "content", "density", "link_chars", "link_tags", "parent", "skipped", "sum", "tag", "tags")
 
-    def __init__(self, tag: str, parent: Element | None):
-        self.tag, self.parent, self.content = tag, parent, []
+    def __init__(self, tag: str, parent: Element | None, skipped: bool = False):
+        self.tag, self.parent, self.skipped, self.content = tag, parent, skipped, []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.sum = 0.0
 
@@ -63,7 +76,6 @@ class PageTree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("body", None)
-        self.skipping: list[str] = []
 
     def _beside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED or tag == "header" and not self._inside("article"):
@@ -89,42 +101,49 @@ class PageTree(HTMLParser):
                 self.at = node.parent
             node = node.parent
 
+    def _end_paragraph(self) -> None:
+        """Close an open paragraph; a skipped link or the like that is open in it goes on behind it."""
+        node, open_format = self.at, None
+        while node.parent and node.tag != "p" and node.tag not in APART:
+            if node.skipped and not node.parent.skipped and node.tag in FORMATTING:
+                open_format = node
+            node = node.parent
+        self._close({"p"}, APART)
+        if open_format and node.tag == "p":
+            self.at = Element(open_format.tag, self.at, skipped=True)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipping:
-            if tag == self.skipping[-1] and tag not in VOID:
-                self.skipping.append(tag)
+        if self.at.tag in RAW:
             return
+        if self.at.tag == "head" and tag not in IN_HEAD:
+            self.at = self.at.parent
         if tag in ("html", "body"):
             return
         if tag in ENDS_PARAGRAPH:
-            self._close({"p"}, {"table", "td", "th", "button"})
+            self._end_paragraph()
         if tag in ENDS_SIBLING:
             self._close(*ENDS_SIBLING[tag])
-        if self._beside(tag, attrs):
-            self.at.content.append(Element("br" if tag in INLINE else "hr", self.at))
-            if tag not in VOID:
-                self.skipping.append(tag)
-            return
-        node = Element(tag, self.at)
-        self.at.content.append(node)
+        node = Element(tag, self.at, self.at.skipped or self._beside(tag, attrs))
+        if not self.at.skipped:
+            self.at.content.append(node)
         if tag not in VOID:
             self.at = node
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipping:
-            if tag == self.skipping[-1]:
-                self.skipping.pop()
-            return
         node = self.at
+        if node.tag in RAW and node.tag != tag:
+            return
         while node.parent and node.tag != tag:
-            if tag in INLINE and node.tag not in INLINE:
+            if tag in INLINE and node.tag not in INLINE and not node.parent.skipped:
                 return  # a stray end tag doesn't close the block around it
             node = node.parent
         if node.parent:
             self.at = node.parent
 
     def handle_data(self, data: str) -> None:
-        if not self.skipping:
+        if self.at.tag == "head" and data.strip():
+            self.at = self.at.parent
+        if not self.at.skipped:
             self.at.content.append(data)
 
 
@@ -149,7 +168,7 @@ def _measure(nodes: list[Element]) -> None:
                 node.tags += x.tags + 1
                 node.link_chars += x.link_chars
                 node.link_tags += x.link_tags
-        if node.tag == "a":
+        if node.tag == "a" and not node.skipped:
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
     body = nodes[0]
     linked = body.link_chars / max(1, body.chars)
@@ -174,7 +193,7 @@ def _blocks(node: Element, threshold: float) -> Iterator[str]:
         elif x is None:
             yield "".join(line)
             line = []
-        elif x.tag == "br":
+        elif x.tag == "br" or x.skipped and x.tag in INLINE:
             line.append(" ")
         elif x is node or x.density >= threshold or x.link_chars * 2 <= x.chars:
             inline = x.tag in INLINE

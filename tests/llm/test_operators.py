@@ -118,6 +118,19 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     assert pages.main_text(None) == pages.main_text("") == ""
 
 
+@pytest.mark.parametrize("beside", [
+    '<p class="notice">We use cookies', '<ul><li class="share">Share<li>Second part.</ul>', '<div><span class="ad">Buy</div>',
+    '<p>Second part.<span class="ad">Buy', '<a class="share"><div>Share</div></a>', '<div><nav><ul><li>Home</div>',
+    '<table><thead class="menu"><tr><th>Home<tbody><tr><td>Second part.</table>', '<dl><dt class="ad">Buy<dd>Second part.</dl>',
+    '<noscript><p>Turn scripts on</div></noscript>', '<video><p>No video</p></video>'])
+def test_text_goes_on_after_skipped_elements_without_end_tags(beside):
+    # Made-up page, with and without the end tag of its head.
+    second = ["Second part."] if "Second" in beside else []
+    for end in ("</head>", ""):
+        html = f"<head><title>t</title>{end}<body><div><p>First part of the text.{beside}<p>Last part of the text.</div>"
+        assert pages.main_text(html).split("\n") == ["First part of the text.", *second, "Last part of the text."]
+
+
 def test_classifiers_tell_unseen_documents_apart(spark):
     # Made-up texts: one invented word marks a toxic document, rows of signs a bad one.
     draw = random.Random(4)
