@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from rareclass.llm.groups import by_cell, connected_components, deal_pairs, linked
 
-TABLES = 8
+# So many that hardly any pair with a cosine of 0.9 shares no cell.
+TABLES = 24
 NEIGHBOURS = 3
 CELL_ROWS = 2048
 
@@ -123,8 +124,8 @@ def _compare(least: float):
 def near_vectors(vectors: DataFrame, least: float = 0.9, tables: int = TABLES, neighbours: int = NEIGHBOURS) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
-    Vectors (column ``embedding``) with a cosine of ``least`` or more are linked; the search
-    finds nearly all pairs well above it, and fewer at the limit. ``component_id`` is the
+    Vectors (column ``embedding``) with a cosine of ``least`` or more are linked; with the
+    default ``tables`` the search finds nearly all pairs from 0.9 on. ``component_id`` is the
     smallest id that links reach; ``kept`` marks the row that has it. A vector that is null,
     empty, zero or holds null or non-finite components, one without an id, and vectors of
     different length have no links. Repeated rows are vectors of their own that link with

@@ -84,6 +84,19 @@ def test_vector_links_match_brute_force(spark):
     assert (got["n_links"].loc[range(1000, 1006)] == 0).all() and got["kept"].loc[range(1000, 1006)].all()
 
 
+def test_vector_links_are_found_close_to_the_limit(spark):
+    draw = np.random.default_rng(8)
+    x, y = draw.standard_normal((2, 1000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    cosine = np.linspace(0.9001, 0.92, 1000)[:, None]
+    y = cosine * x + np.sqrt(1 - cosine ** 2) * y
+    rows = [(i, v.tolist()) for i, v in enumerate([*x, *y])]
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), least=0.9)
+    assert got.where("vec_id >= 1000 and component_id = vec_id - 1000").count() >= 995
+
+
 def test_benchmark_items_match_exact_containment(spark):
     draw = random.Random(9)
     vocabulary = [f"w{i}" for i in range(300)]
