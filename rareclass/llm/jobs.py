@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareclass.llm import benchmarks, bpe, packing, pages, quality, simhash, substrings, suffixes, toxicity, vectors
+from rareclass.llm import alignment, benchmarks, bpe, mixing, packing, pages, quality, simhash, substrings, suffixes, toxicity, vectors
+from rareclass.operators.ranking import number_rows
 from rareclass.workspace import table_path
 
 
@@ -89,6 +90,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(spark, _table(spark, data_dir, "documents"), data_dir)
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    return alignment.align_tokenizers(_table(spark, data_dir, "documents"), vocabulary(), pieces)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mix of all documents whose sources, in order of name, weigh 1, 2, 3 and so on again."""
+    docs = _table(spark, data_dir, "documents")
+    names = number_rows(docs.select("source").distinct(), [F.col("source").asc_nulls_last()])
+    return mixing.mix_sources(docs, names.select("source", ((F.col("position") - 1) % 3 + 1).alias("weight")), most_copies=3)
+
+
 def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't predict to be toxic."""
     return docs.where(toxicity_model(spark, data_dir).score("text") < 0.5)
