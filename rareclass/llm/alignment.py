@@ -89,18 +89,21 @@ def align(a: list[int], b: list[int], a_lengths: list[int], b_lengths: list[int]
     """
     a_ends, b_ends = [*accumulate(map(a_lengths.__getitem__, a))], [*accumulate(map(b_lengths.__getitem__, b))]
     a_index, b_index = dict(zip(a_ends, count(1))), dict(zip(b_ends, count(1)))
-    a_names, b_names = [*map(str, a)], [*map(str, b)]
     groups, left, right = [], [], []
     i = j = 0
-    for end in sorted(a_index.keys() & b_index.keys()):
-        k, l = a_index[end], b_index[end]
-        if k - i == 1:  # one token overlaps all of the other side
-            groups.append(a_names[i] + "|" + (b_names[j] if l - j == 1 else ",".join(b_names[j:l])))
-            left += a[i:k] * (l - j)
-            right += b[j:l]
+    ends = sorted(a_index.keys() & b_index.keys())
+    for k, l in zip(map(a_index.__getitem__, ends), map(b_index.__getitem__, ends)):
+        if k - i == 1 == l - j:
+            x, y = a[i], b[j]
+            groups.append(f"{x}|{y}")
+            left.append(x)
+            right.append(y)
         else:
-            groups.append(",".join(a_names[i:k]) + "|" + ",".join(b_names[j:l]))
-            if l - j == 1:
+            groups.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:l])))
+            if k - i == 1:  # one token overlaps all of the other side
+                left += a[i:k] * (l - j)
+                right += b[j:l]
+            elif l - j == 1:
                 left += a[i:k]
                 right += b[j:l] * (k - i)
             else:
