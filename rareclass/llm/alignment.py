@@ -35,7 +35,7 @@ BLOCK_CHARS = 8_000_000
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """Cuts a text into ids; ``tokens`` holds the bytes of each id."""
+    """Cuts a text into ids; ``tokens`` holds the bytes of each id, ``lengths`` their number."""
 
     encode: Callable[[str], list[int]]
     tokens: list[bytes]
@@ -130,7 +130,8 @@ class Block:
         text = text or ""
         raw = b" " + text.encode()
         a, b = (first.encode(text), second.encode(text)) if text else ([], [])
-        if b"".join(map(first.tokens.__getitem__, a)) != raw or b"".join(map(second.tokens.__getitem__, b)) != raw:
+        # a byte-level vocabulary spells every text
+        if b"".join(map(second.tokens.__getitem__, b)) != raw:
             a, b = [], []
         groups, left, right = align(a, b, first.lengths, second.lengths)
         pairs, times = np.unique(np.array(left, dtype="int64") << 32 | np.array(right, dtype="int64"), return_counts=True)
