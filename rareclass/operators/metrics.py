@@ -94,6 +94,17 @@ def areas(df: DataFrame, score="score", label: str = LABEL) -> DataFrame:
     return areas_from_points(threshold_counts(df, score, label))
 
 
+def areas_by(df: DataFrame, by: str, score="score", label: str = LABEL) -> DataFrame:
+    """``by``, n, positives, exact auroc and aupr for every value of ``by`` (a few: models or variants)."""
+    counts = (df.select(by, F.col(score).cast("double").alias("threshold"), label).groupBy(by, "threshold")
+              .agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")))
+    points = running_totals(counts, [F.col("threshold").desc()], ["p", "n"], [by], totals=True).withColumnsRenamed(
+        {"cum_p": "tp", "cum_n": "fp", "tot_p": "pos_total", "tot_n": "neg_total"})
+    terms = area_terms()
+    return points.groupBy(by).agg(F.max(F.col("pos_total") + F.col("neg_total")).alias("n"), F.max("pos_total").alias("positives"),
+                                  terms["auroc"].alias("auroc"), terms["aupr"].alias("aupr"))
+
+
 def areas_from_points(points: DataFrame) -> DataFrame:
     """n, positives, auroc and aupr from ``threshold_counts`` rows."""
     terms = area_terms()

@@ -10,10 +10,13 @@ and only per-partition or per-group totals are ever small enough to broadcast.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterable
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 _PID = "_rt_pid"
 _IDX = "_rt_idx"
@@ -88,12 +91,11 @@ def number_rows(df: DataFrame, order: Sequence, name: str = "position") -> DataF
     return out.select((F.col("_off") + F.col(_IDX) + 1).cast("bigint").alias(name), *df.columns)
 
 
-def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value: str, qs: Sequence[float],
-                    accuracy: int = 10000, grid: int = 1000, final_rows: int = 100_000) -> DataFrame:
-    """Exact, linearly interpolated quantiles of ``value`` per group, by selection.
+def order_statistics(long: DataFrame, group_cols: Sequence[str], value: str, ranks: Callable[[int], Iterable[int]],
+                     accuracy: int = 10000, grid: int = 1000, final_rows: int = 100_000) -> tuple[list, dict]:
+    """Exact values at given ranks (from 0) of the sorted ``value`` per group, by selection.
 
-    For quantile q of n values the position is q * (n - 1) in the sorted values (from 0),
-    interpolated between the two order statistics around it. Each needed order
+    ``ranks`` names the ranks wanted of a group of n values. Each needed order
     statistic is narrowed to a bracket of values. One pass sketches every open bracket
     with ``percentile_approx`` on a grid of ``grid`` fractions (rank error at most
     1 / ``accuracy``), which gives each target a candidate sub-bracket about ``grid``
@@ -104,12 +106,9 @@ def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value: str, qs:
     while brackets coincide; no pass sorts or shuffles a whole column, and a value held
     by a third of all rows is one counted row.
 
-    ``long`` must hold no null or NaN values. Output: group columns, ``q``, ``quantile``.
+    ``long`` must hold no null or NaN values. Returns one row per group with its number of
+    values ``_n``, and the values by (group values, rank).
     """
-    import math
-
-    from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
-
     spark = long.sparkSession
     gcols = list(group_cols)
     fracs = [j / grid for j in range(grid + 1)]
@@ -134,11 +133,8 @@ def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value: str, qs:
     targets = []
     for row in sizes:
         n = int(row["_n"])
-        for q in qs:
-            pos = q * (n - 1)
-            for r in sorted({math.floor(pos), math.ceil(pos)}):
-                targets.append(dict(g=tuple(row[c] for c in gcols), r=int(r), lo=None, hi=None,
-                                    below=0, inside=n, done=None))
+        for r in sorted(set(ranks(n))):
+            targets.append(dict(g=tuple(row[c] for c in gcols), r=int(r), lo=None, hi=None, below=0, inside=n, done=None))
 
     while True:
         active = [t for t in targets if t["done"] is None and t["inside"] > final_rows]
@@ -197,7 +193,22 @@ def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value: str, qs:
         for i, t in enumerate(rest):
             t["done"] = picked[i]
 
-    stat = {(t["g"], t["r"]): t["done"] for t in targets}
+    return sizes, {(t["g"], t["r"]): t["done"] for t in targets}
+
+
+def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value: str, qs: Sequence[float],
+                    accuracy: int = 10000, grid: int = 1000, final_rows: int = 100_000) -> DataFrame:
+    """Exact, linearly interpolated quantiles of ``value`` per group (see ``order_statistics``).
+
+    For quantile q of n values the position is q * (n - 1) in the sorted values (from 0),
+    interpolated between the two order statistics around it. Output: group columns, ``q``,
+    ``quantile``.
+    """
+    def around(n: int) -> set[int]:
+        return {f(q * (n - 1)) for q in qs for f in (math.floor, math.ceil)}
+
+    spark, gcols = long.sparkSession, list(group_cols)
+    sizes, stat = order_statistics(long, group_cols, value, around, accuracy, grid, final_rows)
     out = []
     for row in sizes:
         g, n = tuple(row[c] for c in gcols), int(row["_n"])

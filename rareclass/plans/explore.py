@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rareclass.operators import correlation
 from rareclass.operators import distribution as D
 from rareclass.operators import profile as PR
 from rareclass.plans.common import history, sql_present
@@ -18,6 +21,23 @@ SELECT Class, CAST(count(*) AS BIGINT) AS rows,
 FROM card_txns GROUP BY Class
 """
 
+_PAIR = "isfinite({a}) AND isfinite({b})"
+CORRELATIONS_SQL = """
+WITH k AS (SELECT unnest([0, 1]) AS Class),
+r AS (SELECT Class, unnest([{pairs}], recursive := true) FROM card_txns WHERE Class IN (0, 1) GROUP BY Class),
+p AS (SELECT unnest([{names}], recursive := true))
+SELECT CAST(k.Class AS INTEGER) AS Class, p.column_a, p.column_b, CAST(coalesce(n, 0) AS BIGINT) AS n,
+       CASE WHEN n >= 2 AND varied THEN r.correlation END AS correlation
+FROM k CROSS JOIN p LEFT JOIN r ON r.Class = k.Class AND r.column_a = p.column_a AND r.column_b = p.column_b
+""".format(
+    pairs=", ".join(
+        f"{{'column_a': '{a}', 'column_b': '{b}', 'n': count(*) FILTER ({_PAIR.format(a=a, b=b)}), "
+        f"'correlation': corr({a}, {b}) FILTER ({_PAIR.format(a=a, b=b)}), "
+        f"'varied': min({a}) FILTER ({_PAIR.format(a=a, b=b)}) < max({a}) FILTER ({_PAIR.format(a=a, b=b)}) "
+        f"AND min({b}) FILTER ({_PAIR.format(a=a, b=b)}) < max({b}) FILTER ({_PAIR.format(a=a, b=b)})}}"
+        for a, b in combinations(["Time", *_V, "Amount"], 2)),
+    names=", ".join(f"{{'column_a': '{a}', 'column_b': '{b}'}}" for a, b in combinations(["Time", *_V, "Amount"], 2)))
+
 CLASS_ROLLUP_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS feature, Class, false AS is_total, CAST(count({c}) AS BIGINT) AS n, avg({c}) AS mean "
     f"FROM card_txns GROUP BY Class\nUNION ALL\n"
@@ -170,6 +190,11 @@ def class_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.class_rollup(history(spark, data_dir))
 
 
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every pair of Time, V1..V28 and Amount within each class."""
+    return correlation.correlation_matrix(history(spark, data_dir))
+
+
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per label value and the fraud share among labelled rows."""
     return PR.class_counts(history(spark, data_dir))

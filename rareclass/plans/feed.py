@@ -80,6 +80,13 @@ def csv_scan_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.read_declared(feed_lines(spark, data_dir))
 
 
+def csv_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the delivery as real CSV files to a folder, then read that folder under the declared schema."""
+    folder = job_dir(spark, data_dir, "feed", "files")
+    FD.write_files(feed_lines(spark, data_dir), folder)
+    return FD.read_folder(spark, folder)
+
+
 def explore_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered files, profile them, and store every parsed row with its Fraud flag.
 
@@ -111,6 +118,13 @@ def feed_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def first_deliveries(valid: DataFrame) -> DataFrame:
+    """Each transaction once: of several valid lines, the one with the smallest file name and line number."""
+    others = [c for c in TXN_COLUMNS if c != KEY]
+    return (valid.groupBy(KEY).agg(F.min(F.struct("file_name", "line_no", *others)).alias("r"))
+            .select(KEY, *[F.col(f"r.{c}").alias(c) for c in others]))
+
+
 def merge_feed(spark: SparkSession, base: DataFrame, lines: DataFrame, store_root: str,
                quarantine_path: str | None = None) -> DataFrame:
     """Add valid feed rows whose txn_id is new to the history ``base``; return the merged history.
@@ -126,9 +140,7 @@ def merge_feed(spark: SparkSession, base: DataFrame, lines: DataFrame, store_roo
         write_stage(checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line"),
                     quarantine_path)
     valid = checked.where(F.col("reason").isNull())
-    first = (valid.groupBy(KEY)
-             .agg(F.min(F.struct("file_name", "line_no", *[c for c in TXN_COLUMNS if c != KEY])).alias("r"))
-             .select(KEY, *[F.col(f"r.{c}").alias(c) for c in TXN_COLUMNS if c != KEY]))
+    first = first_deliveries(valid)
 
     def unknown(rows: DataFrame, known: DataFrame) -> DataFrame:
         # only the few ids that both sides hold leave the large one

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rareclass.operators import metrics as M
 from rareclass.operators import models as MD
 from rareclass.operators import tuning as T
-from rareclass.operators.prepare import drop_incomplete
-from rareclass.plans.common import RUNS, history, model_input, train_test
+from rareclass.operators.prepare import complete_condition, drop_incomplete
+from rareclass.plans.common import FEED, RUNS, history, model_input, train_test
+from rareclass.plans.feed import first_deliveries
 from rareclass.plans.logistic import evaluate_scored
 from rareclass.schema import KEY, LABEL, SELECTED_FEATURES
+from rareclass.sources import feed as FD
 from rareclass.sources.store import path_exists
 from rareclass.sources.tables import publish_table, read_table, write_stage
 from rareclass.workspace import job_dir
 
 NUM_TREES = 10
 SCORED_TEST_TABLE = "forest_scored_test"
+NEXT_DAY_TABLE = "forest_scored_next_day"
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
@@ -59,6 +63,24 @@ def forest_train_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return published
 
 
+def score_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the delivered day's transactions with a forest fitted on the whole history; publish them as a catalog table.
+
+    Transactions that lack a feature of the model stay without a score. The day's areas
+    over its labelled, scored rows are stored next to the table.
+    """
+    day = first_deliveries(FD.validated(read_table(spark, data_dir, FEED)).where("reason is null"))
+    whole = complete_condition(day, SELECTED_FEATURES)
+    filled = day.select(KEY, LABEL, whole.alias("whole"), *[F.coalesce(c, F.lit(0.0)).alias(c) for c in SELECTED_FEATURES])
+    scored = MD.score(MD.fit_forest(model_input(spark, data_dir), NUM_TREES), filled).select(
+        KEY, LABEL, *[F.when(F.col("whole"), F.col(c)).alias(c) for c in ("probability", "prediction")])
+    out = job_dir(spark, data_dir, "next_day")
+    publish_table(scored, NEXT_DAY_TABLE, f"{out}/{NEXT_DAY_TABLE}")
+    published = spark.table(NEXT_DAY_TABLE)
+    write_stage(M.areas(published.where(F.col(LABEL).isNotNull() & F.col("probability").isNotNull()), "probability"), f"{out}/metrics")
+    return published
+
+
 def _grid(spark: SparkSession, data_dir: str):
     train, test = train_test(spark, data_dir)
     rows, best = T.holdout_grid_search(train)

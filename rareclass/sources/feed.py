@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareclass.functions.numbers import DECIMAL_PATTERN, WHOLE_PATTERN, parse_decimal, parse_whole, strip_field
@@ -154,3 +154,37 @@ def validated(lines: DataFrame, types: Sequence[tuple[str, str]] = TXN_TYPES) ->
     data = data_lines(lines)
     return data.select("file_name", "line_no", "line", validation_reason(types).alias("reason"),
                        *[_typed(F.get(F.col("fields"), i), t).alias(c) for i, (c, t) in enumerate(types)])
+
+
+def write_files(lines: DataFrame, folder: str) -> None:
+    """Write delivered lines back as files: one for each file name, its lines in order, each ended by a line feed."""
+    (lines.select("file_name", "line_no", "line").repartition("file_name").sortWithinPartitions("file_name", "line_no")
+     .select("file_name", "line").write.mode("overwrite").partitionBy("file_name").text(folder))
+
+
+def read_folder(spark: SparkSession, folder: str, types: Sequence[tuple[str, str]] = TXN_TYPES) -> DataFrame:
+    """The data lines of all CSV files below ``folder`` under the declared columns, by the rules above.
+
+    Only a line feed ends a line. Files are read in parts by many tasks; a file's header is
+    the first line of the part that begins at its first byte. Since every header must name
+    the declared columns (case ignored, else ValueError), only lines that do so are compared
+    with their file's header, and data lines are never shuffled.
+    """
+    raw = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    text = F.regexp_replace(_text(F.col("value")), f"^{_BOM}", "")
+    lines = raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("begin"),
+                       F.col("value"), text.alias("text"))
+    heads = (lines.withColumn("place", F.monotonically_increasing_id()).where("begin = 0")
+             .groupBy("file_name").agg(F.min_by("text", "place").alias("text")).checkpoint())
+    expected = F.array(*[F.lit(c.lower()) for c, _ in types])
+
+    def names_columns(column: Column) -> Column:
+        return F.transform(_fields(column), F.lower) == expected
+
+    odd = heads.where(~names_columns(F.col("text"))).limit(5).collect()
+    if odd:
+        raise ValueError("headers do not match the declared columns: " + "; ".join(f"{r['file_name']}: {r['text'][:200]}" for r in odd))
+    like_header = F.lower("text").contains(types[0][0].lower()) & names_columns(F.col("text"))
+    data = (lines.where(~like_header & (F.trim(_text(F.col("value"))) != "")).select("value")
+            .unionByName(lines.where(like_header).join(heads, ["file_name", "text"], "left_anti").select("value")))
+    return typed_rows(data.select(_fields(_text(F.col("value"))).alias("fields")), types)

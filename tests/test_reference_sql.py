@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rareclass.plans import evaluate, explore, feed, prepare, requests
+from rareclass.plans import evaluate, explore, feed, merchants, prepare, requests
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -46,12 +46,16 @@ CASES = [
     (feed.feed_validate_quarantine, feed.QUARANTINE_SQL),
     (feed.csv_scan_declared, feed.DECLARED_ROWS_SQL),
     (feed.explore_and_label, feed.LABELLED_ROWS_SQL),
+    (feed.csv_folder_scan, feed.DECLARED_ROWS_SQL),
+    (merchants.merchant_velocity, merchants.MERCHANT_VELOCITY_SQL),
+    (explore.correlation_matrix, explore.CORRELATIONS_SQL),
+    (requests.feature_drift, requests.FEATURE_DRIFT_SQL),
 ]
 
 # order-dependent sums (trend moments, areas) agree to rounding, not bit for bit
 LOOSE = {"class_trend": 1e-7, "trend_band": 1e-7, "marginal_histogram": 1e-9, "describe_columns": 1e-9, "quartile_summary": 1e-9,
          "split_describe": 1e-9, "area_under_roc": 1e-9, "area_under_pr": 1e-9, "feature_separation": 1e-9,
-         "class_rollup": 1e-9, "class_histogram": 1e-9, "pr_curve": 1e-9, "roc_curve": 1e-9}
+         "correlation_matrix": 1e-7, "feature_drift": 1e-9, "merchant_velocity": 1e-9, "class_rollup": 1e-9, "class_histogram": 1e-9, "pr_curve": 1e-9, "roc_curve": 1e-9}
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
