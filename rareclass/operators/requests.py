@@ -78,7 +78,7 @@ def score_parsed(model, parsed: DataFrame, features: Sequence[str] = SELECTED_FE
 
 def score_requests(model, requests: DataFrame, payload: str = "feature", key: str = "request_id",
                    features: Sequence[str] = SELECTED_FEATURES) -> DataFrame:
-    """One row per distinct ``key``: key, result, error. Copies of a request are identical,
-    so one of them is kept before parsing."""
-    distinct = requests.dropDuplicates([key])
-    return score_parsed(model, parse_requests(distinct, payload, features, keep=[key]), features, keep=[key])
+    """One row per distinct ``key``: key, result, error. Copies of a request are identical, so
+    one of their answers is kept; the requests' text is never shuffled."""
+    answers = score_parsed(model, parse_requests(requests, payload, features, keep=[key]), features, keep=[key])
+    return answers.groupBy(key).agg(F.min(F.struct("result", "error")).alias("answer")).select(key, "answer.result", "answer.error")

@@ -8,6 +8,8 @@ Hadoop's file system API, so the store works on any file system Spark can write
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_COMMITTED"
@@ -25,6 +27,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def newest_written(spark: SparkSession, root: str) -> str | None:
+    """The last folder by name under ``root`` that Spark has finished writing."""
+    if not path_exists(spark, root):
+        return None
+    p, fs = _fs(spark, root)
+    folders = [st.getPath() for st in fs.listStatus(p) if st.isDirectory()]
+    return max((str(f) for f in folders if fs.exists(f.suffix("/_SUCCESS"))), default=None)
+
+
+def content_mark(spark: SparkSession, path: str) -> str:
+    """Changes when a file at ``path`` (a file or a folder of files) is replaced, added or removed."""
+    p, fs = _fs(spark, path)
+    files = fs.listStatus(p)
+    listed = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)
+    return hashlib.sha1(repr(listed).encode()).hexdigest()[:10]
+
+
 def committed_parts(spark: SparkSession, root: str) -> list[str]:
     """Folders of the committed parts under ``root``, oldest first."""
     if not path_exists(spark, root):

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from rareclass.operators import models as MD
 from rareclass.operators import requests as RQ
 from rareclass.plans.common import model_input
-from rareclass.streaming.requests import read_answers, start_request_scoring
+from rareclass.streaming.monitor import read_counts, start_request_monitor
+from rareclass.streaming.requests import read_answers, score_request_stream, start_request_scoring
+from tests.reference_parsing import request_error
 
 
 def test_stream_restart_equals_batch(spark, sf001, scratch_dir):
@@ -47,3 +49,38 @@ def test_stream_restart_equals_batch(spark, sf001, scratch_dir):
     assert got.count() == got.select("request_id").distinct().count() == req.select("request_id").distinct().count()
     batch = RQ.score_requests(MD.load_model(model_path), req)
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_monitor_counts_after_restart(spark, sf001, scratch_dir):
+    model_path, src = os.path.join(scratch_dir, "model"), os.path.join(scratch_dir, "incoming")
+    MD.save_model(MD.fit_forest(model_input(spark, sf001), 5), model_path)
+    requests = spark.read.parquet(os.path.join(sf001, "score_requests.parquet"))
+    out, ck = os.path.join(scratch_dir, "hours"), os.path.join(scratch_dir, "ck")
+    requests.where("request_id % 3 = 0").coalesce(1).write.parquet(f"{src}/part0")
+    start_request_monitor(spark, f"{src}/part*", model_path, out, ck, files_per_batch=1).awaitTermination()
+    first = sum(r["requests"] for r in read_counts(spark, out).collect())
+    # the rest, some requests again, and late ones come after a restart
+    requests.where("request_id % 3 > 0 or request_id % 2 = 0").repartition(3).write.parquet(f"{src}/part1")
+    start_request_monitor(spark, f"{src}/part*", model_path, out, ck, files_per_batch=1).awaitTermination()
+    got = {r["hour"].strftime("%d %H"): tuple(r)[1:] for r in read_counts(spark, out).collect()}
+
+    answers = {r["request_id"]: r["result"] for r in RQ.score_requests(MD.load_model(model_path), requests).collect()}
+    wanted = {}
+    for r in requests.dropDuplicates(["request_id"]).collect():
+        counts = wanted.setdefault(r["sent_at"].strftime("%d %H"), [0, 0, 0])
+        counts[0] += 1
+        counts[1] += request_error(r["feature"])[0] is not None
+        counts[2] += answers[r["request_id"]] == 1
+    assert got == {h: tuple(c) for h, c in wanted.items()}
+    assert 0 < first < len(answers)
+
+
+def test_replaced_request_table_is_answered_anew(spark, sf001, scratch_dir):
+    requests = spark.read.parquet(os.path.join(sf001, "score_requests.parquet"))
+    spark.read.parquet(os.path.join(sf001, "card_txns.parquet")).write.parquet(f"{scratch_dir}/card_txns.parquet")
+    for part in (0, 1):
+        requests.where(f"request_id % 2 = {part}").write.mode("overwrite").parquet(f"{scratch_dir}/score_requests.parquet")
+        wanted = {r[0] for r in spark.read.parquet(f"{scratch_dir}/score_requests.parquet").select("request_id").collect()}
+        for _ in range(2):
+            answered = [r[0] for r in score_request_stream(spark, scratch_dir).select("request_id").collect()]
+            assert len(answered) == len(wanted) and set(answered) == wanted
