@@ -208,7 +208,8 @@ def feature_separation(df: DataFrame, features: Sequence[str] = PCA_FEATURES, la
     for k in (0, 1):
         vk = F.when(F.col(label) == k, v)
         aggs += [F.count(vk).alias(f"n{k}"), F.avg(vk).alias(f"m{k}"), F.var_samp(vk).alias(f"v{k}")]
-    long = rows.groupBy("feature", "ord").agg(*aggs)
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(features)], "feature string, ord int")
+    long = names.join(rows.groupBy("feature", "ord").agg(*aggs), ["feature", "ord"], "left")  # a row for every feature
     sep = F.when((F.col("n0") >= 2) & (F.col("n1") >= 2) & ((F.col("v0") + F.col("v1")) > 0),
                  F.abs(F.col("m1") - F.col("m0")) / F.sqrt((F.col("v1") + F.col("v0")) / 2))
     long = long.select("feature", "ord", sep.alias("separation"))

@@ -16,7 +16,8 @@ point's counts are ``tp_i - p_i`` and ``fp_i - n_i``, so no ordered ``lag`` is n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rareclass.operators.ranking import running_totals
@@ -120,11 +121,6 @@ def area_values(df: DataFrame, score="score", label: str = LABEL) -> tuple[float
     return row["auroc"], row["aupr"]
 
 
-def _totals(df: DataFrame, label: str) -> tuple[int, int]:
-    row = df.agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")).first()
-    return int(row["pos"] or 0), int(row["neg"] or 0)
-
-
 def threshold_errors(df: DataFrame, prediction: str = "prediction", label: str = LABEL) -> DataFrame:
     """One row: n compared rows, errors, false_pos and false_neg of a 0/1 prediction."""
     pred, y = F.col(prediction), F.col(label)
@@ -140,21 +136,19 @@ def misclassified(df: DataFrame, prediction: str = "prediction", label: str = LA
 
 
 def binned_areas(df: DataFrame, score="score", label: str = LABEL, num_bins: int = 1000) -> DataFrame:
-    """ROC and PR areas from MLlib's evaluator, which down-samples the curve to about
-    ``num_bins`` points. Cheaper than the exact areas on very large scored tables, and
-    equal to what the stock evaluator reports by default."""
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    """n, positives and the ROC and PR areas of the score cut into about ``num_bins`` bins of equally many rows.
 
+    One aggregate sketches the bins' edges and a second counts the classes in each, so
+    nothing is sorted or shuffled by score: cheaper than the exact areas on very large
+    scored tables.
+    """
     s = F.col(score) if isinstance(score, str) else score
-    scored = df.select(s.cast("double").alias("_score"), F.col(label).cast("double").alias("_label")).cache()
-    try:
-        ev = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol="_label", numBins=num_bins)
-        auroc = ev.setMetricName("areaUnderROC").evaluate(scored)
-        aupr = ev.setMetricName("areaUnderPR").evaluate(scored)
-        P, N = _totals(scored.withColumnRenamed("_label", label), label)
-    finally:
-        scored.unpersist()
-    spark = df.sparkSession
-    ok = P > 0 and N > 0
-    return spark.createDataFrame([(P + N, P, auroc if ok else None, aupr if ok else None, num_bins)],
-                                 "n bigint, positives bigint, auroc double, aupr double, num_bins int")
+    scored = df.select(s.cast("double").alias("_score"), F.col(label).alias("_label"))
+    shares = [i / num_bins for i in range(1, num_bins)]
+    edges = scored.agg(F.percentile_approx("_score", shares, 10 * num_bins)).first()[0] or [0.0]
+    cut = Bucketizer(splits=[float("-inf"), *sorted(set(edges)), float("inf")], inputCol="_score", outputCol="_bin")
+    counts = cut.transform(scored).groupBy("_bin").agg(F.count_if(F.col("_label") == 1).alias("p"), F.count_if(F.col("_label") == 0).alias("n"))
+    down, all_bins = Window.orderBy(F.col("_bin").desc()), Window.partitionBy()  # one row for each bin
+    points = counts.select("p", "n", F.sum("p").over(down).alias("tp"), F.sum("n").over(down).alias("fp"),
+                           F.sum("p").over(all_bins).alias("pos_total"), F.sum("n").over(all_bins).alias("neg_total"))
+    return areas_from_points(points).withColumn("num_bins", F.lit(num_bins))

@@ -62,10 +62,12 @@ def order_rows(df: DataFrame, time: str = TIME, key: str = KEY,
     """Sort by time ascending (nulls first, NaN last) then key, numbered from 1 as ``position``.
 
     The numbering is a distributed running count (see ``operators.ranking``), not a
-    window over a single partition.
+    window over a single partition. Copies of a row are told apart by their place in the
+    input, so that the sort can spread a row with very many copies over several tasks.
     """
     cols = list(columns) if columns is not None else df.columns
-    return number_rows(df.select(*cols), [F.col(time).asc_nulls_first(), F.col(key).asc()], "position")
+    rows = df.select(*cols, F.monotonically_increasing_id().alias("_copy"))
+    return number_rows(rows, [F.col(time).asc_nulls_first(), F.col(key).asc(), F.col("_copy")], "position").drop("_copy")
 
 
 def preview_rows(df: DataFrame, n: int = 5, time: str = TIME, key: str = KEY) -> DataFrame:

@@ -29,13 +29,17 @@ def describe(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS, by: Sequen
     above every number, so it makes mean, stddev and max NaN, while min skips it unless
     every value is NaN. The table is unpivoted in the stream and aggregated per column:
     one pass, a handful of aggregates that stay in whole-stage code generation, and a
-    shuffle of one partial row per column and task.
+    shuffle of one partial row per column and task. Without groups, every column has a row
+    whatever the table holds.
     """
     stack = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
                                for c in columns]))
     out = df.select(*by, stack).groupBy(*by, "column").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"), F.max("value").alias("max"))
+    if not by:
+        names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+        out = names.join(out, "column", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
     return out.select(*by, "column", "n", "mean", "stddev", "min", "max")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rareclass.operators.metrics import area_values
 from rareclass.operators.models import DEFAULT_FOREST_SEED, fit_forest, score
 from rareclass.operators.split import random_split
-from rareclass.schema import KEY, LABEL
+from rareclass.schema import KEY, LABEL, SELECTED_FEATURES
 
 TREE_GRID = (5, 10, 20, 30)
 HOLDOUT_SEED = 54321
@@ -33,7 +33,7 @@ def holdout_grid_search(train: DataFrame, grid: Sequence[int] = TREE_GRID, train
     (num_trees, validation_aupr, is_best); the first maximum wins. Fails when the
     validation part holds no positive or no negative row.
     """
-    parts = random_split(train, train_ratio, seed, key, sides=("fit", "validation")).cache()
+    parts = random_split(train.select(key, label, *SELECTED_FEATURES), train_ratio, seed, key, sides=("fit", "validation")).cache()
     try:
         fit_rows = parts.where(F.col("split") == "fit").drop("split")
         val_rows = parts.where(F.col("split") == "validation").drop("split")

@@ -108,5 +108,5 @@ def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binned_curve_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AUROC and AUPR of the fixed score on about 1,000 score bins (the stock evaluator's default)."""
+    """AUROC and AUPR of the fixed score on about 1,000 score bins."""
     return M.binned_areas(fixed_score_rows(spark, data_dir), num_bins=1000)

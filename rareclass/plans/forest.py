@@ -197,12 +197,17 @@ def _data_mark(spark: SparkSession, data_dir: str) -> str:
     return "-".join(str(v) for v in total)
 
 
-def _experiment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every requested experiment once for the current data and append new runs' metrics to the log."""
+def _experiment_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Run every requested experiment once for the current data and append new runs' metrics to the log.
+
+    Returns the runs, and the log's rows for them. A run whose request has changed since is
+    logged again, with the values of its new request.
+    """
     runs = read_table(spark, data_dir, RUNS)
     path = _log_path(spark, data_dir)
     mark = _data_mark(spark, data_dir)
-    log = _read_log(spark, path).where(F.col("data") == mark)
+    current = F.col("data") == mark
+    log = _read_log(spark, path).where(current)
     known = {(r["num_trees"], r["seed_used"]): (r["auroc"], r["aupr"]) for r in
              log.groupBy("num_trees", "seed_used").agg(
                  F.max(F.when(F.col("metric") == "auroc", F.col("value"))).alias("auroc"),
@@ -214,26 +219,22 @@ def _experiment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         result = result.checkpoint(eager=True)  # fits ran once; later steps reuse the rows
     finally:
         train.unpersist()
-    logged = log.select("run_id").distinct()
-    new = (result.where(F.col("status") == "ok").join(logged, "run_id", "left_anti")
-           .select("run_id", "num_trees", "seed_used",
-                   F.inline(F.array(F.struct(F.lit("auroc").alias("metric"), F.col("auroc").alias("value")),
-                                    F.struct(F.lit("aupr").alias("metric"), F.col("aupr").alias("value")))))
-           .withColumn("data", F.lit(mark)))
-    new = new.cache()
+    request = ["run_id", "num_trees", "seed_used"]
+    valid = result.where(F.col("status") == "ok")
+    new = (valid.join(log.select(*request).distinct(), request, "left_anti")
+           .select(*request, F.inline(F.array(F.struct(F.lit("auroc").alias("metric"), F.col("auroc").alias("value")),
+                                              F.struct(F.lit("aupr").alias("metric"), F.col("aupr").alias("value")))))
+           .withColumn("data", F.lit(mark)).checkpoint(eager=True))
     if new.count():
         new.write.mode("append").parquet(path)
-    new.unpersist()
-    return result
+    return result, _read_log(spark, path).where(current).join(valid.select(*request), request, "left_semi")
 
 
 def forest_experiment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per experiment request: parsed tree count, seed used, status and test areas."""
-    return _experiment_runs(spark, data_dir)
+    return _experiment_runs(spark, data_dir)[0]
 
 
 def experiment_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the current data's experiments after running the requests: one row per valid run and metric."""
-    _experiment_runs(spark, data_dir)
-    log = _read_log(spark, _log_path(spark, data_dir)).where(F.col("data") == _data_mark(spark, data_dir))
-    return log.select("run_id", "num_trees", "metric", "value")
+    return _experiment_runs(spark, data_dir)[1].select("run_id", "num_trees", "metric", "value")

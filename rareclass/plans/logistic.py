@@ -48,7 +48,7 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fit's objective (mean negative log-likelihood) at each iteration."""
-    return MD.logistic_history(_fit_all(spark, data_dir)[1])
+    return MD.logistic_history(MD.fit_logistic(model_input(spark, data_dir), polish=False))
 
 
 def logistic_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def feature_selection_then_fit(spark: SparkSession, data_dir: str, top: int = 13
 
     No test row influences the ranking or the fit.
     """
-    labelled = history(spark, data_dir).where(F.col(LABEL).isin(0, 1))
+    labelled = history(spark, data_dir).where(F.col(LABEL).isin(0, 1)).select(KEY, LABEL, *PCA_FEATURES)
     train = random_split(labelled, 0.7, SPLIT_SEED).where(F.col("split") == "train").drop("split").cache()
     try:
         ranked = separation(train, PCA_FEATURES, LABEL, top).where(F.col("selected"))

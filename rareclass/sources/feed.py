@@ -91,7 +91,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
     A column's type is the narrowest of int (whole numbers within 32 bits), bigint
     (within 64 bits), double (decimal numbers, exponent allowed) and string, over every
-    non-empty value of every data line. One pass over all lines, aggregated per column
+    non-empty value of every data line; a column without values is string. One pass over all lines, aggregated per column
     position after unpivoting the fields.
     """
     first = (headers(lines).orderBy("file_name").limit(1).select("header_names").first())
@@ -110,7 +110,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     out = []
     for i, n in enumerate(names):
         c = counts.get(i)
-        t = ("int" if c is None or c["not_int"] == 0 else "bigint" if c["not_bigint"] == 0
+        t = ("string" if c is None else "int" if c["not_int"] == 0 else "bigint" if c["not_bigint"] == 0
              else "double" if c["not_double"] == 0 else "string")
         out.append((i + 1, n, t))
     return lines.sparkSession.createDataFrame(out, "position int, name string, type string")
