@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from rareclass.operators import metrics as M
 from rareclass.operators import models as MD
 from rareclass.operators import tuning as T
-from rareclass.operators.prepare import complete_condition, drop_incomplete
+from rareclass.operators.prepare import complete_condition, drop_incomplete, model_rows
 from rareclass.plans.common import FEED, RUNS, history, model_input, train_test
 from rareclass.plans.feed import first_deliveries
 from rareclass.plans.logistic import evaluate_scored
-from rareclass.schema import KEY, LABEL, SELECTED_FEATURES
+from rareclass.schema import KEY, LABEL, SELECTED_FEATURES, TIME
 from rareclass.sources import feed as FD
 from rareclass.sources.store import path_exists
 from rareclass.sources.tables import publish_table, read_table, write_stage
@@ -21,6 +21,9 @@ from rareclass.workspace import job_dir
 NUM_TREES = 10
 SCORED_TEST_TABLE = "forest_scored_test"
 NEXT_DAY_TABLE = "forest_scored_next_day"
+# Seconds since the first transaction: where each backtest begins, and where a retrained model's transactions end.
+CUTOFFS = (86400, 108000, 129600, 151200)
+RETRAINED_UNTIL = 216000
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
@@ -81,6 +84,50 @@ def score_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return published
 
 
+def _judged(train: DataFrame, test: DataFrame) -> tuple:
+    """The forest fitted on ``train`` (None without both classes there), and its exact areas and errors on ``test``."""
+    classes = {r[0] for r in train.select(LABEL).distinct().collect()}
+    if classes != {0, 1}:
+        return None, None, None, None
+    model = MD.fit_forest(train, NUM_TREES)
+    m = evaluate_scored(MD.score(model, test.select(LABEL, *SELECTED_FEATURES)))
+    return model, m["auroc"], m["aupr"], m["errors"]
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forests fitted on the transactions before each cutoff, judged on those up to the next."""
+    rows = drop_incomplete(model_input(spark, data_dir), [TIME]).select(KEY, TIME, LABEL, *SELECTED_FEATURES).checkpoint()
+    ends = [F.col(TIME) < c for c in CUTOFFS[1:]] + [F.lit(True)]
+    out = []
+    for cutoff, before_end in zip(CUTOFFS, ends):
+        train, test = rows.where(F.col(TIME) < cutoff), rows.where((F.col(TIME) >= cutoff) & before_end)
+        counts = [v for side in (train, test) for v in side.agg(F.count(F.lit(1)), F.count_if(F.col(LABEL) == 1)).first()]
+        out.append((float(cutoff), *counts, *_judged(train, test)[1:]))
+    return spark.createDataFrame(out, "cutoff double, train_rows bigint, train_positives bigint, test_rows bigint, test_positives bigint, "
+                                      "auroc double, aupr double, errors bigint")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a forest with the newest transactions too, and put it into use if it does better on still later ones.
+
+    The model in use is stored in the job folder with its feature order. It stays in place
+    unless the retrained one has the higher AUPR.
+    """
+    day = first_deliveries(FD.validated(read_table(spark, data_dir, FEED)).where("reason is null"))
+    columns = [KEY, TIME, LABEL, *SELECTED_FEATURES]
+    old, new = (drop_incomplete(model_rows(rows), [TIME]).select(columns) for rows in (history(spark, data_dir), day))
+    new = new.checkpoint()
+    recent, later = new.where(F.col(TIME) < RETRAINED_UNTIL), new.where(F.col(TIME) >= RETRAINED_UNTIL)
+    n = later.agg(F.count(F.lit(1)), F.count_if(F.col(LABEL) == 1)).first()
+    current, retrained = _judged(old, later), _judged(old.unionByName(recent), later)
+    better = retrained[2] is not None and (current[2] is None or retrained[2] > current[2])
+    path = job_dir(spark, data_dir, "models", "in_use")
+    if better or (current[0] and not path_exists(spark, path)):
+        MD.save_model((retrained if better else current)[0], path)
+    return spark.createDataFrame([("current", *n, *current[1:3], not better), ("retrained", *n, *retrained[1:3], better)],
+                                 "model string, test_rows bigint, test_positives bigint, auroc double, aupr double, promoted boolean")
+
+
 def _grid(spark: SparkSession, data_dir: str):
     train, test = train_test(spark, data_dir)
     rows, best = T.holdout_grid_search(train)

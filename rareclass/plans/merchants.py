@@ -1,10 +1,10 @@
-"""Jobs that look at transactions merchant by merchant."""
+"""Jobs that look for suspicious merchants and transactions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rareclass.operators import velocity
+from rareclass.operators import suspicion, velocity
 from rareclass.plans.common import history
 
 MERCHANT_VELOCITY_SQL = """
@@ -24,3 +24,13 @@ SELECT txn_id, NULL, NULL, NULL FROM t WHERE NOT coalesce(merchant_id IS NOT NUL
 def merchant_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every transaction, what its merchant did in the hour before."""
     return velocity.merchant_velocity(history(spark, data_dir))
+
+
+def merchant_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants by how unlikely their number of frauds is to be mere chance."""
+    return suspicion.merchant_risk(history(spark, data_dir))
+
+
+def outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each transaction lies from all others, whatever its label."""
+    return suspicion.outlier_scores(history(spark, data_dir))

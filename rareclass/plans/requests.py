@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rareclass.operators import requests as RQ
 from rareclass.operators.drift import population_stability
-from rareclass.operators.models import load_model
-from rareclass.plans.common import REQUESTS, history
-from rareclass.schema import KEY, SELECTED_FEATURES
+from rareclass.operators.models import fit_logistic, load_model, score_logistic
+from rareclass.plans.common import REQUESTS, history, model_input
+from rareclass.schema import KEY, LABEL, SELECTED_FEATURES
 from rareclass.sources.tables import read_table
 
 
@@ -81,3 +82,20 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     old = history(spark, data_dir).select(KEY, *SELECTED_FEATURES).dropDuplicates([KEY])
     new = RQ.parse_requests(requests_table(spark, data_dir), keep=["request_id"]).where("error is null").dropDuplicates(["request_id"])
     return population_stability(old, new, SELECTED_FEATURES)
+
+
+def explain_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature value of every request adds to the log-odds of fraud, the largest first.
+
+    A contribution is the logistic coefficient times the distance from the feature's mean
+    over genuine transactions.
+    """
+    rows = model_input(spark, data_dir)
+    model = fit_logistic(rows)
+    means = rows.where(F.col(LABEL) == 0).agg(*[F.avg(c) for c in SELECTED_FEATURES]).first()
+    parsed = RQ.parse_requests(requests_table(spark, data_dir), keep=["request_id"]).where("error is null").dropDuplicates(["request_id"])
+    parts = F.array(*[F.struct((F.lit(-b) * (F.col(c) - F.lit(m))).alias("less"), F.lit(i).alias("i"), F.lit(c).alias("feature"), F.col(c).alias("value"))
+                      for i, (c, b, m) in enumerate(zip(SELECTED_FEATURES, model.coefficients, means))])
+    return (score_logistic(model, parsed).select("request_id", "probability", F.posexplode(F.array_sort(parts)).alias("place", "part"))
+            .select("request_id", "part.feature", "part.value", (-F.col("part.less")).alias("contribution"),
+                    (F.col("place") + 1).alias("rank"), "probability"))
