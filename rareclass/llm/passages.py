@@ -6,7 +6,9 @@ anchors, wherever they stand. Neighbouring windows with one anchor form a segmen
 every window lies in exactly one.
 
 1. Only segments whose anchor occurs again, in another segment or, where repeats inside one
-   document count, in the same one, can hold repeated windows.
+   document count, in the same one, can hold repeated windows. Anchors are counted first,
+   and those that recur marked in a table of bits of fixed size. Segments that the table
+   doesn't know are never shuffled; those that it takes in by mistake only cost work.
 2. Equal segments are counted first; all but the earliest are repeats as a whole.
 3. What is left of an anchor's segments is compared by text, in buckets of bounded size. The
    caller gives the comparison.
@@ -21,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +32,9 @@ from pyspark.sql import functions as F
 CROWDED = 500
 # Segments that are compared in one piece of work.
 BUCKET_ROWS = 10_000
+# Size of the table that marks recurring anchors, and of the pieces in which it is made.
+MARK_BITS = 1 << 27
+MARK_PIECE = 1 << 19
 SEGMENT = "anchor long, digest long, doc long, version int, start int, windows int"
 ALL_SEGMENTS = f"{SEGMENT}, periodic boolean"
 SPAN = "doc long, version int, start int, stop int"
@@ -161,12 +167,37 @@ def _gathered(parts: Iterator[dict[str, np.ndarray]], rows: int = 100_000) -> It
         yield pd.DataFrame({c: np.concatenate([h[c] for h in held]) for c in held[0]})
 
 
-def _all_segments(texts: DataFrame, kind: Units) -> DataFrame:
+def _marks(anchors: DataFrame) -> np.ndarray:
+    """A table of ``MARK_BITS`` bits in 64-bit words; an anchor's last bits name its own."""
+    place = F.col("anchor").bitwiseAND(MARK_BITS - 1)
+    words = (anchors.groupBy(F.shiftright(place, 6).cast("int").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 as int))")).alias("bits")))
+
+    def piece(key: tuple, rows: pa.Table) -> pa.Table:
+        table = np.zeros(MARK_PIECE // 64, dtype=np.int64)
+        table[rows["word"].to_numpy() % len(table)] = rows["bits"].to_numpy()
+        return pa.table({"piece": pa.array([key[0].as_py()], pa.int32()), "table": pa.array([table.tobytes()], pa.binary())})
+
+    marks = np.zeros(MARK_BITS // 64, dtype=np.int64)
+    made = words.groupBy(F.shiftright("word", (MARK_PIECE // 64).bit_length() - 1).alias("piece"))
+    for row in made.applyInArrow(piece, "piece int, table binary").toLocalIterator():
+        table = np.frombuffer(row["table"], dtype=np.int64)
+        marks[row["piece"] * len(table):(row["piece"] + 1) * len(table)] = table
+    return marks
+
+
+def _all_segments(texts: DataFrame, kind: Units, marks: np.ndarray | None = None) -> DataFrame:
+    """The segments of all texts, or those whose anchor is marked."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def parts():
             for rows in batches:
                 for text, doc, version in zip(rows["text"], rows["doc"], rows["version"], strict=True):
-                    anchor, digest, start, windows, periodic = segments(text, kind)
+                    found = segments(text, kind)
+                    if marks is not None:
+                        place = found[0] & (MARK_BITS - 1)
+                        known = (marks[place >> 6] >> (place & 63) & 1).astype(bool)
+                        found = tuple(column[known] for column in found)
+                    anchor, digest, start, windows, periodic = found
                     yield {"anchor": anchor, "digest": digest, "doc": np.full(len(start), doc),
                            "version": np.full(len(start), version), "start": start, "windows": windows,
                            "periodic": periodic}
@@ -220,10 +251,9 @@ def repeated_spans(docs: DataFrame, kind: Units, compare: Callable[[pd.DataFrame
     ``piece``, ordered by place, and returns the spans that repeat earlier ones.
     """
     texts = docs.select("doc", "version", "text")
-    cut = _all_segments(texts, kind)
     sizes = [F.count("*").alias("count"), F.max("periodic").alias("inner")]
-    again = cut.groupBy("anchor").agg(*sizes).where("count > 1 or inner").select("anchor")
-    known = _split_repeats(cut.join(again, "anchor"), ["anchor", "digest"], kind).checkpoint()
+    again = _all_segments(texts, kind).groupBy("anchor").agg(*sizes).where("count > 1 or inner").select("anchor")
+    known = _split_repeats(_all_segments(texts, kind, _marks(again)), ["anchor", "digest"], kind).checkpoint()
     last = F.col("start") + F.col("windows") + (kind.width - 1)
     whole = known.where("repeat")
 
