@@ -28,6 +28,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rareclass.llm.spreading import stored
+
 # Different segments that one anchor may have before it is taken apart into windows.
 CROWDED = 500
 # Segments that are compared in one piece of work.
@@ -253,14 +255,14 @@ def repeated_spans(docs: DataFrame, kind: Units, compare: Callable[[pd.DataFrame
     texts = docs.select("doc", "version", "text")
     sizes = [F.count("*").alias("count"), F.max("periodic").alias("inner")]
     again = _all_segments(texts, kind).groupBy("anchor").agg(*sizes).where("count > 1 or inner").select("anchor")
-    known = _split_repeats(_all_segments(texts, kind, _marks(again)), ["anchor", "digest"], kind).checkpoint()
+    known = stored(_split_repeats(_all_segments(texts, kind, _marks(again)), ["anchor", "digest"], kind))
     last = F.col("start") + F.col("windows") + (kind.width - 1)
     whole = known.where("repeat")
 
     left = known.where("not repeat")
     shared = left.groupBy("anchor").agg(*sizes).where("count > 1 or inner")
     left = left.join(shared, "anchor").withColumn("crowded", F.col("count") > CROWDED)
-    left = _with_text(texts, left.distinct(), kind).checkpoint()
+    left = stored(_with_text(texts, left.distinct(), kind))
     single = _split_repeats(left.where("piece is null").drop("piece"), ["anchor", "digest"], kind).where("repeat")
 
     calm = left.where("piece is not null")

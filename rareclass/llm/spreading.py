@@ -1,10 +1,24 @@
-"""Joining rows with a lookup table when one key may hold a large part of the rows."""
+"""Helpers for large steps: joins in which one key may hold a large part of the rows, and results kept on the way."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rareclass.workspace import shared_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder below the session's shared folder and read from there.
+
+    Like a checkpoint it survives lost executors and ends the lineage, but its columns are compressed.
+    """
+    path = f"{shared_dir(df.sparkSession)}/corpus-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
 
 def spread_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "inner", slices: int = 32) -> DataFrame:
     """Join on ``on`` with the rows of each key dealt over ``slices`` tasks.
