@@ -5,16 +5,15 @@ document is. Each item is known by a MinHash sketch, the smallest hashes of its
 Items are partitioned by size, and each partition has its own sketch length: so long that a
 document which holds enough of an item always holds a part of its sketch. Documents that
 hit a sketch are candidates; their shingles are then compared with the item's word by word.
+
+The benchmark stays a table. Every task gets only two bit tables of fixed size, which tell
+which shingles of a document may occur in a sketch or an item; the others are never shuffled.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -22,120 +21,138 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rareclass.llm.spreading import spread_join, stored
+
 NOT_WORD = re.compile(r"[\W_]+")
-# Words of the items that are looked for in one pass over the documents.
-PASS_WORDS = 200_000
-FOUND = "array<struct<item_id:long,shared:int,shingles:int>>"
+# Kana and Chinese characters: their scripts put no spaces between words.
+UNSPACED = re.compile(r"[぀-ヿ㐀-䶿一-鿿豈-﫿]")
+SHINGLES = "array<struct<shingle:string,code:long,sketch:boolean>>"
+# Bits in each table of hashes; more hashes only let more shingles through that are then dropped in the joins.
+BITS = 1 << 25
+BITS_IN_ROW = 1 << 15  # what Spark's bitmap functions hold in one row
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case words; signs and white space only separate them."""
-    return NOT_WORD.sub(" ", (text or "").lower()).split()
+    """Lower-case words, and single characters of scripts without spaces; signs and white space only separate them."""
+    text = (text or "").lower()
+    return NOT_WORD.sub(" ", text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
+
 
+def word_codes(words: list[str]) -> np.ndarray:
+    """A hash of each word."""
+    return np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words], dtype=np.uint64)
 
-def shingle_hashes(words: list[str], size: int) -> np.ndarray:
-    """A hash of each run of ``size`` words, or of all words if there are fewer."""
-    if not words:
-        return np.zeros(0, dtype=np.uint64)
-    codes = np.array([xxhash.xxh64_intdigest(w) for w in words], dtype=np.uint64)
-    size = min(size, len(codes))
-    hashes = np.full(len(codes) - size + 1, size, dtype=np.uint64)
+
+def shingle_codes(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words."""
+    hashes = np.full(max(0, len(codes) - size + 1), size, dtype=np.uint64)
     for i in range(size):
         hashes = (hashes ^ codes[i:i + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
-    return hashes
+    return hashes.view(np.int64)
+
 
+def item_shingles(text: str | None, size: int, least: float) -> list[dict]:
+    """The distinct shingles of an item, and which of them make up its sketch.
 
-def shingles(words: list[str], size: int) -> set[tuple[str, ...]]:
-    """The distinct runs of ``size`` words, or all words if there are fewer."""
+    An item of fewer than ``size`` words is one shingle.
+    """
+    words = words_of(text)
     size = min(size, len(words))
-    return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if words else set()
-
-
-@dataclass
-class ItemIndex:
-    """Sketches and shingles of some benchmark items."""
-
-    texts: list[str]
-    size: int
-    least: float
-    parts: list[set[tuple[str, ...]]] = field(init=False)
-    keys: np.ndarray = field(init=False)
-    items: dict[int, list[int]] = field(init=False)
-
-    def __post_init__(self):
-        self.parts, found = [], defaultdict(list)
-        for i, text in enumerate(self.texts):
-            words = words_of(text)
-            self.parts.append(shingles(words, self.size))
-            hashes = np.unique(shingle_hashes(words, self.size))
-            # The partition holds items of 2^p to 2^(p+1) - 1 shingles; its largest sets the sketch length.
-            largest = (1 << len(hashes).bit_length()) - 1
-            sketch = largest - math.ceil(self.least * largest - 1e-9) + 1
-            for h in hashes[:sketch].tolist():
-                found[h].append(i)
-        self.items = dict(found)
-        self.keys = np.array(sorted(found), dtype=np.uint64)
-
-    def search(self, text: str | None) -> list[tuple[int, int]]:
-        """Items of which the text holds the least share or more, with the number of shingles shared."""
+    if not size:
+        return []
+    codes = shingle_codes(word_codes(words), size).tolist()
+    found = {" ".join(words[i:i + size]): code for i, code in enumerate(codes)}
+    # The partition holds items of 2^p to 2^(p+1) - 1 shingles; its largest sets the sketch length.
+    largest = (1 << len(found).bit_length()) - 1
+    length = largest - math.ceil(least * largest - 1e-9) + 1
+    return [{"shingle": s, "code": c, "sketch": i < length}
+            for i, (s, c) in enumerate(sorted(found.items(), key=lambda x: (x[1], x[0])))]
+
+
+def indexed_items(benchmark: DataFrame, size: int, least: float) -> DataFrame:
+    """One row for each shingle of each distinct item, with the item's number and how many shingles it has."""
+    @F.pandas_udf(SHINGLES)
+    def parts(texts: pd.Series) -> pd.Series:
+        return pd.Series([item_shingles(t, size, least) for t in texts], dtype=object)
+
+    items = stored(benchmark.select("item_id", "text").distinct()
+                   .select("item_id", F.monotonically_increasing_id().alias("item"), parts("text").alias("parts")))
+    return items.select("item_id", "item", F.size("parts").alias("shingles"), F.inline("parts"))
+
+
+def bit_table(codes: DataFrame) -> np.ndarray:
+    """A table of ``BITS`` bits in which those of every ``code`` are set."""
+    place = F.pmod("code", F.lit(BITS))
+    rows = (codes.groupBy(F.floor(place / BITS_IN_ROW).alias("row"))
+            .agg(F.bitmap_construct_agg(place % BITS_IN_ROW).alias("bits")))
+    table = np.zeros((BITS // BITS_IN_ROW, BITS_IN_ROW // 8), dtype=np.uint8)
+    for row in rows.toLocalIterator():
+        table[row["row"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return table.ravel()
+
+
+def known_shingles(text: Column | str, items: DataFrame, size: int) -> Column:
+    """The distinct shingles of each text that may occur in ``items``; none if it hits no sketch."""
+    lengths = sorted({size, *(r[0] for r in items.where("shingles = 1").select(F.size(F.split("shingle", " "))).distinct().collect())})
+    sketches, parts = bit_table(items.where("sketch")), bit_table(items)
+
+    def are_set(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        place = codes & (BITS - 1)
+        return (table[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+    def search(text: str | None) -> list[dict]:
         words = words_of(text)
-        hashes = shingle_hashes(words, self.size)
-        if not len(hashes) or not len(self.keys):
-            return []
-        at = np.searchsorted(self.keys, hashes)
-        hit = np.unique(hashes[self.keys[np.minimum(at, len(self.keys) - 1)] == hashes])
-        candidates = sorted({i for h in hit.tolist() for i in self.items[h]})
-        if not candidates:
-            return []
-        own = shingles(words, self.size)
-        shared = [(i, len(self.parts[i] & own)) for i in candidates]
-        return [(i, n) for i, n in shared if n >= self.least * len(self.parts[i]) - 1e-9]
-
-
-def found_items(text: Column | str, items: list[tuple[int | None, str]], size: int, least: float) -> Column:
-    """The ``items`` (id and text) that each text contains: id, shingles shared and shingles of the item."""
-    @F.pandas_udf(FOUND)
-    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = ItemIndex([t for _, t in items], size, least)
-        for texts in batches:
-            yield pd.Series([[{"item_id": items[i][0], "shared": n, "shingles": len(index.parts[i])}
-                              for i, n in index.search(t)] for t in texts], dtype=object)
-
-    return search(text)
-
-
-def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
-    """The distinct benchmark items in blocks of about PASS_WORDS words, small enough to send to every task."""
-    items = benchmark.where("text is not null").select("item_id", "text").distinct()
-    block, held = [], 0
-    for row in items.orderBy("item_id", "text").toLocalIterator():
-        block.append((row["item_id"], row["text"]))
-        held += row["text"].count(" ") + 1
-        if held >= PASS_WORDS:
-            yield block
-            block, held = [], 0
-    if block:
-        yield block
+        single = word_codes(words)
+        found, hit = {}, False
+        for length in lengths:
+            codes = shingle_codes(single, length)
+            at = np.flatnonzero(are_set(parts, codes))
+            sketched = are_set(sketches, codes[at])
+            hit = hit or bool(sketched.any())
+            for i, code, sketch in zip(at.tolist(), codes[at].tolist(), sketched.tolist(), strict=True):
+                found[" ".join(words[i:i + length])] = (code, sketch)
+        return [{"shingle": s, "code": c, "sketch": k} for s, (c, k) in found.items()] if hit else []
+
+    @F.pandas_udf(SHINGLES)
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series([search(t) for t in texts], dtype=object)
+
+    return known(text)
+
+
+def contained(rows: DataFrame, items: DataFrame, least: float) -> DataFrame:
+    """``row``, ``item``, ``shared`` and ``shingles`` for each item of which a row's ``known`` shingles hold enough."""
+    own = rows.select("row", F.inline("known"))
+    candidates = spread_join(own.where("sketch").select("row", "code"), items.where("sketch").select("code", "item"),
+                             "code", "row").select("row", "item").distinct()
+    wanted = spread_join(candidates, items.select("item", "shingle", "shingles"), "item", "row")
+    return (wanted.join(own.select("row", "shingle"), ["row", "shingle"])
+            .groupBy("row", "item", "shingles").agg(F.count("*").cast("int").alias("shared"))
+            .where(F.col("shared") >= least * F.col("shingles") - 1e-9))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, least: float = 0.8) -> DataFrame:
     """``doc_id``, ``item_id``, ``shared`` and ``containment`` for each benchmark item inside a document.
 
     An item is inside if the document holds at least ``least`` of its distinct shingles of
-    ``size`` words; an item with fewer words is one shingle and matches only texts of the
-    same words. Null and empty texts match nothing. Repeated documents are all reported,
-    repeated items once. Large benchmarks take one pass over the documents per block.
+    ``size`` words. An item of fewer words is one shingle, and inside wherever these words
+    stand in a row. Null and empty texts match nothing, and empty tables give no rows.
+    Repeated documents are all reported, repeated items once. Other columns are not read.
     """
-    blocks = [docs.select("doc_id", F.inline(found_items("text", block, size, least))) for block in item_blocks(benchmark)]
-    none = docs.where("false").select("doc_id", F.lit(0).cast("long").alias("item_id"), F.lit(0).alias("shared"),
-                                      F.lit(0).alias("shingles"))
-    found = functools.reduce(DataFrame.union, blocks or [none])
-    return found.select("doc_id", "item_id", "shared", (F.col("shared") / F.col("shingles")).alias("containment"))
+    items = indexed_items(benchmark, size, least)
+    rows = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
+                              known_shingles("text", items, size).alias("known")).where(F.size("known") > 0))
+    names = items.select("item", "item_id").distinct()
+    return (contained(rows, items, least).join(rows.select("row", "doc_id"), "row").join(names, "item")
+            .select("doc_id", "item_id", "shared", (F.col("shared") / F.col("shingles")).alias("containment")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, least: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item, by the rules of ``leaks``."""
-    for block in item_blocks(benchmark):
-        docs = docs.where(F.size(found_items("text", block, size, least)) == 0)
-    return docs
+    """The rows of ``docs`` that contain no benchmark item, by the rules of ``leaks``, with all their columns."""
+    items = indexed_items(benchmark, size, least)
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"),
+                              known_shingles("text", items, size).alias("known")))
+    suspects = rows.where(F.size("known") > 0)
+    clean = suspects.join(contained(suspects, items, least).select("row").distinct(), "row", "left_anti")
+    return rows.where(F.size("known") == 0).select("doc.*").union(clean.select("doc.*"))

@@ -111,15 +111,29 @@ def test_benchmark_items_match_exact_containment(spark):
     documents = spark.createDataFrame(texts, "doc_id long, text string, shared string")
     benchmark = spark.createDataFrame([*items, items[3], (99, None), (98, "")], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]) for r in benchmarks.leaks(documents, benchmark).collect()}
-    own = {i: benchmarks.shingles(benchmarks.words_of(t), 5) for i, t, _ in texts}
+
+    def shingles(text: str, size: int) -> set[tuple[str, ...]]:
+        words = (text or "").lower().split()
+        return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
+
     wanted = set()
     for item, text in items:
-        parts = benchmarks.shingles(text.split(), 5)
-        wanted |= {(i, item) for i, s in own.items() if len(parts & s) >= 0.8 * len(parts) - 1e-9}
-    assert got == wanted and wanted
-    clean = {r["doc_id"] for r in benchmarks.without_leaks(documents, benchmark).collect()}
-    assert clean == set(own) - {i for i, _ in wanted}
-    assert benchmarks.leaks(documents, benchmark.where("false")).count() == 0
+        size = min(5, len(text.split()))
+        parts = shingles(text, size)
+        wanted |= {(i, item) for i, t, _ in texts if len(parts & shingles(t, size)) >= 0.8 * len(parts) - 1e-9}
+    assert got == wanted and any(len(items[i][1].split()) < 5 for _, i in wanted)
+    clean = benchmarks.without_leaks(documents, benchmark)
+    assert clean.columns == documents.columns
+    assert {r["doc_id"] for r in clean.collect()} == {i for i, *_ in texts} - {i for i, _ in wanted}
+
+
+def test_benchmark_search_takes_empty_tables_and_scripts_without_spaces(spark):
+    documents = spark.createDataFrame([(1, "前の文。吾輩は猫である。名前はまだ無い。"), (2, "吾輩は犬"), (None, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "吾輩は猫である")], "item_id long, text string")
+    assert [tuple(r) for r in benchmarks.leaks(documents, benchmark).collect()] == [(1, 7, 3, 1.0)]
+    assert benchmarks.leaks(documents, benchmark.where("false")).collect() == []
+    assert benchmarks.leaks(documents.where("false"), benchmark).collect() == []
+    assert len(benchmarks.without_leaks(documents, benchmark.where("false")).collect()) == 3
 
 
 def test_main_text_leaves_out_what_surrounds_an_article():
