@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareclass.llm import alignment, benchmarks, bpe, mixing, packing, pages, quality, simhash, substrings, suffixes, toxicity, vectors
+from rareclass.llm.spreading import stored
 from rareclass.operators.ranking import number_rows
 from rareclass.workspace import table_path
 
@@ -105,37 +106,62 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity model doesn't predict to be toxic."""
+    """Documents that the toxicity model doesn't predict to be toxic.
+
+    Null and empty texts are judged by the score of a text without words. Repeated rows are
+    judged alike; an empty table stays empty.
+    """
     return docs.where(toxicity_model(spark, data_dir).score("text") < 0.5)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group; rows without an id stay."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    """One document of every near-duplicate group: the one with the smallest id, or any if none has an id.
+
+    Rows are compared by their text alone, so that of a row given twice one stays, also if it
+    has no id. Null and empty texts are alike.
+    """
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    groups = stored(simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words=3, max_bits=3)
+                    .select(F.col("doc_id").alias("row"), "component_id"))
+    shared = groups.where("row <> component_id").select("component_id").distinct()
+    members = groups.join(shared, "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    others = members.select("row").join(first.select("first.row"), "row", "left_anti")
+    return rows.join(others, "row", "left_anti").select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that documents with smaller ids hold.
 
-    A text that loses nothing stays as it is; documents of which nothing is left go.
+    A text that loses nothing stays as it is, also a null or empty one; documents of which
+    nothing is left go. Rows of one id are not compared with each other, and those without
+    an id count as the last. Columns may have any names.
     """
-    kept = substrings.remove_passages(docs, width=13)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    kept = substrings.remove_passages(docs.select("doc_id", "text", F.struct(F.lit(0), *others).alias("others")), width=13)
     changed = F.col("kept.removed") > 0
-    text = F.when(changed, F.decode("kept.text", "UTF-8")).otherwise(F.col("text"))
-    rest = kept.where(~changed | (F.col("kept.removed") < F.col("kept.units"))).withColumn("text", text)
-    if "n_chars" in docs.columns:
-        length = F.when(changed, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-        rest = rest.withColumn("n_chars", length)
-    return rest.select(*docs.columns)
+    columns = {"doc_id": F.col("doc_id"), "text": F.when(changed, F.decode("kept.text", "UTF-8")).otherwise(F.col("text"))}
+    columns |= {c: F.col("others")[c] for c in others}
+    if "n_chars" in others:
+        length = F.char_length(columns["text"]).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(changed, length).otherwise(columns["n_chars"])
+    return (kept.where(~changed | (F.col("kept.removed") < F.col("kept.units")))
+            .select(*[columns[c].alias(c) for c in docs.columns]))
 
 
 def keep_free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item.
+
+    Null and empty texts contain none. Repeated rows are judged alike, and an empty
+    benchmark table removes nothing.
+    """
     return benchmarks.without_leaks(docs, _table(spark, data_dir, "benchmark"), size=5, least=0.8)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack documents into sequences of 1024 tokens; each document ends with token 2."""
+    """Pack documents into sequences of 1024 tokens; each document ends with token 2.
+
+    A null or empty text is that token alone. Repeated rows are packed each; other columns
+    than id and text are not read.
+    """
     return packing.pack_documents(docs, vocabulary(), end_id=2, capacity=1024)

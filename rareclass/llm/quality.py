@@ -138,8 +138,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, columns: tuple[str, ...] = (
     About ``max_rows`` documents with a label and as many without are used, chosen by a hash
     of their id. A view labels a document for the other if its probability for one class is
     ``sure`` or more. A fifth of the labelled documents is kept for calibration. Null labels
-    and ids are ignored. Without examples of both classes every document gets the smoothed
-    share of good labels.
+    and ids are ignored, and null and empty texts are told by their metadata alone. Without
+    examples of both classes every document gets the smoothed share of good labels.
     """
     labels = (labels.where("doc_id is not null and label in (0, 1)")
               .groupBy("doc_id").agg(F.max("label").cast("double").alias("label")))
@@ -156,8 +156,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, columns: tuple[str, ...] = (
     words = F.udf(lambda text: _vector(text_features(text, remembered_slots())), VectorUDT())
     page = F.udf(lambda values: _vector(metadata_features(values)), VectorUDT())
     fields = ["doc_id", words("text").alias("text_view"), page(_metadata(columns)).alias("page_view")]
+    docs = docs.select("doc_id", "text", *columns)
     taught = docs.join(F.broadcast(some(labels)), "doc_id").select(*fields, "label")
-    others = some(docs.where("doc_id is not null").join(labels, "doc_id", "left_anti").select("doc_id", "text", *columns))
+    others = some(docs.where("doc_id is not null").join(labels, "doc_id", "left_anti"))
     rows = (taught.union(others.select(*fields, F.lit(None).cast("double")))
             .withColumn("kept_back", F.col("label").isNotNull() & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0))
             .checkpoint())
