@@ -18,12 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rareclass.llm.bpe import PIECES, REMEMBERED_PIECES, MergeTable
+from rareclass.llm.bpe import PIECES, MergeTable, byte_alphabet
 
 REGION_PIECES = 2048
 ISLANDS = 3
@@ -33,34 +33,47 @@ POPULATION = 4
 PASSES = 2
 
 
-class PieceIds(dict):
-    """Token ids by piece as little-endian bytes, asked from the tokenizer once per piece."""
+class TokenIds:
+    """Ids of whole texts as little-endian bytes, equal to those of the ``tokenizers`` file ``vocabulary``.
+
+    The merges are handed to ``tiktoken``, which takes half the time. Each token has to be
+    made by one merge; other vocabularies raise ValueError.
+    """
 
     def __init__(self, vocabulary: str):
-        super().__init__()
-        MergeTable.from_json(vocabulary)  # refuses vocabularies that split text in another way
+        merges = [left + right for left, right in MergeTable.from_json(vocabulary).ranks]
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        alphabet = byte_alphabet()
+        known = {bytes(alphabet[c] for c in token): i
+                 for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if alphabet.keys() >= set(token)}
+        tokens = [*(bytes([b]) for b in range(256)), *merges]
+        if len(set(tokens)) < len(tokens):
+            raise ValueError("several merges make the same token")
+        self.ids = np.array([known[t] for t in tokens], dtype="<u4")
+        self.encoding = tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks={t: i for i, t in enumerate(tokens)},
+                                          special_tokens={})
         special = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, special))})" if special else r"((?!))")
-        self.split = regex.compile(PIECES).findall
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return ids
+    def _by_tokenizer(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _plain(self, text: str) -> bytes:
+        try:
+            return self.ids[self.encoding.encode_to_numpy(text, disallowed_special=())].tobytes()
+        except ValueError:  # more white space in a row than its pattern search can hold
+            return self._by_tokenizer(text)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, special tokens inside it included."""
-        parts = self.special.split(text)
-        ids = b"".join(b"".join(map(self.__getitem__, [p] if i % 2 else self.split(p))) for i, p in enumerate(parts) if p)
-        if len(self) > REMEMBERED_PIECES:
-            self.clear()
-        return ids
+        parts = enumerate(self.special.split(text))
+        return b"".join(self._by_tokenizer(p) if i % 2 else self._plain(p) for i, p in parts if p)
 
 
 @functools.lru_cache(maxsize=1)
-def piece_ids(vocabulary: str) -> PieceIds:
-    """The ids that a worker keeps from task to task."""
-    return PieceIds(vocabulary)
+def token_ids(vocabulary: str) -> TokenIds:
+    """The encoder that a worker keeps from task to task."""
+    return TokenIds(vocabulary)
 
 
 def cut_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -> DataFrame:
@@ -72,7 +85,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int)
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = piece_ids(vocabulary)
+        known = token_ids(vocabulary)
         for rows in batches:
             found = []
             for doc_id, text in zip(rows["doc_id"].astype(object), rows["text"], strict=True):

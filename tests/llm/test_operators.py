@@ -56,6 +56,25 @@ def test_packed_pieces_restore_every_document(docs, tokenizer):
         assert own["offset"].tolist() == [0, *own["length"].cumsum().tolist()[:-1]]
 
 
+def test_packing_ids_equal_the_tokenizer(tokenizer):
+    known = packing.TokenIds(jobs.vocabulary())
+    draw = random.Random(6)
+    signs = ["a", "The", " ", "  ", "\n", "\t", "\u00a0", "\x1c", "'s", "42", ",", "日", "<|endoftext|>", "é", "\u3000", "\u200b"]
+    texts = ["".join(draw.choices(signs, k=12)) for _ in range(5000)]
+    for text in [*texts, "", " " * 2_000_000 + "a", "x" * 200_000]:
+        assert known.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
+def test_packing_needs_few_sequences(spark):
+    # Documents that fill 150 sequences exactly if they are put together as they were cut.
+    draw = random.Random(7)
+    cuts = [sorted(draw.sample(range(1, 1024), 4)) for _ in range(150)]
+    sizes = [stop - start for c in cuts for start, stop in zip([0, *c], [*c, 1024], strict=True)]
+    rows = [(i, " a" * (n - 1)) for i, n in enumerate(draw.sample(sizes, len(sizes)))]
+    got = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), jobs.vocabulary(), end_id=2).toPandas()
+    assert got["length"].sum() == 150 * 1024 and got["sequence_id"].nunique() <= 154
+
+
 def test_simhash_groups_match_brute_force(docs):
     got = simhash.near_duplicates(docs, shingle_words=3, max_bits=3).where("doc_id is not null").collect()
     prints = {r["doc_id"]: int(r["fingerprint"], 16) for r in got}
