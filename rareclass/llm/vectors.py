@@ -3,8 +3,9 @@
 Several random projections take each vector to eight dimensions, where the nearest point of
 the E8 lattice is its cell. E8 packs space more tightly than a grid, so that close vectors
 share a cell more often. A vector also enters the neighbouring cells that it is closest
-to. Vectors that meet in a cell are compared by cosine; two that meet in several are
-counted in the first of them only.
+to. Only short sign sketches travel to the cells; they tell which vectors may have a
+partner there, and those are then compared by cosine. Two vectors that meet in several
+cells are counted in the first of them only.
 """
 
 from __future__ import annotations
@@ -17,12 +18,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rareclass.llm.groups import by_cell, connected_components, deal_pairs, linked
+from rareclass.llm.groups import CELL, by_cell, connected_components, deal_pairs, linked
+from rareclass.llm.spreading import stored
 
 # So many that hardly any pair with a cosine of 0.9 shares no cell.
-TABLES = 24
+TABLES = 12
 NEIGHBOURS = 3
+# Projected vectors are shrunk by this before they are rounded: the smaller, the wider the cells.
+SCALE = 0.8
 CELL_ROWS = 2048
+SKETCH_WORDS = 2  # of 64 signs each
 
 
 def lattice_roots() -> np.ndarray:
@@ -60,31 +65,63 @@ def cells(x: np.ndarray, tables: int, neighbours: int) -> np.ndarray:
     """Keys of the cells that each unit vector enters, ``neighbours + 1`` in each table."""
     roots, found = lattice_roots(), []
     draw = np.random.default_rng(x.shape[1])
+    factors = np.random.default_rng([x.shape[1], 2]).integers(-1 << 63, 1 << 63, (tables, 9))
     for table in range(tables):
-        at = x @ draw.standard_normal((x.shape[1], 8))
+        at = x @ draw.standard_normal((x.shape[1], 8)) * SCALE
         own = nearest_points(at)
-        nearest = np.argsort(-((at - own / 2) @ roots.T), axis=1, kind="stable")[:, :neighbours]
+        nearest = np.argpartition(-((at - own / 2) @ roots.T), neighbours, axis=1)[:, :neighbours]
         for points in (own, *(own + roots[nearest[:, i]] for i in range(neighbours))):
-            key = np.full(len(x), table + 1 + (x.shape[1] << 8), dtype=np.uint64)
-            for column in points.T:
-                key = (key ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-                key ^= key >> np.uint64(29)
-            found.append(key.view(np.int64))
+            found.append(points @ factors[table, :8] + factors[table, 8])  # wraps around
     return np.stack(found, axis=1)
 
 
+def sketches(x: np.ndarray) -> np.ndarray:
+    """On which side of random planes each vector lies, in ``SKETCH_WORDS`` numbers of 64 bits."""
+    planes = np.random.default_rng([x.shape[1], 1]).standard_normal((x.shape[1], 64 * SKETCH_WORDS))
+    return np.packbits(x @ planes > 0, axis=1).view(np.int64)
+
+
+def most_different_signs(least: float) -> int:
+    """Signs that may differ at a cosine of ``least``: six standard deviations above the mean."""
+    signs, share = 64 * SKETCH_WORDS, np.arccos(np.clip(least, -1, 1)) / np.pi
+    return int(np.ceil(signs * share + 6 * np.sqrt(signs * share * (1 - share))))
+
+
 def _enter(tables: int, neighbours: int):
     def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for _, same in rows.groupby(rows["vector"].map(len)):
                 for i in range(0, len(same), CELL_ROWS):
                     some = same.iloc[i:i + CELL_ROWS]
-                    keys = cells(unit_vectors(some["vector"]), tables, neighbours)
-                    yield pd.DataFrame({"node": np.repeat(some["node"].to_numpy(), keys.shape[1]), "group_key": keys.ravel()})
+                    x = unit_vectors(some["vector"])
+                    keys, signs = cells(x, tables, neighbours), sketches(x)
+                    entries = {"node": np.repeat(some["node"].to_numpy(), keys.shape[1]), "group_key": keys.ravel()}
+                    entries |= {f"signs_{i}": np.repeat(signs[:, i], keys.shape[1]) for i in range(SKETCH_WORDS)}
+                    yield pd.DataFrame(entries).drop_duplicates(["node", "group_key"])
 
     return enter
 
 
+def _meet(most: int):
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        """Rows whose sketch differs in ``most`` signs or fewer from another one in their cell.
+
+        Each row is compared with the next one, then the one after that, and so on to the end of its cell.
+        """
+        signs = rows[[f"signs_{i}" for i in range(SKETCH_WORDS)]].to_numpy().astype(np.uint64)
+        cell = rows[CELL].to_numpy()
+        ends = np.flatnonzero(np.append((cell[1:] != cell[:-1]).any(axis=1), True)) + 1
+        end = np.repeat(ends, np.diff(ends, prepend=0))
+        close, left, step = np.zeros(len(rows), dtype=bool), np.arange(len(rows)), 1
+        while len(left := left[left + step < end[left]]):
+            alike = left[np.bitwise_count(signs[left] ^ signs[left + step]).sum(axis=1) <= most]
+            close[alike] = close[alike + step] = True
+            step += 1
+        return rows.loc[close, ["node", "own_part", *CELL]]
+
+    return meet
+
+
 def _compare(least: float):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         """Links of each vector in its cells, and the smallest vector they reach there."""
@@ -141,11 +178,12 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, tables: int = TABLES, n
     distinct = (vectors.where(sound).groupBy(F.col("embedding").alias("vector"))
                 .agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")).checkpoint())
 
-    entered = distinct.select("node", "vector").mapInPandas(_enter(tables, neighbours), "node long, group_key long")
-    shared = entered.groupBy("group_key").count().where("count > 1").select("group_key")
-    keys = entered.join(shared, "group_key").groupBy("node").agg(F.sort_array(F.collect_set("group_key")).alias("keys"))
-    meeting = distinct.join(keys, "node").withColumn("group_key", F.explode("keys"))
-    links = by_cell(deal_pairs(meeting, CELL_ROWS, "node"), _compare(least), "a long, b long, links long").checkpoint()
+    columns = "node long, group_key long, " + ", ".join(f"signs_{i} long" for i in range(SKETCH_WORDS))
+    entered = stored(distinct.select("node", "vector").mapInPandas(_enter(tables, neighbours), columns))
+    meeting = stored(by_cell(deal_pairs(entered, CELL_ROWS, "node"), _meet(most_different_signs(least)),
+                             "node long, own_part int, group_key long, low_part int, high_part int"))
+    keys = meeting.groupBy("node").agg(F.sort_array(F.collect_set("group_key")).alias("keys"))
+    links = by_cell(meeting.join(distinct.join(keys, "node"), "node"), _compare(least), "a long, b long, links long").checkpoint()
 
     counted = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = (distinct.join(counted, "node", "left").join(connected_components(links.select("a", "b")), "node", "left")
