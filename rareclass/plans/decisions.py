@@ -9,6 +9,7 @@ from rareclass.operators import costs, importance
 from rareclass.operators import metrics as M
 from rareclass.operators import models as MD
 from rareclass.operators.prepare import model_rows
+from rareclass.operators.resampling import resampled_aupr
 from rareclass.operators.split import SPLIT_SEED, stratified_split
 from rareclass.operators.undersampling import corrected, undersample
 from rareclass.plans.common import history, train_test
@@ -51,3 +52,20 @@ def undersample_and_calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
         out += [(version, *area, *values) for version, values in zip(versions, fit)]
     return spark.createDataFrame(out, "model string, n bigint, positives bigint, auroc double, aupr double, "
                                       "mean_probability double, brier double")
+
+
+def aupr_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test AUPR of logistic regression, of the forest and their difference, each with a 95% interval from resamples."""
+    train, test = train_test(spark, data_dir)
+    scored = (MD.score(MD.fit_logistic(train), test.select(KEY, LABEL, *SELECTED_FEATURES)).drop("prediction")
+              .withColumnRenamed("probability", "logistic"))
+    scored = (MD.score(MD.fit_forest(train, NUM_TREES), scored)
+              .select(KEY, LABEL, "logistic", F.col("probability").alias("forest")).checkpoint())
+    positives = scored.where(F.col(LABEL) == 1).count()
+    areas = resampled_aupr(scored, ["logistic", "forest"]).toPandas()  # one row for each model and resample
+    areas = areas.pivot(index="resample", columns="model", values="aupr").reindex(columns=["logistic", "forest"])
+    areas["difference"] = areas["forest"] - areas["logistic"]
+    drawn = areas.drop(index=0, errors="ignore")
+    out = [(name, positives, *(map(float, (areas.loc[0, name], *drawn[name].quantile([0.025, 0.975]))) if positives else [None] * 3))
+           for name in areas.columns]
+    return spark.createDataFrame(out, "model string, test_positives bigint, aupr double, lower double, upper double")
