@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import functools
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +20,8 @@ from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rareclass.llm.spreading import stored
+
 SLOTS = 4096
 # A word form and its slots are remembered by each worker, up to this many.
 REMEMBERED_WORDS = 200_000
@@ -38,12 +39,13 @@ def word_slots(word: str) -> tuple[int, int]:
 
 
 class WordSlots(dict):
-    """Slots by word, worked out when a word is first asked for."""
+    """Both slots of each word in one number, worked out when a word is first asked for."""
 
-    def __missing__(self, word: str) -> tuple[int, int]:
+    def __missing__(self, word: str) -> int:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        slots = self[word] = word_slots(word)
+        own, form = word_slots(word)
+        slots = self[word] = own * SLOTS + form
         return slots
 
 
@@ -53,24 +55,23 @@ def remembered_slots() -> WordSlots:
     return WordSlots()
 
 
-def text_features(text: str | None, known: WordSlots) -> dict[int, float]:
-    """Square root of the share that each word and word form has in a text."""
-    words = Counter((text or "").split())
-    total = sum(words.values())
-    shares: Counter = Counter()
-    for word, n in words.items():
-        for slot in known[word]:
-            shares[slot] += n
-    return {slot: (n / total) ** 0.5 for slot, n in shares.items()}
+def text_features(text: str | None, known: WordSlots) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of a text's words and word forms, with the square root of each one's share."""
+    words = (text or "").split()
+    both = np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
+    counts = np.bincount(np.concatenate(np.divmod(both, SLOTS)), minlength=SLOTS)
+    slots = np.flatnonzero(counts)
+    return slots, np.sqrt(counts[slots] / max(1, len(words)))
 
 
-def metadata_features(values: list[str | None]) -> dict[int, float]:
+def metadata_features(values: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """One slot for each column's value; a null is a value of its own."""
-    return {zlib.crc32(f"{i}={v}".encode("utf-8", "surrogatepass")) % SLOTS: 1.0 for i, v in enumerate(values)}
+    slots = np.unique([zlib.crc32(f"{i}={v}".encode("utf-8", "surrogatepass")) % SLOTS for i, v in enumerate(values)])
+    return slots, np.ones(len(slots))
 
 
-def _vector(features: dict[int, float]) -> SparseVector:
-    return Vectors.sparse(SLOTS, features)
+def _vector(features: tuple[np.ndarray, np.ndarray]) -> SparseVector:
+    return Vectors.sparse(SLOTS, *features)
 
 
 @dataclass(frozen=True)
@@ -82,9 +83,10 @@ class View:
     slope: float = 1.0
     offset: float = 0.0
 
-    def log_odds(self, features: dict[int, float]) -> float:
+    def log_odds(self, features: tuple[np.ndarray, np.ndarray]) -> float:
         """Calibrated log-odds of one document."""
-        margin = self.intercept + sum(self.weights[slot] * x for slot, x in features.items())
+        slots, values = features
+        margin = self.intercept + self.weights[slots] @ values
         return self.slope * margin + self.offset
 
 
@@ -133,21 +135,19 @@ def _margin(view: View, features: str) -> Column:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, columns: tuple[str, ...] = ("source", "lang"), rounds: int = 3,
                 sure: float = 0.95, max_rows: int = 20_000, penalty: float = 1e-4) -> QualityModel:
-    """Co-train on documents whose ``doc_id`` has a ``label`` of 0 or 1, and on others without one.
-
-    About ``max_rows`` documents with a label and as many without are used, chosen by a hash
-    of their id. A view labels a document for the other if its probability for one class is
-    ``sure`` or more. A fifth of the labelled documents is kept for calibration. Null labels
-    and ids are ignored, and null and empty texts are told by their metadata alone. Without
-    examples of both classes every document gets the smoothed share of good labels.
+    """Co-train on documents whose ``doc_id`` has a ``label`` of 0 or 1, and on all others.
+
+    About ``max_rows`` labels are used, chosen by a hash of their id; documents of the rest
+    count as having none. A view labels a document for the other if its probability for one
+    class is ``sure`` or more. A fifth of the labelled documents is kept for calibration.
+    Null labels are ignored, documents without an id have none, and null and empty texts are
+    told by their metadata alone. Without examples of both classes every document gets the
+    smoothed share of good labels.
     """
     labels = (labels.where("doc_id is not null and label in (0, 1)")
               .groupBy("doc_id").agg(F.max("label").cast("double").alias("label")))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
 
-    def some(df: DataFrame) -> DataFrame:
-        return df.where(draw < min(1.0, max_rows / max(1, df.count())) * (1 << 20))
-
     good, known = labels.agg(F.sum("label"), F.count("*")).first()
     prior = float(np.log(((good or 0) + 1) / (known - (good or 0) + 1)))
     if not known or good in (0, known):
@@ -156,12 +156,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, columns: tuple[str, ...] = (
     words = F.udf(lambda text: _vector(text_features(text, remembered_slots())), VectorUDT())
     page = F.udf(lambda values: _vector(metadata_features(values)), VectorUDT())
     fields = ["doc_id", words("text").alias("text_view"), page(_metadata(columns)).alias("page_view")]
-    docs = docs.select("doc_id", "text", *columns)
-    taught = docs.join(F.broadcast(some(labels)), "doc_id").select(*fields, "label")
-    others = some(docs.where("doc_id is not null").join(labels, "doc_id", "left_anti"))
-    rows = (taught.union(others.select(*fields, F.lit(None).cast("double")))
-            .withColumn("kept_back", F.col("label").isNotNull() & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0))
-            .checkpoint())
+    used = labels.where(draw < min(1.0, max_rows / known) * (1 << 20))
+    rows = stored(docs.select("doc_id", "text", *columns).select(*fields).join(F.broadcast(used), "doc_id", "left")
+                  .withColumn("kept_back", F.col("label").isNotNull() & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0)))
 
     learning = rows.where("not kept_back").withColumns({"text_label": F.col("label"), "page_label": F.col("label")})
     limit = float(np.log(sure / (1 - sure)))
@@ -174,7 +171,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, columns: tuple[str, ...] = (
 
             learning = learning.withColumns({
                 "text_label": F.coalesce("label", surely(page_view, "page_view")),
-                "page_label": F.coalesce("label", surely(text, "text_view"))}).checkpoint()
+                "page_label": F.coalesce("label", surely(text, "text_view"))})
 
     def calibrated(view: View, features: str) -> View:
         one = F.udf(lambda m: Vectors.dense([m]), VectorUDT())
