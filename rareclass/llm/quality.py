@@ -15,7 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,9 +118,13 @@ def _metadata(columns: tuple[str, ...]) -> Column:
     return F.array(*[F.col(c).cast("string") for c in columns]) if columns else F.array(F.lit(""))
 
 
-def _fit(rows: DataFrame, features: str, label: str, penalty: float) -> View:
-    fitted = LogisticRegression(featuresCol=features, labelCol=label, regParam=penalty, standardization=False,
-                                maxIter=50).fit(rows.where(F.col(label).isNotNull()))
+def _fit(rows: DataFrame, features: str, label: str, penalty: float) -> LogisticRegressionModel:
+    return LogisticRegression(featuresCol=features, labelCol=label, regParam=penalty, standardization=False, maxIter=50,
+                              rawPredictionCol=f"{features}_odds", probabilityCol="", predictionCol="",
+                              ).fit(rows.where(F.col(label).isNotNull()))
+
+
+def _view(fitted: LogisticRegressionModel) -> View:
     if not np.isfinite(fitted.intercept):  # one class only
         return View(np.zeros(SLOTS), float(np.clip(fitted.intercept, -5, 5)))
     return View(fitted.coefficients.toArray(), float(fitted.intercept))
@@ -160,18 +165,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, columns: tuple[str, ...] = (
     rows = stored(docs.select("doc_id", "text", *columns).select(*fields).join(F.broadcast(used), "doc_id", "left")
                   .withColumn("kept_back", F.col("label").isNotNull() & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0)))
 
-    learning = rows.where("not kept_back").withColumns({"text_label": F.col("label"), "page_label": F.col("label")})
     limit = float(np.log(sure / (1 - sure)))
+
+    def surely(features: str) -> Column:
+        margin = vector_to_array(f"{features}_odds")[1]
+        return F.when(margin >= limit, 1.0).when(margin <= -limit, 0.0)
+
+    taught = rows.where("not kept_back")
+    learning = taught.withColumns({"text_label": F.col("label"), "page_label": F.col("label")})
     for left in range(rounds - 1, -1, -1):
         text, page_view = (_fit(learning, f, y, penalty) for f, y in (("text_view", "text_label"), ("page_view", "page_label")))
         if left:
-            def surely(view: View, features: str) -> Column:
-                margin = _margin(view, features)
-                return F.when(margin >= limit, 1.0).when(margin <= -limit, 0.0)
-
-            learning = learning.withColumns({
-                "text_label": F.coalesce("label", surely(page_view, "page_view")),
-                "page_label": F.coalesce("label", surely(text, "text_view"))})
+            learning = text.transform(page_view.transform(taught)).withColumns({
+                "text_label": F.coalesce("label", surely("page_view")),
+                "page_label": F.coalesce("label", surely("text_view"))}).drop("text_view_odds", "page_view_odds")
 
     def calibrated(view: View, features: str) -> View:
         one = F.udf(lambda m: Vectors.dense([m]), VectorUDT())
@@ -181,4 +188,4 @@ def fit_quality(docs: DataFrame, labels: DataFrame, columns: tuple[str, ...] = (
         line = LogisticRegression(featuresCol="margin", labelCol="label", regParam=1e-3).fit(held)
         return View(view.weights, view.intercept, float(line.coefficients[0]), float(line.intercept))
 
-    return QualityModel(calibrated(text, "text_view"), calibrated(page_view, "page_view"), prior, columns)
+    return QualityModel(calibrated(_view(text), "text_view"), calibrated(_view(page_view), "page_view"), prior, columns)
