@@ -58,7 +58,6 @@ def request_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from rareclass.plans.forest import ensure_tuned_model
 
     base = progress_dir(spark, data_dir, "monitor")
-    query = start_request_monitor(spark, request_files(data_dir), ensure_tuned_model(spark, data_dir), f"{base}/hours", f"{base}/checkpoint",
-                                  files_per_batch=1)
+    query = start_request_monitor(spark, request_files(data_dir), ensure_tuned_model(spark, data_dir), f"{base}/hours", f"{base}/checkpoint")
     query.awaitTermination()
     return read_counts(spark, f"{base}/hours")

@@ -23,7 +23,7 @@ from rareclass.schema import REQUEST_DDL
 from rareclass.sources.store import content_mark
 from rareclass.workspace import job_dir, table_path
 
-
+BATCH_BYTES = 256 * 1024 * 1024
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -43,10 +43,16 @@ def rocksdb_state(spark: SparkSession) -> Iterator[None]:
 
 
 def arriving_requests(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """The request files in ``source`` as a stream."""
+    """The request files in ``source`` as a stream, in batches of about ``BATCH_BYTES`` unless ``files_per_batch`` is given.
+
+    Every batch opens and commits all of the stream's state, so the number of batches
+    goes by the size of what has arrived and not by how many files it came in.
+    """
     reader = spark.readStream.schema(REQUEST_DDL)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(source)
 
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rareclass.operators import models as MD
 from rareclass.operators import requests as RQ
+from rareclass.plans import forest
 from rareclass.plans.common import model_input
-from rareclass.streaming.monitor import read_counts, start_request_monitor
-from rareclass.streaming.requests import read_answers, score_request_stream, start_request_scoring
+from rareclass.streaming.monitor import read_counts, request_monitor_stream, start_request_monitor
+from rareclass.streaming.requests import progress_dir, read_answers, score_request_stream, start_request_scoring
 from tests.reference_parsing import request_error
 
 
@@ -84,3 +86,15 @@ def test_replaced_request_table_is_answered_anew(spark, sf001, scratch_dir):
         for _ in range(2):
             answered = [r[0] for r in score_request_stream(spark, scratch_dir).select("request_id").collect()]
             assert len(answered) == len(wanted) and set(answered) == wanted
+
+
+@pytest.mark.parametrize("job, name", [(request_monitor_stream, "monitor")])
+def test_many_small_files_take_few_batches(spark, sf001, scratch_dir, job, name):
+    MD.save_model(MD.fit_forest(model_input(spark, sf001), 2), forest.model_path(spark, scratch_dir))
+    requests = spark.read.parquet(os.path.join(sf001, "score_requests.parquet"))
+    requests.repartition(6).write.parquet(f"{scratch_dir}/score_requests.parquet")
+    found = job(spark, scratch_dir)
+    answered = sum(r["requests"] for r in found.collect()) if name == "monitor" else found.count()
+    assert answered == requests.select("request_id").distinct().count()
+    commits = os.listdir(f"{progress_dir(spark, scratch_dir, name)}/checkpoint/commits")
+    assert [c for c in commits if c.isdigit()] == ["0"]
