@@ -105,6 +105,6 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = progress_dir(spark, data_dir, "stream")
     q = start_request_scoring(spark, request_files(data_dir), ensure_tuned_model(spark, data_dir),
-                              f"{base}/answers", f"{base}/checkpoint", files_per_batch=1)
+                              f"{base}/answers", f"{base}/checkpoint")
     q.awaitTermination()
     return read_answers(spark, f"{base}/answers")

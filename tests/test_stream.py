@@ -88,7 +88,7 @@ def test_replaced_request_table_is_answered_anew(spark, sf001, scratch_dir):
             assert len(answered) == len(wanted) and set(answered) == wanted
 
 
-@pytest.mark.parametrize("job, name", [(request_monitor_stream, "monitor")])
+@pytest.mark.parametrize("job, name", [(request_monitor_stream, "monitor"), (score_request_stream, "stream")])
 def test_many_small_files_take_few_batches(spark, sf001, scratch_dir, job, name):
     MD.save_model(MD.fit_forest(model_input(spark, sf001), 2), forest.model_path(spark, scratch_dir))
     requests = spark.read.parquet(os.path.join(sf001, "score_requests.parquet"))
