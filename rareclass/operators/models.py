@@ -7,6 +7,8 @@ votes, probability, prediction) rather than vectors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from typing import Sequence
 
@@ -179,23 +181,44 @@ def score_logistic(model: LogisticFit, df: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
 
 
+@contextmanager
+def forest_rows(df: DataFrame, features: Sequence[str] = SELECTED_FEATURES, label: str = LABEL,
+                key: str | None = KEY, rows_per_partition: int = 50_000) -> Iterator[DataFrame]:
+    """Training rows for ``fit_laid_out``, in partitions of about ``rows_per_partition``.
+
+    A fit reads its rows several times. They are shuffled into their fixed layout once and
+    kept, in memory or on disk, until the block ends, however many forests are fitted.
+    """
+    rows = _check_classes(df, label)
+    cols = ([key] if key and key in df.columns else []) + list(features)
+    data = df.select(*cols, F.col(label).cast("double").alias(label))
+    laid_out = _fixed_layout(data, rows, rows_per_partition).persist()
+    try:
+        laid_out.count()  # fits that run side by side find the rows ready
+        yield laid_out
+    finally:
+        laid_out.unpersist()
+
+
+def fit_laid_out(rows: DataFrame, num_trees: int = 10, seed: int = DEFAULT_FOREST_SEED,
+                 features: Sequence[str] = SELECTED_FEATURES, label: str = LABEL, **params) -> PipelineModel:
+    """``fit_forest`` on rows from ``forest_rows``."""
+    settings = dict(FOREST_PARAMS, **params)
+    rf = RandomForestClassifier(featuresCol=FEATURES_VEC, labelCol=label, numTrees=int(num_trees),
+                                seed=int(seed), **settings)
+    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=FEATURES_VEC), rf]).fit(rows)
+
+
 def fit_forest(df: DataFrame, num_trees: int = 10, seed: int = DEFAULT_FOREST_SEED,
                features: Sequence[str] = SELECTED_FEATURES, label: str = LABEL,
                key: str | None = KEY, rows_per_partition: int = 50_000, **params) -> PipelineModel:
     """Random forest classifier (depth 5, 32 bins, Gini, bootstrap, sqrt features) with a fixed seed.
 
     The same seed and rows give the same trees, whatever the input's files, the cluster's
-    size and the session's settings: the rows are first laid out in a fixed way, in
-    partitions of about ``rows_per_partition``.
+    size and the session's settings: the rows are first laid out in a fixed way.
     """
-    rows = _check_classes(df, label)
-    settings = dict(FOREST_PARAMS, **params)
-    rf = RandomForestClassifier(featuresCol=FEATURES_VEC, labelCol=label, numTrees=int(num_trees),
-                                seed=int(seed), **settings)
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=FEATURES_VEC), rf])
-    cols = ([key] if key and key in df.columns else []) + list(features)
-    data = df.select(*cols, F.col(label).cast("double").alias(label))
-    return pipe.fit(_fixed_layout(data, rows, rows_per_partition))
+    with forest_rows(df, features, label, key, rows_per_partition) as rows:
+        return fit_laid_out(rows, num_trees, seed, features, label, **params)
 
 
 def forest_stage(model) -> RandomForestClassificationModel:

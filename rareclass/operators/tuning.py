@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rareclass.operators.metrics import area_values
-from rareclass.operators.models import DEFAULT_FOREST_SEED, fit_forest, score
+from rareclass.operators.models import DEFAULT_FOREST_SEED, fit_forest, fit_laid_out, forest_rows, score
 from rareclass.operators.split import random_split
 from rareclass.schema import KEY, LABEL, SELECTED_FEATURES
 
@@ -41,11 +41,11 @@ def holdout_grid_search(train: DataFrame, grid: Sequence[int] = TREE_GRID, train
         if not vc["p"] or not vc["n"]:
             raise ValueError(f"validation part has {vc['p']} positives and {vc['n']} negatives; cannot rank candidates")
 
-        def run(n: int) -> float:
-            model = fit_forest(fit_rows, num_trees=n, seed=forest_seed, key=key, label=label)
-            return area_values(score(model, val_rows), "probability", label)[1]
+        with forest_rows(fit_rows, key=key, label=label) as laid_out, ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            def run(n: int) -> float:
+                model = fit_laid_out(laid_out, num_trees=n, seed=forest_seed, label=label)
+                return area_values(score(model, val_rows), "probability", label)[1]
 
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             metrics = list(pool.map(run, grid))
     finally:
         parts.unpersist()

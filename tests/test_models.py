@@ -77,6 +77,25 @@ def test_forest_fit_depends_on_seed_and_rows_only(spark, sf001):
     assert scores[0] == scores[1]
 
 
+def _counted(spark, rows):
+    """``rows``, and an accumulator of how many of them were read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
+def test_forest_fit_reads_its_rows_twice(spark, sf0001):
+    rows = model_input(spark, sf0001).select("txn_id", "Class", *SELECTED_FEATURES)
+    counted, read = _counted(spark, rows)
+    MD.fit_forest(counted, 3)
+    assert read.value == 2 * rows.count()  # to count the classes and to lay the rows out
+
+
 def test_experiments_follow_their_data_and_are_logged_once(spark, sf0001, sf001, scratch_dir):
     runs = spark.read.parquet(os.path.join(sf0001, "run_requests.parquet")).where("num_trees_arg in ('5', '10')")
     runs.write.parquet(f"{scratch_dir}/run_requests.parquet")
