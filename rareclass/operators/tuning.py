@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rareclass.operators.metrics import area_values
-from rareclass.operators.models import DEFAULT_FOREST_SEED, fit_forest, fit_laid_out, forest_rows, score
+from rareclass.operators.models import DEFAULT_FOREST_SEED, fit_laid_out, forest_rows, score
 from rareclass.operators.split import random_split
 from rareclass.schema import KEY, LABEL, SELECTED_FEATURES
 
@@ -90,13 +90,12 @@ def run_experiments(spark, runs: DataFrame, train: DataFrame, test: DataFrame,
     known = dict(done or {})
     todo = [c for c in configs if c not in known]
 
-    def run(cfg):
-        n, s = cfg
-        model = fit_forest(train, num_trees=n, seed=s, key=key, label=label)
-        return cfg, area_values(score(model, test), "probability", label)
-
     if todo:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        with forest_rows(train, key=key, label=label) as laid_out, ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            def run(cfg):
+                n, s = cfg
+                return cfg, area_values(score(fit_laid_out(laid_out, num_trees=n, seed=s, label=label), test), "probability", label)
+
             for cfg, res in pool.map(run, todo):
                 known[cfg] = res
     metrics = spark.createDataFrame([(int(n), int(s), a, b) for (n, s), (a, b) in known.items()],

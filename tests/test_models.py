@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rareclass.operators import models as MD
-from rareclass.operators.tuning import holdout_grid_search
+from rareclass.operators.tuning import holdout_grid_search, run_experiments
 from rareclass.plans import evaluate, forest, logistic
 from rareclass.plans.common import model_input, train_test
 from rareclass.schema import SELECTED_FEATURES
@@ -96,6 +96,15 @@ def test_forest_fit_reads_its_rows_twice(spark, sf0001):
     assert read.value == 2 * rows.count()  # to count the classes and to lay the rows out
 
 
+def test_experiments_share_their_training_rows(spark, sf001):
+    train, test = (side.select("txn_id", "Class", *SELECTED_FEATURES) for side in train_test(spark, sf001))
+    counted, read = _counted(spark, train)
+    runs = spark.createDataFrame([(1, "2", 1), (2, "3", 1), (3, "3", 5)], "run_id bigint, num_trees_arg string, seed bigint")
+    rows = run_experiments(spark, runs, counted, test).collect()
+    assert len(rows) == 3 and all(r["auroc"] is not None for r in rows)
+    assert read.value == 2 * train.count()
+
+
 def test_experiments_follow_their_data_and_are_logged_once(spark, sf0001, sf001, scratch_dir):
     runs = spark.read.parquet(os.path.join(sf0001, "run_requests.parquet")).where("num_trees_arg in ('5', '10')")
     runs.write.parquet(f"{scratch_dir}/run_requests.parquet")
