@@ -105,6 +105,16 @@ def test_experiments_share_their_training_rows(spark, sf001):
     assert read.value == 2 * train.count()
 
 
+def test_experiment_runs_lay_rows_out_once(spark, sf0001, scratch_dir, monkeypatch):
+    runs = spark.createDataFrame([(1, "2", 1), (2, "3", 1), (3, "none", 1)], "run_id bigint, num_trees_arg string, seed bigint")
+    runs.write.parquet(f"{scratch_dir}/run_requests.parquet")
+    spark.read.parquet(os.path.join(sf0001, "card_txns.parquet")).write.parquet(f"{scratch_dir}/card_txns.parquet")
+    layouts, lay_out = [], MD._fixed_layout
+    monkeypatch.setattr(MD, "_fixed_layout", lambda *args: layouts.append(args) or lay_out(*args))
+    found = {r["run_id"]: r["status"] for r in forest.forest_experiment_runs(spark, scratch_dir).collect()}
+    assert found == {1: "ok", 2: "ok", 3: "bad_num_trees"} and len(layouts) == 1
+
+
 def test_experiments_follow_their_data_and_are_logged_once(spark, sf0001, sf001, scratch_dir):
     runs = spark.read.parquet(os.path.join(sf0001, "run_requests.parquet")).where("num_trees_arg in ('5', '10')")
     runs.write.parquet(f"{scratch_dir}/run_requests.parquet")
