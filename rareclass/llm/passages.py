@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rareclass.llm.spreading import stored
@@ -188,18 +188,13 @@ def _marks(anchors: DataFrame) -> np.ndarray:
     return marks
 
 
-def _all_segments(texts: DataFrame, kind: Units, marks: np.ndarray | None = None) -> DataFrame:
-    """The segments of all texts, or those whose anchor is marked."""
+def _all_segments(texts: DataFrame, kind: Units) -> DataFrame:
+    """The segments of all texts."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def parts():
             for rows in batches:
                 for text, doc, version in zip(rows["text"], rows["doc"], rows["version"], strict=True):
-                    found = segments(text, kind)
-                    if marks is not None:
-                        place = found[0] & (MARK_BITS - 1)
-                        known = (marks[place >> 6] >> (place & 63) & 1).astype(bool)
-                        found = tuple(column[known] for column in found)
-                    anchor, digest, start, windows, periodic = found
+                    anchor, digest, start, windows, periodic = segments(text, kind)
                     yield {"anchor": anchor, "digest": digest, "doc": np.full(len(start), doc),
                            "version": np.full(len(start), version), "start": start, "windows": windows,
                            "periodic": periodic}
@@ -209,16 +204,21 @@ def _all_segments(texts: DataFrame, kind: Units, marks: np.ndarray | None = None
     return texts.mapInPandas(cut, ALL_SEGMENTS)
 
 
-def _split_repeats(rows: DataFrame, key: list[str], kind: Units) -> DataFrame:
-    """``rows`` with ``repeat``: whether an equal ``key`` stands earlier.
+def _marked(marks: np.ndarray) -> Column:
+    """Whether a segment's anchor is in the table of bits."""
+    @F.pandas_udf("boolean")
+    def marked(anchors: pd.Series) -> pd.Series:
+        place = anchors.to_numpy() & (MARK_BITS - 1)
+        return pd.Series((marks[place >> 6] >> (place & 63) & 1).astype(bool))
 
-    The first place keeps all columns, so that both sides of the join read the same shuffled rows.
-    """
-    others = [c for c in rows.columns if c not in (*key, *PLACE)]
-    first = rows.groupBy(*key).agg(F.min(F.struct(*PLACE, *others)).alias("first"))
-    place = PLACE if kind.inside else ["doc"]
-    later = F.struct(*place) > F.struct(*[F.col(f"first.{c}") for c in place])
-    return rows.join(first, key).withColumn("repeat", later).drop("first")
+    return marked("anchor")
+
+
+def _split_repeats(rows: DataFrame, key: list[str], kind: Units) -> DataFrame:
+    """``rows`` with ``repeat``: whether an equal ``key`` stands earlier."""
+    place = F.struct(*(PLACE if kind.inside else ["doc"]))
+    so_far = Window.partitionBy(*key).orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("repeat", place > F.first(place).over(so_far))
 
 
 def _with_text(texts: DataFrame, rows: DataFrame, kind: Units) -> DataFrame:
@@ -254,8 +254,9 @@ def repeated_spans(docs: DataFrame, kind: Units, compare: Callable[[pd.DataFrame
     """
     texts = docs.select("doc", "version", "text")
     sizes = [F.count("*").alias("count"), F.max("periodic").alias("inner")]
-    again = _all_segments(texts, kind).groupBy("anchor").agg(*sizes).where("count > 1 or inner").select("anchor")
-    known = stored(_split_repeats(_all_segments(texts, kind, _marks(again)), ["anchor", "digest"], kind))
+    every = stored(_all_segments(texts, kind))
+    again = every.groupBy("anchor").agg(*sizes).where("count > 1 or inner").select("anchor")
+    known = stored(_split_repeats(every.where(_marked(_marks(again))), ["anchor", "digest"], kind))
     last = F.col("start") + F.col("windows") + (kind.width - 1)
     whole = known.where("repeat")
 

@@ -77,6 +77,15 @@ def test_runs_with_a_short_period_match_brute_force(spark, monkeypatch, crowded)
     assert result(got) == wanted
 
 
+def test_texts_are_cut_into_segments_once(spark, monkeypatch):
+    cuts, cut = [], passages._all_segments
+    monkeypatch.setattr(passages, "_all_segments", lambda *given: cuts.append(given) or cut(*given))
+    rows = odd_texts("", 40)
+    got = suffixes.remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA), width=40)
+    assert result(got) == expected(rows, bytes, 40, inside=True)
+    assert len(cuts) == 1
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert substrings.remove_passages(none).count() == suffixes.remove_repeated_bytes(none).count() == 0
