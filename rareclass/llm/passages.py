@@ -298,7 +298,6 @@ def without_repeats(docs: DataFrame, kind: Units, compare: Callable[[pd.DataFram
     spans = (repeated_spans(named, kind, compare).groupBy("doc", "version")
              .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
-    @F.pandas_udf("text binary, units long, removed long, spans long")
     def keep(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
         for text, found in zip(texts, spans, strict=True):
@@ -310,5 +309,7 @@ def without_repeats(docs: DataFrame, kind: Units, compare: Callable[[pd.DataFram
             rows.append((kind.join(rest), len(units), len(units) - len(rest), len(runs)))
         return pd.DataFrame(rows, columns=["text", "units", "removed", "spans"])
 
+    # called nondeterministic so that filters on its result don't run it a second time
+    once = F.pandas_udf(keep, "text binary, units long, removed long, spans long").asNondeterministic()
     return (named.drop("text").join(spans, ["doc", "version"], "left")
-            .select("row.*", keep("row.text", "spans").alias("kept")))
+            .select("row.*", once("row.text", "spans").alias("kept")))

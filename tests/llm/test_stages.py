@@ -33,6 +33,11 @@ def test_one_document_of_each_group_stays(spark, docs):
     assert jobs.keep_one_of_each_group(spark, docs.where("false"), "").count() == 0
 
 
+def test_passages_are_taken_out_of_each_text_once(spark, docs, capsys):
+    jobs.drop_repeated_passages(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_repeated_passages_go_and_other_columns_stay(spark, docs):
     got = jobs.drop_repeated_passages(spark, docs, "")
     assert got.schema == docs.schema
