@@ -13,13 +13,16 @@ every window lies in exactly one.
 3. What is left of an anchor's segments is compared by text, in buckets of bounded size. The
    caller gives the comparison.
 4. Anchors with very many different segments, such as a line on a third of all pages, are
-   taken apart into single windows, and step 2 is done with those.
+   taken apart. Where the caller gives ``finer``, their windows first get new anchors of
+   that length. That makes short segments, most of which are equal to others or alone with
+   their anchor, and steps 2 and 3 are done with those. What is still crowded is taken apart
+   into single windows, and step 2 is done with them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -47,13 +50,15 @@ PLACE = ["doc", "version", "start"]
 class Units:
     """What texts are made of, and the windows that are looked for.
 
-    ``inside`` tells whether repeats within one document count.
+    ``inside`` tells whether repeats within one document count, ``finer`` the length of the
+    anchors that windows get if very many segments share a first one of ``gram`` units.
     """
 
     words: bool
     width: int
     gram: int
     inside: bool
+    finer: int = 0
 
     def split(self, text: str | None) -> Sequence:
         """The text's UTF-8 bytes, or its words between ASCII white space."""
@@ -122,10 +127,12 @@ def _periodic(grams: np.ndarray, lowest: np.ndarray, starts: np.ndarray, stops:
     return np.bincount(row[grams[at] == lowest[starts][row]], minlength=len(starts)) > 1
 
 
-def segments(text: str | None, kind: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def segments(text: str | None, kind: Units,
+             among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, digest, start and number of windows of each segment of a text, and whether its own windows may repeat.
 
-    The last is only looked for where repeats inside one document count.
+    The last is only looked for where repeats inside one document count. ``among``, rows of
+    start and stop, limits the segments to these runs of windows, each cut on its own.
     """
     codes = kind.codes(text)
     if len(codes) < kind.width:
@@ -139,7 +146,12 @@ def segments(text: str | None, kind: Units) -> tuple[np.ndarray, np.ndarray, np.
     more = kind.width - kind.gram
     lowest = _over(grams, more + 1, lambda a, b, _: np.minimum(a, b))
     edges = np.concatenate([[0], np.flatnonzero(np.diff(lowest)) + 1, [len(lowest)]])
+    if among is not None:
+        edges = np.union1d(edges, among)
     starts, stops = edges[:-1], edges[1:]
+    if among is not None:
+        begun, ended = (np.searchsorted(np.sort(side), starts, side="right") for side in among.T)
+        starts, stops = starts[begun > ended], stops[begun > ended]
     digests = run_hashes(grams, starts, stops + more)
     periodic = _periodic(grams, lowest, starts, stops) if kind.inside else np.zeros(len(starts), dtype=bool)
     return lowest[starts].view(np.int64), digests.view(np.int64), starts, stops - starts, periodic
@@ -189,12 +201,15 @@ def _marks(anchors: DataFrame) -> np.ndarray:
 
 
 def _all_segments(texts: DataFrame, kind: Units) -> DataFrame:
-    """The segments of all texts."""
+    """The segments of all texts, or of the runs of windows in ``starts`` and ``stops`` if there are such columns."""
+    limited = "starts" in texts.columns
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def parts():
             for rows in batches:
-                for text, doc, version in zip(rows["text"], rows["doc"], rows["version"], strict=True):
-                    anchor, digest, start, windows, periodic = segments(text, kind)
+                runs = map(np.column_stack, zip(rows["starts"], rows["stops"], strict=True)) if limited else [None] * len(rows)
+                for text, doc, version, among in zip(rows["text"], rows["doc"], rows["version"], runs, strict=True):
+                    anchor, digest, start, windows, periodic = segments(text, kind, among)
                     yield {"anchor": anchor, "digest": digest, "doc": np.full(len(start), doc),
                            "version": np.full(len(start), version), "start": start, "windows": windows,
                            "periodic": periodic}
@@ -221,6 +236,21 @@ def _split_repeats(rows: DataFrame, key: list[str], kind: Units) -> DataFrame:
     return rows.withColumn("repeat", place > F.first(place).over(so_far))
 
 
+def _unsettled(known: DataFrame) -> DataFrame:
+    """Segments that repeat no earlier one as a whole but share their anchor, and whether very many do (``crowded``)."""
+    left = known.where("not repeat")
+    sizes = left.groupBy("anchor").agg(F.count("*").alias("count"), F.max("periodic").alias("inner"))
+    return (left.join(sizes.where("count > 1 or inner"), "anchor")
+            .select("anchor", *PLACE, "windows", (F.col("count") > CROWDED).alias("crowded")).distinct())
+
+
+def _finer_segments(texts: DataFrame, crowded: DataFrame, kind: Units) -> DataFrame:
+    """The windows of ``crowded`` segments as segments by anchors of ``kind.finer`` units."""
+    runs = crowded.groupBy("doc", "version").agg(
+        F.collect_list("start").alias("starts"), F.collect_list(F.col("start") + F.col("windows")).alias("stops"))
+    return _all_segments(texts.join(runs, ["doc", "version"]), replace(kind, gram=kind.finer))
+
+
 def _with_text(texts: DataFrame, rows: DataFrame, kind: Units) -> DataFrame:
     """The text of each segment in ``piece``; those that are ``crowded`` as single windows with their digest instead."""
     wanted = rows.groupBy("doc", "version").agg(*[F.collect_list(c).alias(c) for c in ("anchor", "start", "windows", "crowded")])
@@ -253,17 +283,19 @@ def repeated_spans(docs: DataFrame, kind: Units, compare: Callable[[pd.DataFrame
     ``piece``, ordered by place, and returns the spans that repeat earlier ones.
     """
     texts = docs.select("doc", "version", "text")
-    sizes = [F.count("*").alias("count"), F.max("periodic").alias("inner")]
     every = stored(_all_segments(texts, kind))
-    again = every.groupBy("anchor").agg(*sizes).where("count > 1 or inner").select("anchor")
+    again = (every.groupBy("anchor").agg(F.count("*").alias("count"), F.max("periodic").alias("inner"))
+             .where("count > 1 or inner").select("anchor"))
     known = stored(_split_repeats(every.where(_marked(_marks(again))), ["anchor", "digest"], kind))
+    left = _unsettled(known)
+    if kind.finer > kind.gram:
+        left = stored(left)
+        finer = stored(_split_repeats(_finer_segments(texts, left.where("crowded"), kind), ["anchor", "digest"], kind))
+        known, left = known.union(finer), left.where("not crowded").union(_unsettled(finer))
     last = F.col("start") + F.col("windows") + (kind.width - 1)
     whole = known.where("repeat")
 
-    left = known.where("not repeat")
-    shared = left.groupBy("anchor").agg(*sizes).where("count > 1 or inner")
-    left = left.join(shared, "anchor").withColumn("crowded", F.col("count") > CROWDED)
-    left = stored(_with_text(texts, left.distinct(), kind))
+    left = stored(_with_text(texts, left, kind))
     single = _split_repeats(left.where("piece is null").drop("piece"), ["anchor", "digest"], kind).where("repeat")
 
     calm = left.where("piece is not null")

@@ -115,4 +115,5 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
     Rows with the same id and text are judged as one and all returned; different texts of
     one id follow each other in a fixed order; rows without an id come last.
     """
-    return without_repeats(docs, Units(words=False, width=width, gram=min(32, width), inside=True), _sort(width))
+    kind = Units(words=False, width=width, gram=min(32, width), inside=True, finer=width - 8)
+    return without_repeats(docs, kind, _sort(width))

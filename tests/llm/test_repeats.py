@@ -77,6 +77,30 @@ def test_runs_with_a_short_period_match_brute_force(spark, monkeypatch, crowded)
     assert result(got) == wanted
 
 
+def test_a_common_line_is_not_taken_apart_at_every_byte(spark, monkeypatch):
+    monkeypatch.setattr(passages, "CROWDED", 5)
+    made, with_text = [], passages._with_text
+    monkeypatch.setattr(passages, "_with_text", lambda *given: made.append(with_text(*given)) or made[-1])
+    draw = random.Random(7)
+    # Made-up texts: one line of 150 letters among others, with a letter changed in every second copy.
+    line = "".join(draw.choices("abcdefgh", k=150))
+    texts = ["".join(draw.choices("abcdefgh", k=draw.randint(100, 200))) + line + "".join(draw.choices("abcdefgh", k=150)) for _ in range(30)]
+    texts += [line[:i * 5] + "#" + line[i * 5 + 1:] for i in range(30)]
+    rows = [(i, t, "x", 1, 2, 3) for i, t in enumerate(texts)]
+    got = suffixes.remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA), width=100)
+    assert result(got) == expected(rows, bytes, 100, inside=True)
+    assert made[0].count() < 10 * len(texts)
+
+
+def test_long_strings_of_crowded_anchors_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(passages, "CROWDED", 1)
+    # Made-up texts with runs of short periods, alone and among others.
+    texts = ["begin " + " Onou" * 40 + " end", "-" * 71, "=" * 70, "x" + "0123456789abc" * 9, "~+" * 60, "~+" * 60, "=" * 65 + "Onou " * 20]
+    rows = [*odd_texts("", 70), *((200 + i, t, "x", 1, 2, 3) for i, t in enumerate(texts))]
+    got = suffixes.remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA).repartition(3), width=70)
+    assert result(got) == expected(rows, bytes, 70, inside=True)
+
+
 def test_texts_are_cut_into_segments_once(spark, monkeypatch):
     cuts, cut = [], passages._all_segments
     monkeypatch.setattr(passages, "_all_segments", lambda *given: cuts.append(given) or cut(*given))
