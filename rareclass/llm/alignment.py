@@ -1,9 +1,10 @@
 """Aligning the tokens of two tokenizers over the same text.
 
 Both tokenizers cut a text's bytes into tokens. Where a token of each ends at the same
-byte, the text can be cut: a dictionary from end to index for each side, and the common
-keys of the two in order, slice both id lists into groups. Inside a group, tokens whose
-bytes overlap are linked. How often each pair of ids is linked in the whole corpus tells
+byte, the text can be cut: the ends that both sides have slice their id lists into groups.
+Inside a group, tokens whose bytes overlap are linked. From one end of either side to the
+next lie the bytes that one such pair shares, so the ends of both sides together list all
+links. How often each pair of ids is linked in the whole corpus tells
 which tokens of one vocabulary stand for which of the other.
 
 Documents are taken in blocks. A block keeps the id pairs of its links once, so that the
@@ -17,7 +18,7 @@ import hashlib
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,20 @@ BLOCK_CHARS = 8_000_000
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """Cuts a text into ids; ``tokens`` holds the bytes of each id, ``lengths`` their number."""
+    """Cuts a text into ids; ``tokens`` holds the bytes of each id, ``lengths`` their number.
+
+    ``written`` holds each id as it stands in a digest twice: inside a group's ids, and as their last.
+    """
 
     encode: Callable[[str], list[int]]
     tokens: list[bytes]
-    lengths: list[int]
+    lengths: np.ndarray
+    written: np.ndarray
+
+
+def _tokenizer(encode: Callable[[str], list[int]], tokens: list[bytes], last: str) -> Tokenizer:
+    written = [f"{i}{mark}" for i in range(len(tokens)) for mark in (",", last)]
+    return Tokenizer(encode, tokens, np.array([*map(len, tokens)]), np.array(written, dtype=object))
 
 
 def byte_level(spec: str) -> Tokenizer:
@@ -51,7 +61,7 @@ def byte_level(spec: str) -> Tokenizer:
     for token, i in ids.items():
         tokens[i] = token
     encoding = tiktoken.Encoding("byte_level", pat_str=PIECES, mergeable_ranks=ids, special_tokens={})
-    return Tokenizer(lambda text: encoding.encode_ordinary(" " + text), tokens, [*map(len, tokens)])
+    return _tokenizer(lambda text: encoding.encode_ordinary(" " + text), tokens, "|")
 
 
 def piece_level(model: bytes) -> Tokenizer:
@@ -63,7 +73,7 @@ def piece_level(model: bytes) -> Tokenizer:
         return bytes([int(piece[3:-1], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
     tokens = [content(i) for i in range(pieces.get_piece_size())]
-    return Tokenizer(lambda text: pieces.encode(text, num_threads=1), tokens, [*map(len, tokens)])
+    return _tokenizer(lambda text: pieces.encode(text, num_threads=1), tokens, ";")
 
 
 @functools.lru_cache(maxsize=1)
@@ -72,46 +82,23 @@ def tokenizers(spec: str, model: bytes) -> tuple[Tokenizer, Tokenizer]:
     return byte_level(spec), piece_level(model)
 
 
-def overlaps(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int]]:
-    """Index pairs of the tokens of one group whose bytes overlap; both sides end together."""
-    i = j = 0
-    while i < len(a_ends):
-        yield i, j
-        a_end, b_end = a_ends[i], b_ends[j]
-        i += a_end <= b_end
-        j += b_end <= a_end
-
-
-def align(a: list[int], b: list[int], a_lengths: list[int], b_lengths: list[int]) -> tuple[list[str], list[int], list[int]]:
-    """The groups of two id lists over the same bytes, and the two ids of every link.
+def align(a: np.ndarray, b: np.ndarray, first: Tokenizer, second: Tokenizer) -> tuple[int, str, np.ndarray, np.ndarray]:
+    """Number and text of the groups of two id lists over the same bytes, and the two ids of every link.
 
     A group is written as the ids of the first side, ``|``, and those of the second.
     """
-    a_ends, b_ends = [*accumulate(map(a_lengths.__getitem__, a))], [*accumulate(map(b_lengths.__getitem__, b))]
-    a_index, b_index = dict(zip(a_ends, count(1))), dict(zip(b_ends, count(1)))
-    groups, left, right = [], [], []
-    i = j = 0
-    ends = sorted(a_index.keys() & b_index.keys())
-    for k, l in zip(map(a_index.__getitem__, ends), map(b_index.__getitem__, ends)):
-        if k - i == 1 == l - j:
-            x, y = a[i], b[j]
-            groups.append(f"{x}|{y}")
-            left.append(x)
-            right.append(y)
-        else:
-            groups.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:l])))
-            if k - i == 1:  # one token overlaps all of the other side
-                left += a[i:k] * (l - j)
-                right += b[j:l]
-            elif l - j == 1:
-                left += a[i:k]
-                right += b[j:l] * (k - i)
-            else:
-                for x, y in overlaps(a_ends[i:k], b_ends[j:l]):
-                    left.append(a[i + x])
-                    right.append(b[j + y])
-        i, j = k, l
-    return groups, left, right
+    a_ends, b_ends = np.cumsum(first.lengths[a]), np.cumsum(second.lengths[b])
+    ends = np.union1d(a_ends, b_ends)
+    i, j = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+    shared = (a_ends[i] == ends) & (b_ends[j] == ends)
+    a_last, b_last = np.zeros(len(a), dtype=int), np.zeros(len(b), dtype=int)
+    a_last[i[shared]] = b_last[j[shared]] = 1
+    # a group's ids of the first side stand after the second side's of all groups before, and the other way round
+    a_stops, b_stops = i[shared] + 1, np.concatenate([[0], j[shared] + 1])
+    written = np.empty(len(a) + len(b), dtype=object)
+    written[np.arange(len(a)) + b_stops[np.cumsum(a_last) - a_last]] = first.written[2 * a + a_last]
+    written[np.arange(len(b)) + a_stops[np.cumsum(b_last) - b_last]] = second.written[2 * b + b_last]
+    return len(a_stops), "".join(written.tolist())[:-1], a[i], b[j]
 
 
 class Block:
@@ -133,10 +120,10 @@ class Block:
         # a byte-level vocabulary spells every text
         if b"".join(map(second.tokens.__getitem__, b)) != raw:
             a, b = [], []
-        groups, left, right = align(a, b, first.lengths, second.lengths)
-        pairs, times = np.unique(np.array(left, dtype="int64") << 32 | np.array(right, dtype="int64"), return_counts=True)
-        self.counts.append((len(a), len(b), len(groups), len(left)))
-        self.digests.append(hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "")
+        groups, written, left, right = align(np.array(a, dtype="int64"), np.array(b, dtype="int64"), first, second)
+        pairs, times = np.unique(left << 32 | right, return_counts=True)
+        self.counts.append((len(a), len(b), groups, len(left)))
+        self.digests.append(hashlib.sha256(written.encode()).hexdigest() if groups else "")
         self.pairs.append(pairs)
         self.times.append(times)
         self.chars += len(text)

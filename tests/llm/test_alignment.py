@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import sys
 from collections import Counter, defaultdict
 
 import pytest
@@ -71,3 +72,28 @@ def test_only_unusable_texts_have_no_tokens(spark):
     pieces = open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb").read()
     got = alignment.align_tokenizers(table, jobs.vocabulary(), pieces).collect()
     assert sorted(map(tuple, got), key=str) == sorted([(None, *[0] * 6, "")] * 2 + [(2 ** 60 + 1, *[0] * 6, "")], key=str)
+
+
+def test_long_texts_take_no_more_interpreted_steps():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
+        pair = alignment.tokenizers(jobs.vocabulary(), f.read())
+
+    def steps(text: str) -> int:
+        lines = []
+
+        def trace(frame, event, _):
+            if frame.f_code.co_filename == alignment.__file__:
+                lines.append(event)
+                return trace
+            return None
+
+        block = alignment.Block(0)
+        sys.settrace(trace)
+        try:
+            block.add(text, *pair)
+        finally:
+            sys.settrace(None)
+        return len(lines)
+
+    assert steps("naïve run, 42,000 cats") == steps("naïve run, 42,000 cats" * 200)
