@@ -13,10 +13,11 @@ every window lies in exactly one.
 3. What is left of an anchor's segments is compared by text, in buckets of bounded size. The
    caller gives the comparison.
 4. Anchors with very many different segments, such as a line on a third of all pages, are
-   taken apart. Where the caller gives ``finer``, their windows first get new anchors of
-   that length. That makes short segments, most of which are equal to others or alone with
-   their anchor, and steps 2 and 3 are done with those. What is still crowded is taken apart
-   into single windows, and step 2 is done with them.
+   taken apart. Where the caller gives ``finer``, their windows first get longer anchors, in
+   steps. Each step makes shorter segments, most of which are equal to others or alone with
+   their anchor; steps 2 and 3 are done with those, and only what is still crowded goes on
+   to the next. What is crowded after the last is taken apart into single windows, and step
+   2 is done with them.
 """
 
 from __future__ import annotations
@@ -50,15 +51,15 @@ PLACE = ["doc", "version", "start"]
 class Units:
     """What texts are made of, and the windows that are looked for.
 
-    ``inside`` tells whether repeats within one document count, ``finer`` the length of the
-    anchors that windows get if very many segments share a first one of ``gram`` units.
+    ``inside`` tells whether repeats within one document count, ``finer`` the growing lengths
+    of the anchors that windows get while very many segments share one, at first of ``gram`` units.
     """
 
     words: bool
     width: int
     gram: int
     inside: bool
-    finer: int = 0
+    finer: tuple[int, ...] = ()
 
     def split(self, text: str | None) -> Sequence:
         """The text's UTF-8 bytes, or its words between ASCII white space."""
@@ -245,10 +246,10 @@ def _unsettled(known: DataFrame) -> DataFrame:
 
 
 def _finer_segments(texts: DataFrame, crowded: DataFrame, kind: Units) -> DataFrame:
-    """The windows of ``crowded`` segments as segments by anchors of ``kind.finer`` units."""
+    """The windows of ``crowded`` segments as segments by the anchors of ``kind``."""
     runs = crowded.groupBy("doc", "version").agg(
         F.collect_list("start").alias("starts"), F.collect_list(F.col("start") + F.col("windows")).alias("stops"))
-    return _all_segments(texts.join(runs, ["doc", "version"]), replace(kind, gram=kind.finer))
+    return _all_segments(texts.join(runs, ["doc", "version"]), kind)
 
 
 def _with_text(texts: DataFrame, rows: DataFrame, kind: Units) -> DataFrame:
@@ -288,9 +289,15 @@ def repeated_spans(docs: DataFrame, kind: Units, compare: Callable[[pd.DataFrame
              .where("count > 1 or inner").select("anchor"))
     known = stored(_split_repeats(every.where(_marked(_marks(again))), ["anchor", "digest"], kind))
     left = _unsettled(known)
-    if kind.finer > kind.gram:
+    some = texts
+    for gram in kind.finer:
         left = stored(left)
-        finer = stored(_split_repeats(_finer_segments(texts, left.where("crowded"), kind), ["anchor", "digest"], kind))
+        crowded = left.where("crowded")
+        if crowded.isEmpty():
+            break
+        if some is texts:  # later steps need no other texts
+            some = stored(texts.join(crowded.select("doc", "version").distinct(), ["doc", "version"], "left_semi"))
+        finer = stored(_split_repeats(_finer_segments(some, crowded, replace(kind, gram=gram)), ["anchor", "digest"], kind))
         known, left = known.union(finer), left.where("not crowded").union(_unsettled(finer))
     last = F.col("start") + F.col("windows") + (kind.width - 1)
     whole = known.where("repeat")

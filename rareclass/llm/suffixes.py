@@ -115,5 +115,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
     Rows with the same id and text are judged as one and all returned; different texts of
     one id follow each other in a fixed order; rows without an id come last.
     """
-    kind = Units(words=False, width=width, gram=min(32, width), inside=True, finer=width - 8)
+    gram = min(32, width)
+    spare = width - gram  # halved with each longer anchor, and with it the windows that may share one
+    finer = tuple(width - spare // part for part in (2, 4, 8) if spare >= part)
+    kind = Units(words=False, width=width, gram=gram, inside=True, finer=finer)
     return without_repeats(docs, kind, _sort(width))

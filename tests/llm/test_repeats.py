@@ -101,6 +101,24 @@ def test_long_strings_of_crowded_anchors_match_brute_force(spark, monkeypatch):
     assert result(got) == expected(rows, bytes, 70, inside=True)
 
 
+def test_near_copies_are_cut_finer_in_steps(spark, monkeypatch):
+    monkeypatch.setattr(passages, "CROWDED", 5)
+    cuts, cut = [], passages._all_segments
+    monkeypatch.setattr(passages, "_all_segments", lambda *given: cuts.append(cut(*given)) or cuts[-1])
+    draw = random.Random(3)
+    # Made-up texts: copies of one text of 1,200 letters, eight of them changed in each.
+    text, rows = draw.choices("abcdefgh", k=1200), []
+    for i in range(60):
+        copy = text[:]
+        for at in draw.sample(range(1200), 8):
+            copy[at] = "#"
+        rows.append((i, "".join(copy), "x", 1, 2, 3))
+    got = suffixes.remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA), width=100)
+    assert result(got) == expected(rows, bytes, 100, inside=True)
+    whole, *finer = [c.count() for c in cuts]
+    assert finer and max(finer) < 2 * whole, (whole, finer)
+
+
 def test_texts_are_cut_into_segments_once(spark, monkeypatch):
     cuts, cut = [], passages._all_segments
     monkeypatch.setattr(passages, "_all_segments", lambda *given: cuts.append(given) or cut(*given))
